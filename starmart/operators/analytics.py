@@ -270,3 +270,164 @@ CHARTS = {
     "unpivot_avg_scores": unpivot_avg_scores,
     "hires_by_country_over_years_focus": hires_by_country_over_years_focus,
 }
+
+
+# Reference SQL (DuckDB dialect) over the mart tables. Rates use the exact
+# integer form of the half-up rounding, like the Spark expressions.
+
+def _rate_sql(h: str, n: str) -> str:
+    return f"CAST((20000 * {h} + {n}) // (2 * {n}) AS DOUBLE) / 100"
+
+
+def _label_kpi_sql(dim: str, key: str, label: str, order: str, columns: str) -> str:
+    return f"""
+WITH t AS (
+  SELECT d.{label}, CAST(sum(f.hired) AS BIGINT) AS hires, CAST(count(*) AS BIGINT) AS total_candidates
+  FROM fact_hiring f JOIN {dim} d USING ({key}) GROUP BY d.{label})
+SELECT {columns}, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS position
+FROM (SELECT *, {_rate_sql('hires', 'total_candidates')} AS hire_rate_pct FROM t)
+"""
+
+
+HIRES_BY_TECHNOLOGY_SQL = _label_kpi_sql(
+    "dim_technology", "technology_id", "technology", "hires DESC, technology",
+    "technology, hires, total_candidates, hire_rate_pct")
+HIRE_RATE_BY_TECHNOLOGY_SQL = _label_kpi_sql(
+    "dim_technology", "technology_id", "technology", "hire_rate_pct DESC, technology",
+    "technology, total_candidates, hires, hire_rate_pct")
+HIRES_BY_SENIORITY_SQL = _label_kpi_sql(
+    "dim_seniority", "seniority_id", "seniority", "hires DESC, seniority",
+    "seniority, hires, total_candidates, hire_rate_pct")
+HIRES_BY_YEAR_SQL = _label_kpi_sql(
+    "dim_date", "date_id", "year", "year", "year, hires, total_candidates, hire_rate_pct")
+
+_COUNTRY_YEAR_CTE = """t AS (
+  SELECT d.year, c.country, CAST(sum(f.hired) AS BIGINT) AS hires, CAST(count(*) AS BIGINT) AS total_candidates
+  FROM fact_hiring f JOIN dim_date d USING (date_id) JOIN dim_country c USING (country_id)
+  {where} GROUP BY d.year, c.country)"""
+
+HIRES_BY_COUNTRY_OVER_YEARS_FOCUS_SQL = f"""
+WITH {_COUNTRY_YEAR_CTE.format(where="WHERE c.country IN ('United States', 'Brazil', 'Colombia', 'Ecuador')")}
+SELECT year, country, hires,
+       CAST(row_number() OVER (ORDER BY year, hires DESC, country) AS INTEGER) AS position
+FROM t
+"""
+
+HIRES_BY_COUNTRY_YEAR_SQL = f"""
+WITH {_COUNTRY_YEAR_CTE.format(where="")}
+SELECT year, country, hires, total_candidates, {_rate_sql('hires', 'total_candidates')} AS hire_rate_pct,
+       CAST(row_number() OVER (ORDER BY year, hires DESC, country) AS INTEGER) AS position
+FROM t
+"""
+
+_BAND_CTE = """t AS (
+  SELECT CASE WHEN yoe < 3 THEN '0-2' WHEN yoe BETWEEN 3 AND 5 THEN '3-5'
+              WHEN yoe BETWEEN 6 AND 10 THEN '6-10' ELSE '11+' END AS experience_range,
+         CAST(sum(hired) AS BIGINT) AS hires, CAST(count(*) AS BIGINT) AS total_candidates
+  FROM fact_hiring GROUP BY 1)"""
+_BAND_ORDER = ("CASE experience_range WHEN '0-2' THEN 1 WHEN '3-5' THEN 2 "
+               "WHEN '6-10' THEN 3 ELSE 4 END")
+
+HIRES_BY_YOE_BAND_SQL = f"""
+WITH {_BAND_CTE}
+SELECT experience_range, hires, CAST(row_number() OVER (ORDER BY {_BAND_ORDER}) AS INTEGER) AS position
+FROM t
+"""
+
+HIRE_RATE_BY_YOE_BAND_SQL = f"""
+WITH {_BAND_CTE}
+SELECT experience_range, hires, total_candidates, {_rate_sql('hires', 'total_candidates')} AS hire_rate_pct,
+       CAST(row_number() OVER (ORDER BY {_BAND_ORDER}) AS INTEGER) AS position
+FROM t
+"""
+
+_AVG_CTE = """t AS (
+  SELECT hired,
+         CAST(round(avg(CAST(code_challenge_score AS DECIMAL(28, 8))), 2) AS DOUBLE) AS avg_code_challenge,
+         CAST(round(avg(CAST(technical_interview_score AS DECIMAL(28, 8))), 2) AS DOUBLE) AS avg_tech_interview
+  FROM fact_hiring GROUP BY hired)"""
+
+AVG_SCORES_BY_HIRED_SQL = f"""
+WITH {_AVG_CTE}
+SELECT hired, avg_code_challenge, avg_tech_interview,
+       CAST(row_number() OVER (ORDER BY hired DESC NULLS LAST) AS INTEGER) AS position
+FROM t
+"""
+
+SERIES_AVG_SCORES_SQL = f"""
+WITH {_AVG_CTE}
+SELECT CASE WHEN hired = 1 THEN 'Hired' ELSE 'Not hired' END AS label, avg_code_challenge,
+       avg_tech_interview, CAST(row_number() OVER (ORDER BY hired DESC NULLS LAST) AS INTEGER) AS position
+FROM t
+"""
+
+UNPIVOT_AVG_SCORES_SQL = f"""
+WITH s AS ({SERIES_AVG_SCORES_SQL}),
+long AS (
+  SELECT label, 'avg_code_challenge' AS metric, avg_code_challenge AS avg_score, 0 AS m, position FROM s
+  UNION ALL
+  SELECT label, 'avg_tech_interview', avg_tech_interview, 1, position FROM s)
+SELECT label, metric, avg_score, CAST(row_number() OVER (ORDER BY m, position) AS INTEGER) AS position
+FROM long
+"""
+
+HIRES_BY_TECHNOLOGY_SENIORITY_SQL = f"""
+WITH t AS (
+  SELECT t.technology, s.seniority, CAST(sum(f.hired) AS BIGINT) AS hires,
+         CAST(count(*) AS BIGINT) AS total_candidates
+  FROM fact_hiring f JOIN dim_technology t USING (technology_id) JOIN dim_seniority s USING (seniority_id)
+  GROUP BY 1, 2)
+SELECT technology, seniority, hires, total_candidates, {_rate_sql('hires', 'total_candidates')} AS hire_rate_pct,
+       CAST(row_number() OVER (ORDER BY hires DESC, technology, seniority) AS INTEGER) AS position
+FROM t
+"""
+
+HIRES_BY_MONTH_SQL = f"""
+WITH t AS (
+  SELECT d.year, d.month, CAST(sum(f.hired) AS BIGINT) AS hires, CAST(count(*) AS BIGINT) AS total_candidates
+  FROM fact_hiring f JOIN dim_date d USING (date_id) GROUP BY 1, 2),
+names AS (SELECT year, month, min(month_name) AS month_name FROM dim_date GROUP BY 1, 2)
+SELECT t.year, t.month, names.month_name, hires, total_candidates,
+       {_rate_sql('hires', 'total_candidates')} AS hire_rate_pct,
+       CAST(row_number() OVER (ORDER BY t.year, t.month) AS INTEGER) AS position
+FROM t LEFT JOIN names USING (year, month)
+"""
+
+CANDIDATE_APPLICATION_HISTORY_SQL = """
+SELECT f.candidate_id, c.email, CAST(count(*) AS BIGINT) AS applications,
+       CAST(count(*) FILTER (WHERE f.hired = 1) AS BIGINT) AS hires,
+       min(f.date_id) AS first_date_id, max(f.date_id) AS last_date_id,
+       CAST(count(DISTINCT f.technology_id) AS BIGINT) AS technologies
+FROM fact_hiring f JOIN dim_candidate c USING (candidate_id)
+GROUP BY f.candidate_id, c.email
+"""
+
+DENORMALIZE_FACTS_SQL = """
+SELECT f.fact_id, c.email, c.first_name, c.last_name, t.technology, s.seniority, k.country,
+       d.full_date, d.year, d.month, d.quarter, f.yoe, f.code_challenge_score,
+       f.technical_interview_score, f.hired
+FROM fact_hiring f
+JOIN dim_candidate c USING (candidate_id) JOIN dim_technology t USING (technology_id)
+JOIN dim_seniority s USING (seniority_id) JOIN dim_country k USING (country_id)
+JOIN dim_date d USING (date_id)
+"""
+
+FILTER_FOCUS_COUNTRIES_SQL = """
+SELECT f.fact_id, c.country, f.hired
+FROM fact_hiring f JOIN dim_country c USING (country_id)
+WHERE c.country IN ('United States', 'Brazil', 'Colombia', 'Ecuador')
+"""
+
+FACT_ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS n FROM fact_hiring"
+
+HIRED_DISTRIBUTION_SQL = "SELECT hired, CAST(count(*) AS BIGINT) AS n FROM fact_hiring GROUP BY hired"
+
+
+def _series_sql(kpi_sql: str, label: str) -> str:
+    return f"SELECT {label} AS label, hires, position FROM ({kpi_sql})"
+
+
+SERIES_TECHNOLOGY_SQL = _series_sql(HIRES_BY_TECHNOLOGY_SQL, "technology")
+SERIES_YEAR_SQL = _series_sql(HIRES_BY_YEAR_SQL, "year")
+SERIES_SENIORITY_SQL = _series_sql(HIRES_BY_SENIORITY_SQL, "seniority")
+SERIES_YOE_BAND_SQL = _series_sql(HIRES_BY_YOE_BAND_SQL, "experience_range")

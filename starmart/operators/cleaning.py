@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.defaults import (
-    COUNTRY_ALIASES, FREE_TEXT_COLUMNS, HIRED_THRESHOLD, MISSING_TEXT, RAW_TEXT_COLUMNS,
+    COUNTRY_ALIASES, FREE_TEXT_COLUMNS, HIRED_THRESHOLD, MISSING_TEXT, MISSING_TOKENS,
+    RAW_TEXT_COLUMNS,
 )
 from starmart.functions import (
     clean_text, coerce_int, date_key, hired_flag, normalize_country, parse_iso_date,
@@ -140,3 +141,144 @@ def hired_labels(facts: DataFrame) -> DataFrame:
 def unpivot_text(rows: DataFrame, columns=RAW_TEXT_COLUMNS, value_name: str = "value") -> DataFrame:
     """Long form (column_name, value) of text columns; nulls are kept."""
     return rows.unpivot([], list(columns), "column_name", value_name)
+
+
+# Reference SQL (DuckDB dialect) stating the same cleaning rules over the
+# raw table ``application_rows``; used to test the Spark expressions.
+
+# Edge white space: Unicode White_Space plus U+001C..U+001F.
+_WS_SQL = (r"[\x{9}-\x{D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+           r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+_TOKENS_SQL = ", ".join(f"'{t}'" for t in MISSING_TOKENS)
+
+
+def strip_sql(col: str) -> str:
+    return f"regexp_replace({col}, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')"
+
+
+def present_sql(col: str) -> str:
+    """SQL: the stripped text, or NULL when missing."""
+    s = strip_sql(col)
+    return f"(CASE WHEN {s} = '' OR {s} IN ({_TOKENS_SQL}) THEN NULL ELSE {s} END)"
+
+
+def clean_text_sql(col: str, missing: str = "nan") -> str:
+    return f"coalesce({present_sql(col)}, '{missing}')"
+
+
+def number_sql(col: str) -> str:
+    p = present_sql(col)
+    return (f"(CASE WHEN regexp_full_match({p}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({p} AS DOUBLE) END)")
+
+
+def yoe_sql(col: str) -> str:
+    return f"coalesce(TRY_CAST(trunc({number_sql(col)}) AS INTEGER), 0)"
+
+
+def date_sql(col: str) -> str:
+    p = present_sql(col)
+    pat = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.][0-9]{1,9})?)?"
+           r"(?:Z|[+-][0-9]{2}:?[0-9]{2})?)?$")
+    d = f"regexp_extract({p}, '{pat}', 1)"
+    return f"(CASE WHEN {d} <> '' THEN CAST(TRY_STRPTIME({d}, '%Y-%m-%d') AS DATE) END)"
+
+
+def date_key_sql(d: str) -> str:
+    return f"CAST(year({d}) * 10000 + month({d}) * 100 + day({d}) AS INTEGER)"
+
+
+def title_sql(s: str) -> str:
+    return (f"array_to_string(list_transform(regexp_extract_all({s}, '\\p{{L}}+|\\P{{L}}+'), "
+            f"lambda p: CASE WHEN regexp_matches(p, '^\\p{{L}}') THEN upper(p[1]) || lower(p[2:]) ELSE p END), '')")
+
+
+def country_sql(col: str) -> str:
+    s = clean_text_sql(col)
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in COUNTRY_ALIASES.items())
+    return f"(CASE lower({s}) {cases} ELSE {title_sql(s)} END)"
+
+
+def hired_sql(a: str, b: str) -> str:
+    return f"(CASE WHEN {a} >= 7 AND {b} >= 7 THEN 1 ELSE 0 END)"
+
+
+def band_bins_sql(y: str) -> str:
+    return (f"(CASE WHEN {y} > -1 AND {y} <= 2 THEN '0-2' WHEN {y} > 2 AND {y} <= 5 THEN '3-5' "
+            f"WHEN {y} > 5 AND {y} <= 10 THEN '6-10' WHEN {y} > 10 AND {y} <= 1000000 THEN '11+' END)")
+
+
+def band_case_sql(y: str) -> str:
+    return (f"(CASE WHEN {y} < 3 THEN '0-2' WHEN {y} BETWEEN 3 AND 5 THEN '3-5' "
+            f"WHEN {y} BETWEEN 6 AND 10 THEN '6-10' ELSE '11+' END)")
+
+
+# The staging rows of clean_applications, as a query over application_rows.
+CLEAN_APPLICATIONS_SQL = f"""
+SELECT source_file, line_no, received_at,
+  {clean_text_sql('first_name')} AS first_name,
+  {clean_text_sql('last_name')} AS last_name,
+  {clean_text_sql('email')} AS email,
+  {date_sql('application_date')} AS application_date,
+  {country_sql('country')} AS country,
+  {yoe_sql('yoe')} AS yoe,
+  {clean_text_sql('seniority')} AS seniority,
+  {clean_text_sql('technology')} AS technology,
+  {number_sql('code_challenge_score')} AS code_challenge_score,
+  {number_sql('technical_interview_score')} AS technical_interview_score,
+  {hired_sql(number_sql('code_challenge_score'), number_sql('technical_interview_score'))} AS hired,
+  {date_key_sql(date_sql('application_date'))} AS date_id,
+  {band_bins_sql(yoe_sql('yoe'))} AS yoe_band
+FROM application_rows
+"""
+
+PARSE_APPLICATION_DATE_SQL = f"""
+SELECT raw_date, {date_sql('raw_date')} AS application_date
+FROM (SELECT DISTINCT application_date AS raw_date FROM application_rows)
+"""
+
+APPLICATION_DATE_KEY_SQL = f"""
+SELECT raw_date, {date_key_sql(date_sql('raw_date'))} AS date_id
+FROM (SELECT DISTINCT application_date AS raw_date FROM application_rows)
+"""
+
+COERCE_YOE_SQL = f"""
+SELECT raw_yoe, {yoe_sql('raw_yoe')} AS yoe
+FROM (SELECT DISTINCT yoe AS raw_yoe FROM application_rows)
+"""
+
+COERCE_SCORES_SQL = f"""
+SELECT raw_score, {number_sql('raw_score')} AS score
+FROM (SELECT code_challenge_score AS raw_score FROM application_rows
+      UNION SELECT technical_interview_score FROM application_rows)
+"""
+
+STRIP_TEXT_FIELDS_SQL = " UNION ".join(
+    f"SELECT '{c}' AS column_name, raw_value, {clean_text_sql('raw_value')} AS value "
+    f"FROM (SELECT DISTINCT {c} AS raw_value FROM application_rows)"
+    for c in FREE_TEXT_COLUMNS)
+
+NORMALIZE_COUNTRY_SQL = f"""
+SELECT raw_country, {country_sql('raw_country')} AS country
+FROM (SELECT DISTINCT country AS raw_country FROM application_rows)
+"""
+
+HIRED_FLAG_SQL = f"""
+SELECT code_challenge_score, technical_interview_score,
+  {hired_sql(number_sql('code_challenge_score'), number_sql('technical_interview_score'))} AS hired
+FROM (SELECT DISTINCT code_challenge_score, technical_interview_score FROM application_rows)
+"""
+
+YOE_BAND_BINS_SQL = f"""
+SELECT raw_yoe, {yoe_sql('raw_yoe')} AS yoe, {band_bins_sql(yoe_sql('raw_yoe'))} AS yoe_band
+FROM (SELECT DISTINCT yoe AS raw_yoe FROM application_rows)
+"""
+
+YOE_BAND_CASE_SQL = f"""
+SELECT yoe, {band_case_sql('yoe')} AS experience_range FROM (SELECT DISTINCT yoe FROM fact_hiring)
+"""
+
+HIRED_LABEL_SQL = """
+SELECT hired, CASE WHEN hired = 1 THEN 'Hired' ELSE 'Not hired' END AS label
+FROM (SELECT DISTINCT hired FROM fact_hiring)
+"""

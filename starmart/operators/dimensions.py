@@ -143,3 +143,98 @@ def lookup_keys(lines: DataFrame, mart: dict[str, DataFrame]) -> DataFrame:
     out = (out.join(known_dates, out["date_id"] == known_dates["_known_date"], "left")
            .withColumn("date_id", F.col("_known_date")).drop("_known_date"))
     return out
+
+
+# Reference SQL (DuckDB dialect) over ``application_rows`` and the stored mart.
+
+def _accepted_ctes() -> str:
+    from starmart.operators.validation import ACCEPTED_LINES_CTES
+    return ACCEPTED_LINES_CTES
+
+
+_LOAD_ORDER_SQL = "received_at, source_file, line_no"
+
+
+def _label_dim_sql(label: str, key: str) -> str:
+    return f"""
+WITH {_accepted_ctes()}
+SELECT CAST(row_number() OVER (ORDER BY {label}) AS BIGINT) AS {key}, {label}
+FROM (SELECT DISTINCT {label} FROM accepted)
+"""
+
+
+BUILD_DIM_TECHNOLOGY_SQL = _label_dim_sql("technology", "technology_id")
+BUILD_DIM_SENIORITY_SQL = _label_dim_sql("seniority", "seniority_id")
+BUILD_DIM_COUNTRY_SQL = _label_dim_sql("country", "country_id")
+
+CALENDAR_COLUMNS_SQL = """
+  CAST(year(full_date) * 10000 + month(full_date) * 100 + day(full_date) AS INTEGER) AS date_id,
+  full_date, CAST(day(full_date) AS INTEGER) AS day, CAST(month(full_date) AS INTEGER) AS month,
+  strftime(full_date, '%B') AS month_name,
+  CAST((month(full_date) - 1) // 3 + 1 AS INTEGER) AS quarter,
+  CAST(year(full_date) AS INTEGER) AS year"""
+
+BUILD_DIM_DATE_SQL = f"""
+WITH {_accepted_ctes()}
+SELECT {CALENDAR_COLUMNS_SQL}
+FROM (SELECT DISTINCT application_date AS full_date FROM accepted)
+"""
+
+FIRST_LINES_CTE = f"""first_lines AS (
+  SELECT email, first_name, last_name, received_at, source_file, line_no FROM (
+    SELECT *, row_number() OVER (PARTITION BY email ORDER BY {_LOAD_ORDER_SQL}) AS rn FROM accepted)
+  WHERE rn = 1)"""
+
+BUILD_DIM_CANDIDATE_SQL = f"""
+WITH {_accepted_ctes()}, {FIRST_LINES_CTE}
+SELECT CAST(row_number() OVER (ORDER BY {_LOAD_ORDER_SQL}) AS BIGINT) AS candidate_id,
+       first_name, last_name, email
+FROM first_lines
+"""
+
+LOOKUP_DIMENSION_KEYS_SQL = f"""
+WITH {_accepted_ctes()}
+SELECT a.source_file, a.line_no,
+  (SELECT min(candidate_id) FROM dim_candidate d WHERE d.email = a.email) AS candidate_id,
+  (SELECT min(technology_id) FROM dim_technology d WHERE d.technology = a.technology) AS technology_id,
+  (SELECT min(seniority_id) FROM dim_seniority d WHERE d.seniority = a.seniority) AS seniority_id,
+  (SELECT min(country_id) FROM dim_country d WHERE d.country = a.country) AS country_id,
+  (SELECT min(date_id) FROM dim_date d WHERE d.date_id = a.date_id) AS date_id
+FROM accepted a
+"""
+
+
+def _new_label_cte(label: str, key: str, table: str) -> str:
+    return f"""new_{label} AS (
+  SELECT {label}, (SELECT coalesce(max({key}), 0) FROM {table})
+         + row_number() OVER (ORDER BY {label}) AS {key}
+  FROM (SELECT DISTINCT {label} FROM accepted x
+        WHERE NOT EXISTS (SELECT 1 FROM {table} d WHERE d.{label} = x.{label})))"""
+
+
+NEW_KEYS_CTES = ", ".join([
+    _new_label_cte("technology", "technology_id", "dim_technology"),
+    _new_label_cte("seniority", "seniority_id", "dim_seniority"),
+    _new_label_cte("country", "country_id", "dim_country"),
+    FIRST_LINES_CTE,
+    f"""new_candidate AS (
+  SELECT email, first_name, last_name, (SELECT coalesce(max(candidate_id), 0) FROM dim_candidate)
+         + row_number() OVER (ORDER BY {_LOAD_ORDER_SQL}) AS candidate_id
+  FROM first_lines x WHERE NOT EXISTS (SELECT 1 FROM dim_candidate d WHERE d.email = x.email))""",
+    f"""new_date AS (
+  SELECT {CALENDAR_COLUMNS_SQL}
+  FROM (SELECT DISTINCT application_date AS full_date FROM accepted) x
+  WHERE NOT EXISTS (SELECT 1 FROM dim_date d
+                    WHERE d.date_id = year(x.full_date) * 10000 + month(x.full_date) * 100
+                                      + day(x.full_date)))""",
+])
+
+EXTEND_DIMENSIONS_SQL = f"""
+WITH {_accepted_ctes()}, {NEW_KEYS_CTES}
+SELECT 'technology' AS dimension, technology AS value, CAST(technology_id AS BIGINT) AS id,
+       CAST(NULL AS VARCHAR) AS first_name, CAST(NULL AS VARCHAR) AS last_name FROM new_technology
+UNION ALL SELECT 'seniority', seniority, CAST(seniority_id AS BIGINT), NULL, NULL FROM new_seniority
+UNION ALL SELECT 'country', country, CAST(country_id AS BIGINT), NULL, NULL FROM new_country
+UNION ALL SELECT 'candidate', email, CAST(candidate_id AS BIGINT), first_name, last_name FROM new_candidate
+UNION ALL SELECT 'date', strftime(full_date, '%Y-%m-%d'), CAST(date_id AS BIGINT), NULL, NULL FROM new_date
+"""

@@ -107,3 +107,92 @@ def approx_score_quantiles_by_technology(facts: DataFrame, dim_technology: DataF
         F.percentile_approx("code_challenge_score", [0.25, 0.5, 0.75], accuracy).alias("q"))
     return q.select("technology", "n", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
                     F.col("q")[2].alias("p75"))
+
+
+# Reference SQL (DuckDB dialect) over ``application_rows`` and the mart.
+
+def _sql_parts():
+    from starmart.operators import cleaning, validation
+    return cleaning, validation
+
+
+def _raw_profile_sql() -> str:
+    cleaning, _ = _sql_parts()
+    parts = []
+    for c in RAW_TEXT_COLUMNS:
+        p = cleaning.present_sql(c)
+        s = cleaning.strip_sql(c)
+        parts.append(
+            f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls, "
+            f"CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND {p} IS NULL) AS BIGINT) AS tokens, "
+            f"CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND {s} <> {c}) AS BIGINT) AS padded, "
+            f"CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values FROM application_rows")
+    return " UNION ALL ".join(parts)
+
+
+RAW_COLUMN_PROFILE_SQL = _raw_profile_sql()
+
+
+def _country_audit_sql() -> str:
+    cleaning, _ = _sql_parts()
+    return f"""
+SELECT raw_country, country, lines,
+       EXISTS (SELECT 1 FROM dim_country d WHERE d.country = x.country) AS in_dimension
+FROM (SELECT raw_country, {cleaning.country_sql('raw_country')} AS country, lines
+      FROM (SELECT country AS raw_country, CAST(count(*) AS BIGINT) AS lines
+            FROM application_rows GROUP BY country)) x
+"""
+
+
+COUNTRY_SPELLING_AUDIT_SQL = _country_audit_sql()
+
+DUPLICATE_FILE_DELIVERIES_SQL = """
+SELECT source_file, lines, deliveries FROM (
+  SELECT source_file, CAST(count(DISTINCT line_no) AS BIGINT) AS lines,
+         CAST(count(*) // count(DISTINCT line_no) AS BIGINT) AS deliveries
+  FROM application_rows GROUP BY source_file)
+WHERE deliveries > 1
+"""
+
+
+def _late_sql() -> str:
+    cleaning, _ = _sql_parts()
+    return f"""
+SELECT DISTINCT source_file, line_no, application_date, received_at,
+       CAST(CAST(received_at AS DATE) - application_date AS INTEGER) AS lag_days
+FROM ({cleaning.CLEAN_APPLICATIONS_SQL})
+WHERE application_date IS NOT NULL AND CAST(received_at AS DATE) - application_date > 180
+"""
+
+
+LATE_APPLICATIONS_SQL = _late_sql()
+
+
+def _first_app_sql() -> str:
+    cleaning, _ = _sql_parts()
+    return f"""
+SELECT email, source_file, line_no, first_name, last_name FROM (
+  SELECT *, row_number() OVER (PARTITION BY email ORDER BY received_at, source_file, line_no) AS rn
+  FROM ({cleaning.CLEAN_APPLICATIONS_SQL}))
+WHERE rn = 1
+"""
+
+
+FIRST_APPLICATION_PER_EMAIL_SQL = _first_app_sql()
+
+
+def _new_returning_sql() -> str:
+    _, validation = _sql_parts()
+    return f"""
+WITH {validation.ACCEPTED_LINES_CTES},
+lines AS (SELECT DISTINCT source_file, line_no, email, received_at FROM accepted)
+SELECT strftime(received_at, '%Y-%m') AS month,
+       CAST(count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_candidate d WHERE d.email = l.email)) AS BIGINT)
+         AS new_lines,
+       CAST(count(*) FILTER (WHERE EXISTS (SELECT 1 FROM dim_candidate d WHERE d.email = l.email)) AS BIGINT)
+         AS returning_lines
+FROM lines l GROUP BY 1
+"""
+
+
+NEW_VS_RETURNING_APPLICANTS_SQL = _new_returning_sql()

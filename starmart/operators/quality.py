@@ -95,3 +95,32 @@ def integrity_report(mart: Mart) -> DataFrame:
             F.lit("foreign_key").alias("check"), F.lit("fact_hiring").alias("table_name"),
             F.lit(column).alias("column_name"), F.col("violations").cast("long")))
     return _union_all([nn, *uq_parts, dom, *fk_parts])
+
+
+# Reference SQL (DuckDB dialect) over the mart tables.
+
+CHECK_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {f.name} IS NULL) AS BIGINT) AS nulls FROM {t}"
+    for t, schema in MART_SCHEMAS.items() for f in schema.fields)
+
+CHECK_UNIQUE_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
+    f"CAST(count(*) AS BIGINT) AS occurrences FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for t, c in UNIQUE_KEYS)
+
+CHECK_HIRED_DOMAIN_SQL = "SELECT fact_id, hired FROM fact_hiring WHERE hired IS NULL OR hired NOT IN (0, 1)"
+
+CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT fact_id, '{c}' AS column_name, CAST({c} AS BIGINT) AS value FROM fact_hiring f "
+    f"WHERE NOT EXISTS (SELECT 1 FROM {d} x WHERE x.{k} = f.{c})"
+    for c, d, k in FACT_FOREIGN_KEYS)
+
+MART_INTEGRITY_REPORT_SQL = " UNION ALL ".join(
+    [f"SELECT 'not_null' AS \"check\", table_name, column_name, nulls AS violations FROM ({CHECK_NOT_NULL_SQL})"]
+    + [f"SELECT 'unique', '{t}', '{c}', CAST((SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL "
+       f"GROUP BY {c} HAVING count(*) > 1)) AS BIGINT)" for t, c in UNIQUE_KEYS]
+    + [f"SELECT 'domain', 'fact_hiring', 'hired', CAST((SELECT count(*) FROM ({CHECK_HIRED_DOMAIN_SQL})) AS BIGINT)"]
+    + [f"SELECT 'foreign_key', 'fact_hiring', '{c}', CAST((SELECT count(*) FROM fact_hiring f "
+       f"WHERE NOT EXISTS (SELECT 1 FROM {d} x WHERE x.{k} = f.{c})) AS BIGINT)"
+       for c, d, k in FACT_FOREIGN_KEYS])

@@ -70,3 +70,53 @@ def quarantined_lines(rows: DataFrame) -> DataFrame:
     )
     bad = flags.where(F.col("bad_date") | F.col("bad_code_score") | F.col("bad_interview_score"))
     return bad.dropDuplicates(["source_file", "line_no"])
+
+
+# Reference SQL (DuckDB dialect) over ``application_rows``.
+
+def _cleaned_cte() -> str:
+    from starmart.operators.cleaning import CLEAN_APPLICATIONS_SQL
+    return f"cleaned AS ({CLEAN_APPLICATIONS_SQL})"
+
+
+LINE_STATUS_CTE = """line_status AS (
+  SELECT source_file, line_no, count(*) AS copies, max(received_at) AS received_at,
+         bool_or(application_date IS NULL) AS bad_date,
+         bool_or(code_challenge_score IS NULL) AS bad_code_score,
+         bool_or(technical_interview_score IS NULL) AS bad_interview_score
+  FROM cleaned GROUP BY source_file, line_no)"""
+
+VERDICTS_CTE = """verdicts AS (
+  SELECT source_file, max(received_at) AS received_at, CAST(count(*) AS BIGINT) AS lines,
+         CAST(sum(copies) // count(*) AS BIGINT) AS deliveries,
+         CAST(count(*) FILTER (WHERE bad_date) AS BIGINT) AS bad_date_lines,
+         CAST(count(*) FILTER (WHERE bad_code_score OR bad_interview_score) AS BIGINT) AS bad_score_lines,
+         count(*) FILTER (WHERE bad_date OR bad_code_score OR bad_interview_score) = 0 AS accepted
+  FROM line_status GROUP BY source_file)"""
+
+ACCEPTED_CTE = """accepted AS (
+  SELECT * FROM cleaned WHERE source_file IN (SELECT source_file FROM verdicts WHERE accepted))"""
+
+ACCEPTED_LINES_CTES = f"{_cleaned_cte()}, {LINE_STATUS_CTE}, {VERDICTS_CTE}, {ACCEPTED_CTE}"
+
+VALIDATE_APPLICATION_FILES_SQL = f"""
+WITH {_cleaned_cte()}, {LINE_STATUS_CTE}, {VERDICTS_CTE}
+SELECT source_file, received_at, lines, deliveries, bad_date_lines, bad_score_lines, accepted
+FROM verdicts
+"""
+
+QUARANTINE_INVALID_ROWS_SQL = f"""
+WITH {_cleaned_cte()},
+raw AS (SELECT source_file, line_no, application_date, code_challenge_score,
+               technical_interview_score FROM application_rows),
+flags AS (
+  SELECT DISTINCT r.source_file, r.line_no, r.application_date, r.code_challenge_score,
+         r.technical_interview_score,
+         c.application_date IS NULL AS bad_date,
+         c.code_challenge_score IS NULL AS bad_code_score,
+         c.technical_interview_score IS NULL AS bad_interview_score
+  FROM raw r JOIN (SELECT DISTINCT source_file, line_no, application_date, code_challenge_score,
+                          technical_interview_score FROM cleaned) c
+    USING (source_file, line_no))
+SELECT * FROM flags WHERE bad_date OR bad_code_score OR bad_interview_score
+"""

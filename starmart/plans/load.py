@@ -112,3 +112,69 @@ def rebuild(store: MartStore, rows: DataFrame) -> LoadResult:
     n = fact_rows.count()
     store.commit(load, attempt, "rebuild", n, rejected)
     return LoadResult(load, attempt, n, rejected, conform(fact_rows, FACT_HIRING_SCHEMA))
+
+
+# Reference SQL (DuckDB dialect): the facts each load appends.
+
+def _load_sql(distinct_lines: bool) -> str:
+    from starmart.operators.dimensions import NEW_KEYS_CTES, _accepted_ctes
+
+    source = ("(SELECT DISTINCT * FROM accepted)" if distinct_lines else "accepted")
+    ctes = _accepted_ctes()
+    if distinct_lines:
+        ctes = ctes.replace("accepted AS (", "accepted_all AS (", 1) + \
+            ", accepted AS (SELECT DISTINCT * FROM accepted_all)"
+        source = "accepted"
+    return f"""
+WITH {ctes}, {NEW_KEYS_CTES},
+tech AS (SELECT technology, min(technology_id) AS technology_id FROM
+  (SELECT technology, technology_id FROM dim_technology UNION ALL SELECT technology, technology_id FROM new_technology) GROUP BY 1),
+sen AS (SELECT seniority, min(seniority_id) AS seniority_id FROM
+  (SELECT seniority, seniority_id FROM dim_seniority UNION ALL SELECT seniority, seniority_id FROM new_seniority) GROUP BY 1),
+ctry AS (SELECT country, min(country_id) AS country_id FROM
+  (SELECT country, country_id FROM dim_country UNION ALL SELECT country, country_id FROM new_country) GROUP BY 1),
+cand AS (SELECT email, min(candidate_id) AS candidate_id FROM
+  (SELECT email, candidate_id FROM dim_candidate UNION ALL SELECT email, candidate_id FROM new_candidate) GROUP BY 1)
+SELECT CAST((SELECT coalesce(max(fact_id), 0) FROM fact_hiring)
+            + row_number() OVER (ORDER BY a.received_at, a.source_file, a.line_no) AS BIGINT) AS fact_id,
+       CAST(cand.candidate_id AS BIGINT) AS candidate_id, CAST(tech.technology_id AS BIGINT) AS technology_id,
+       CAST(sen.seniority_id AS BIGINT) AS seniority_id, CAST(ctry.country_id AS BIGINT) AS country_id,
+       a.date_id, a.yoe, a.code_challenge_score, a.technical_interview_score, a.hired
+FROM {source} a
+LEFT JOIN cand ON cand.email = a.email
+LEFT JOIN tech ON tech.technology = a.technology
+LEFT JOIN sen ON sen.seniority = a.seniority
+LEFT JOIN ctry ON ctry.country = a.country
+"""
+
+
+LOAD_HIRING_MART_SQL = _load_sql(False)
+INGEST_NEW_FILES_SQL = _load_sql(True)
+
+
+def _rebuild_sql() -> str:
+    from starmart.operators.dimensions import FIRST_LINES_CTE, _accepted_ctes
+
+    return f"""
+WITH {_accepted_ctes()}, {FIRST_LINES_CTE},
+tech AS (SELECT technology, row_number() OVER (ORDER BY technology) AS technology_id
+         FROM (SELECT DISTINCT technology FROM accepted)),
+sen AS (SELECT seniority, row_number() OVER (ORDER BY seniority) AS seniority_id
+        FROM (SELECT DISTINCT seniority FROM accepted)),
+ctry AS (SELECT country, row_number() OVER (ORDER BY country) AS country_id
+         FROM (SELECT DISTINCT country FROM accepted)),
+cand AS (SELECT email, row_number() OVER (ORDER BY received_at, source_file, line_no) AS candidate_id
+         FROM first_lines)
+SELECT CAST(row_number() OVER (ORDER BY a.received_at, a.source_file, a.line_no) AS BIGINT) AS fact_id,
+       CAST(cand.candidate_id AS BIGINT) AS candidate_id, CAST(tech.technology_id AS BIGINT) AS technology_id,
+       CAST(sen.seniority_id AS BIGINT) AS seniority_id, CAST(ctry.country_id AS BIGINT) AS country_id,
+       a.date_id, a.yoe, a.code_challenge_score, a.technical_interview_score, a.hired
+FROM accepted a
+JOIN cand ON cand.email = a.email
+JOIN tech ON tech.technology = a.technology
+JOIN sen ON sen.seniority = a.seniority
+JOIN ctry ON ctry.country = a.country
+"""
+
+
+REBUILD_MART_FROM_SCRATCH_SQL = _rebuild_sql()

@@ -30,11 +30,17 @@ from starmart.plans.mart import CommittedFolders, MartStore
 from starmart.sources.tables import APPLICATION_ROW_SCHEMA, TableFolder
 
 
-def application_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of raw application lines from Parquet files landing in ``inbox``."""
-    return (spark.readStream.schema(APPLICATION_ROW_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(inbox))
+def application_stream(spark: SparkSession, inbox: str,
+                       max_files_per_trigger: int | None = 1) -> DataFrame:
+    """A stream of raw application lines from Parquet files landing in ``inbox``.
+
+    ``max_files_per_trigger`` bounds a micro-batch; None takes every file
+    available at a trigger in one batch.
+    """
+    reader = spark.readStream.schema(APPLICATION_ROW_SCHEMA)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(inbox)
 
 
 def run_to_completion(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -180,8 +186,13 @@ def stream_hires_by_technology(spark: SparkSession, inbox: str, work: str,
 
 
 def stream_applications_to_mart(spark: SparkSession, inbox: str, store: MartStore, work: str,
-                                max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream ``inbox`` into the mart; return the facts appended since the mart's start."""
+                                max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Stream ``inbox`` into the mart; return the facts appended since the mart's start.
+
+    Fact ids and candidate ids follow arrival order whatever the batch size.
+    New technology, seniority and country labels are numbered in sorted order
+    within the micro-batch that first sees them.
+    """
     start = store.read("fact_hiring").agg(F.max("fact_id").alias("m")).first()["m"] or 0
     loader = MartStreamLoader(store)
     facts = loader.run(application_stream(spark, inbox, max_files_per_trigger), f"{work}/checkpoint")
