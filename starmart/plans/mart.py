@@ -153,6 +153,11 @@ class MartStore(CommittedFolders):
             out = out.unionByName(p)
         return out
 
+    def appended(self, name: str) -> DataFrame:
+        """Rows of one table that loads into this store added (the attached base excluded)."""
+        stored = self.stored(name, MART_SCHEMAS[name])
+        return stored if stored is not None else self.spark.createDataFrame([], MART_SCHEMAS[name])
+
     def mart(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in MART_SCHEMAS}
 

@@ -164,7 +164,7 @@ class MartStreamLoader:
 
     def run(self, stream: DataFrame, checkpoint: str) -> DataFrame:
         run_to_completion(stream, self.handle, checkpoint)
-        return self.store.read("fact_hiring")
+        return self.store.appended("fact_hiring")
 
 
 def attach_mart(spark: SparkSession, root: str, base_folder: str | None) -> MartStore:
@@ -187,13 +187,13 @@ def stream_hires_by_technology(spark: SparkSession, inbox: str, work: str,
 
 def stream_applications_to_mart(spark: SparkSession, inbox: str, store: MartStore, work: str,
                                 max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Stream ``inbox`` into the mart; return the facts appended since the mart's start.
+    """Stream ``inbox`` into the mart; return every fact the stream has appended.
 
-    Fact ids and candidate ids follow arrival order whatever the batch size.
-    New technology, seniority and country labels are numbered in sorted order
-    within the micro-batch that first sees them.
+    Running it again with the same ``work`` folder resumes from the
+    checkpoint. Fact ids and candidate ids follow arrival order whatever the
+    batch size; new technology, seniority and country labels are numbered in
+    sorted order within the micro-batch that first sees them.
     """
-    start = store.read("fact_hiring").agg(F.max("fact_id").alias("m")).first()["m"] or 0
-    loader = MartStreamLoader(store)
-    facts = loader.run(application_stream(spark, inbox, max_files_per_trigger), f"{work}/checkpoint")
-    return facts.where(F.col("fact_id") > F.lit(int(start)))
+    MartStreamLoader(store).run(application_stream(spark, inbox, max_files_per_trigger),
+                                f"{work}/checkpoint")
+    return store.appended("fact_hiring")
