@@ -24,24 +24,26 @@ ISO_DATE_PATTERN = (
 )
 
 
-def parse_number(c: Column | str) -> Column:
-    """The value of a plain decimal number as a double, else null."""
-    s = stripped_or_null(c)
+def parse_number(c: Column | str, stripped: bool = False) -> Column:
+    """The value of a plain decimal number as a double, else null.
+
+    With ``stripped`` the input is already stripped, missing values null.
+    """
+    s = _col(c) if stripped else stripped_or_null(c)
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
 
 
-def coerce_int(c: Column | str, default: int = 0) -> Column:
+def coerce_int(c: Column | str, default: int = 0, stripped: bool = False) -> Column:
     """A decimal number truncated toward zero to an int; missing, invalid or
     out-of-range text gives ``default``."""
-    return F.coalesce(parse_number(c).try_cast("int"), F.lit(default))
+    return F.coalesce(parse_number(c, stripped).try_cast("int"), F.lit(default))
 
 
-def parse_iso_date(c: Column | str) -> Column:
+def parse_iso_date(c: Column | str, stripped: bool = False) -> Column:
     """The calendar date of a valid leading ISO date; the time of day never
     shifts it. Impossible days (2021-02-30) and other forms give null."""
-    s = stripped_or_null(c)
-    day = F.regexp_extract(s, ISO_DATE_PATTERN, 1)
-    return F.when(day != "", F.try_to_date(day, "yyyy-MM-dd"))
+    s = _col(c) if stripped else stripped_or_null(c)
+    return F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd"))
 
 
 def date_key(d: Column | str) -> Column:

@@ -21,6 +21,11 @@ WHITESPACE_CLASS = (
 )
 _EDGE_SPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
+# The same characters as a set for trim(), which scans the edges without a regex.
+WHITESPACE_CHARS = "".join(
+    chr(c) for c in [*range(0x9, 0xE), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                     0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -28,7 +33,7 @@ def _col(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing white space (tabs and NBSP included)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_padded(c: Column | str) -> Column:
@@ -47,6 +52,12 @@ def is_missing(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Colum
     return is_missing_stripped(strip(c), tokens)
 
 
+def present_or_null(stripped: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
+    """An already stripped value, or null when it is missing."""
+    s = _col(stripped)
+    return F.when(~is_missing_stripped(s, tokens), s)
+
+
 def stripped_or_null(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     """The stripped text, or null when the value is missing."""
     s = strip(c)

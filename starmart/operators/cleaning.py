@@ -14,9 +14,10 @@ from starmart.defaults import (
     RAW_TEXT_COLUMNS,
 )
 from starmart.functions import (
-    clean_text, coerce_int, date_key, hired_flag, normalize_country, parse_iso_date,
-    parse_number, yoe_band_bins, yoe_band_case, hired_label,
+    clean_text, coerce_int, date_key, hired_flag, hired_label, normalize_country, parse_iso_date,
+    parse_number, strip, title_case, yoe_band_bins, yoe_band_case,
 )
+from starmart.functions.text import alias_map, present_or_null
 
 # Columns of a cleaned staging row, in order.
 STAGING_COLUMNS = (
@@ -34,26 +35,33 @@ def clean_applications(rows: DataFrame, threshold: float = HIRED_THRESHOLD,
     Free text is stripped with missing values stored as ``missing_text``;
     the country is standardised; the date, experience and scores are parsed;
     ``hired``, ``date_id`` and the staging ``yoe_band`` are derived.
+
+    The projection is staged so that each raw text is stripped and checked
+    once: a later stage refers to an earlier stage's column more than once,
+    which keeps the optimizer from inlining (and repeating) the work.
     """
-    app_date = parse_iso_date("application_date")
-    yoe = coerce_int("yoe")
-    code = parse_number("code_challenge_score")
-    interview = parse_number("technical_interview_score")
-    return rows.select(
-        F.col("source_file"), F.col("line_no"), F.col("received_at"),
-        clean_text("first_name", missing_text).alias("first_name"),
-        clean_text("last_name", missing_text).alias("last_name"),
-        clean_text("email", missing_text).alias("email"),
-        app_date.alias("application_date"),
-        normalize_country("country", aliases, missing_text).alias("country"),
-        yoe.alias("yoe"),
-        clean_text("seniority", missing_text).alias("seniority"),
-        clean_text("technology", missing_text).alias("technology"),
-        code.alias("code_challenge_score"),
-        interview.alias("technical_interview_score"),
-        hired_flag(code, interview, threshold).alias("hired"),
-        date_key(app_date).alias("date_id"),
-        yoe_band_bins(yoe).alias("yoe_band"),
+    keys = [F.col("source_file"), F.col("line_no"), F.col("received_at")]
+    stripped = rows.select(*keys, *[strip(c).alias(c) for c in RAW_TEXT_COLUMNS])
+    present = stripped.select(*keys, *[present_or_null(c).alias(c) for c in RAW_TEXT_COLUMNS])
+    text = {c: F.coalesce(F.col(c), F.lit(missing_text)) for c in FREE_TEXT_COLUMNS}
+    typed = present.select(
+        *keys,
+        *[text[c].alias(c) for c in ("first_name", "last_name", "email")],
+        parse_iso_date("application_date", stripped=True).alias("application_date"),
+        text["country"].alias("_country"),
+        coerce_int("yoe", stripped=True).alias("yoe"),
+        text["seniority"].alias("seniority"), text["technology"].alias("technology"),
+        parse_number("code_challenge_score", stripped=True).alias("code_challenge_score"),
+        parse_number("technical_interview_score", stripped=True).alias("technical_interview_score"),
+    )
+    country = F.coalesce(F.try_element_at(alias_map(aliases), F.lower("_country")), title_case("_country"))
+    return typed.select(
+        *keys, "first_name", "last_name", "email", "application_date",
+        country.alias("country"), "yoe", "seniority", "technology",
+        "code_challenge_score", "technical_interview_score",
+        hired_flag("code_challenge_score", "technical_interview_score", threshold).alias("hired"),
+        date_key("application_date").alias("date_id"),
+        yoe_band_bins("yoe").alias("yoe_band"),
     )
 
 

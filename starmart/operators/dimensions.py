@@ -71,20 +71,34 @@ def _max_id(table: DataFrame, id_col: str) -> Column:
     return F.coalesce(F.max(id_col), F.lit(0)).cast("long")
 
 
-def new_labels(lines: DataFrame, stored: DataFrame, label_col: str, id_col: str) -> DataFrame:
+def max_ids(mart: dict[str, DataFrame]) -> dict[str, int]:
+    """The largest stored id of every numbered dimension, in one small job (0 when empty)."""
+    parts = [mart[name].agg(_max_id(mart[name], key).alias("top")).select(F.lit(name).alias("t"), "top")
+             for name, key in [(n, k) for n, k, _ in LABEL_DIMENSIONS] + [("dim_candidate", "candidate_id")]]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return {r["t"]: int(r["top"]) for r in out.collect()}
+
+
+def new_labels(lines: DataFrame, stored: DataFrame, label_col: str, id_col: str,
+               top: int | None = None) -> DataFrame:
     """Labels of ``lines`` absent from ``stored``, numbered above its maximum id."""
     labels = lines.select(label_col).where(F.col(label_col).isNotNull()).distinct()
     absent = labels.join(stored.select(label_col), label_col, "left_anti")
-    top = stored.agg(_max_id(stored, id_col).alias("top")).first()["top"]
+    if top is None:
+        top = stored.agg(_max_id(stored, id_col).alias("top")).first()["top"]
     return dense_label_ids(absent, label_col, id_col, int(top) + 1)
 
 
-def new_candidates(lines: DataFrame, stored: DataFrame, order=LOAD_ORDER) -> DataFrame:
+def new_candidates(lines: DataFrame, stored: DataFrame, order=LOAD_ORDER,
+                   top: int | None = None) -> DataFrame:
     """Emails of ``lines`` absent from ``stored``, numbered above its maximum id
     in order of their first line, with that line's names."""
     firsts = first_line_per_email(lines, order)
     absent = firsts.join(stored.select("email"), "email", "left_anti")
-    top = stored.agg(_max_id(stored, "candidate_id").alias("top")).first()["top"]
+    if top is None:
+        top = stored.agg(_max_id(stored, "candidate_id").alias("top")).first()["top"]
     ided = with_sequence_ids(absent, ["pos"], "candidate_id", int(top) + 1)
     return ided.select("candidate_id", "first_name", "last_name", "email")
 
@@ -96,8 +110,10 @@ def new_dates(lines: DataFrame, stored: DataFrame) -> DataFrame:
 
 def dimension_additions(lines: DataFrame, mart: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """New rows per dimension table that a load of ``lines`` must append."""
-    out = {name: new_labels(lines, mart[name], label, key) for name, key, label in LABEL_DIMENSIONS}
-    out["dim_candidate"] = new_candidates(lines, mart["dim_candidate"])
+    tops = max_ids(mart)
+    out = {name: new_labels(lines, mart[name], label, key, tops[name])
+           for name, key, label in LABEL_DIMENSIONS}
+    out["dim_candidate"] = new_candidates(lines, mart["dim_candidate"], top=tops["dim_candidate"])
     out["dim_date"] = new_dates(lines, mart["dim_date"])
     return out
 

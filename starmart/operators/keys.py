@@ -61,8 +61,11 @@ def dense_label_ids(labels: DataFrame, label_col: str, id_col: str,
                     start: int | Column = 1) -> DataFrame:
     """Number distinct labels start, start+1, ... in ascending binary order.
 
-    The input holds one row per label already; it is a distinct set of
-    dimension labels, so its size is bounded by the label vocabulary.
+    The input holds one row per label of a label dimension (technology,
+    seniority, country), a vocabulary of tens to hundreds of values that the
+    reports broadcast anyway, so one ordered window numbers it without the
+    extra jobs of the distributed numbering.
     """
-    return with_sequence_ids(labels.select(label_col), [label_col], id_col, start).select(
-        id_col, label_col)
+    first = F.lit(start) if not isinstance(start, Column) else start
+    rank = F.row_number().over(Window.orderBy(F.col(label_col)))
+    return labels.select((first.cast("long") + rank - 1).alias(id_col), label_col)

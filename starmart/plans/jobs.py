@@ -41,8 +41,13 @@ def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_applications(_rows(spark, folder))
 
 
-def _accepted(spark: SparkSession, folder: str) -> DataFrame:
-    return accepted_lines(_cleaned(spark, folder))
+def _accepted(spark: SparkSession, folder: str, reused: bool = False) -> DataFrame:
+    """Cleaned lines of accepted files; checkpointed once when a job reads them repeatedly."""
+    lines = accepted_lines(_cleaned(spark, folder))
+    if reused:
+        ensure_checkpoint_dir(spark)
+        lines = lines.checkpoint(eager=True)
+    return lines
 
 
 def _mart(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -155,7 +160,7 @@ def lookup_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extend_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    adds = dimensions.dimension_additions(_accepted(spark, folder), _mart(spark, folder))
+    adds = dimensions.dimension_additions(_accepted(spark, folder, reused=True), _mart(spark, folder))
     return dimensions.additions_report(adds)
 
 

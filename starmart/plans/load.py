@@ -55,18 +55,22 @@ def _max_fact_id(store: MartStore) -> int:
 
 def _stage(store: MartStore, load: int, attempt: str, cleaned: DataFrame,
            skip_seen_files: bool) -> tuple[DataFrame, int]:
-    """Write the attempt's file verdicts and accepted lines; return the lines and rejections."""
+    """Write the attempt's cleaned lines and file verdicts; return the accepted lines
+    and the number of rejected files.
+
+    The lines are cleaned once and written; verdicts and accepted lines are
+    both derived from that table, so no raw line is parsed twice.
+    """
     if skip_seen_files:
         cleaned = cleaned.dropDuplicates(["source_file", "line_no"])
         seen = store.file_ledger()
         if seen is not None:
             cleaned = cleaned.join(seen.select("source_file").distinct(), "source_file", "left_anti")
-    verdicts = store.write("_files", load, attempt, file_verdicts(cleaned))
+    lines = store.write("_lines", load, attempt, cleaned)
+    verdicts = store.write("_files", load, attempt, file_verdicts(lines))
     rejected = verdicts.where(~F.col("accepted")).count()
     ok = verdicts.where(F.col("accepted")).select("source_file")
-    accepted = cleaned.join(ok, "source_file", "left_semi")
-    staged = store.write("_staging", load, attempt, accepted)
-    return staged.drop("load", "attempt"), rejected
+    return lines.join(ok, "source_file", "left_semi"), rejected
 
 
 def load_lines(store: MartStore, rows: DataFrame, skip_seen_files: bool = False,
