@@ -21,7 +21,7 @@ from starmart.plans.reports import export_outputs
 from starmart.session import ensure_checkpoint_dir, work_dir
 from starmart.sources.tables import MART_SCHEMAS, TableFolder
 
-# Names the reference SQL dialect used for the mart tables, registered as
+# CamelCase names that existing report SQL uses for the mart tables, registered as
 # aliases so that existing report SQL runs unchanged.
 SQL_ALIASES = {
     "dim_date": "DimDate", "dim_technology": "DimTechnology", "dim_seniority": "DimSeniority",
