@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import parse_iso_date, parse_number
+from starmart.functions import parse_iso_date, parse_number, strip
+from starmart.functions.text import present_or_null
 from starmart.operators.cleaning import invalid_flags
 
 
@@ -59,14 +60,18 @@ def quarantined_lines(rows: DataFrame) -> DataFrame:
     """Invalid raw lines once per (source_file, line_no), with reasons.
 
     The raw date and score texts are kept unchanged so that the lines can be
-    repaired and delivered again; identical copies of a line collapse.
+    repaired and delivered again; identical copies of a line collapse. Only
+    invalid lines are shuffled, and each text is stripped once.
     """
-    flags = rows.select(
-        "source_file", "line_no", "application_date",
-        "code_challenge_score", "technical_interview_score",
-        parse_iso_date("application_date").isNull().alias("bad_date"),
-        parse_number("code_challenge_score").isNull().alias("bad_code_score"),
-        parse_number("technical_interview_score").isNull().alias("bad_interview_score"),
+    raw = ["application_date", "code_challenge_score", "technical_interview_score"]
+    keys = ["source_file", "line_no", *raw]
+    stripped = rows.select(*keys, *[strip(c).alias(f"_s_{c}") for c in raw])
+    present = stripped.select(*keys, *[present_or_null(f"_s_{c}").alias(f"_s_{c}") for c in raw])
+    flags = present.select(
+        *keys,
+        parse_iso_date("_s_application_date", stripped=True).isNull().alias("bad_date"),
+        parse_number("_s_code_challenge_score", stripped=True).isNull().alias("bad_code_score"),
+        parse_number("_s_technical_interview_score", stripped=True).isNull().alias("bad_interview_score"),
     )
     bad = flags.where(F.col("bad_date") | F.col("bad_code_score") | F.col("bad_interview_score"))
     return bad.dropDuplicates(["source_file", "line_no"])

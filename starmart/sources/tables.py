@@ -78,20 +78,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-SPREAD_MIN_BYTES = 1 << 20
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
 
-
-def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Give a scan of a sizeable table at least one partition per core.
-
-    A table stored as a few large row groups scans in a few tasks; it is
-    then spread round-robin over the cores. A large table already scans in
-    more partitions than there are cores, and a small one is cheaper to read
-    in one task, so both are left as they are.
+    A table stored as a few large row groups scans in a few tasks, which
+    leaves cores idle during per-line parsing; it is then spread round-robin
+    over the cores. A large input already scans in more partitions than
+    there are cores and is left as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size >= min_bytes and df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
@@ -107,10 +103,11 @@ class TableFolder:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return spread(self.spark.read.parquet(self.path(name)))
+        return self.spark.read.parquet(self.path(name))
 
     def application_rows(self) -> DataFrame:
-        return self.read("application_rows")
+        """The raw lines, spread over the cores for the per-line parsing."""
+        return spread(self.read("application_rows"))
 
     def mart(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in MART_SCHEMAS}
