@@ -196,3 +196,41 @@ FROM lines l GROUP BY 1
 
 
 NEW_VS_RETURNING_APPLICANTS_SQL = _new_returning_sql()
+
+
+def file_arrival_lag(cleaned: DataFrame) -> DataFrame:
+    """Per delivered file: its arrival, the span of its valid application dates and
+    the days from the latest one to arrival (a late-delivering source shows here).
+
+    Two-level aggregation: per (file, line) first, so a file delivered twice
+    counts each line once, then per file, combined map-side.
+    """
+    per_line = cleaned.groupBy("source_file", "line_no").agg(
+        F.max("received_at").alias("received_at"), F.max("application_date").alias("application_date"))
+    per_file = per_line.groupBy("source_file").agg(
+        F.max("received_at").alias("received_at"),
+        F.count(F.lit(1)).alias("lines"),
+        F.min("application_date").alias("first_application_date"),
+        F.max("application_date").alias("last_application_date"))
+    return per_file.select(
+        "source_file", "received_at", "lines", "first_application_date", "last_application_date",
+        F.datediff(arrival_day(per_file), F.col("last_application_date")).alias("lag_days"))
+
+
+FILE_ARRIVAL_LAG_SQL = """
+WITH lines AS (
+  SELECT source_file, line_no, max(received_at) AS received_at, max(application_date) AS application_date
+  FROM ({clean}) GROUP BY 1, 2)
+SELECT source_file, max(received_at) AS received_at, CAST(count(*) AS BIGINT) AS lines,
+       min(application_date) AS first_application_date, max(application_date) AS last_application_date,
+       CAST(CAST(max(received_at) AS DATE) - max(application_date) AS INTEGER) AS lag_days
+FROM lines GROUP BY source_file
+"""
+
+
+def _file_arrival_lag_sql() -> str:
+    cleaning, _ = _sql_parts()
+    return FILE_ARRIVAL_LAG_SQL.replace("{clean}", cleaning.CLEAN_APPLICATIONS_SQL)
+
+
+FILE_ARRIVAL_LAG_SQL = _file_arrival_lag_sql()

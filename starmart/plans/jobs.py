@@ -323,6 +323,22 @@ def late_applications(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.late_applications(_cleaned(spark, folder))
 
 
+def file_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: arrival, span of application dates and lag to arrival."""
+    return profiling.file_arrival_lag(_cleaned(spark, folder))
+
+
+def mart_load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw lines into a working mart twice as an inbox ingest would (the second
+    run finds every file recorded), then list each committed load: number, kind,
+    facts appended, files rejected and files recorded."""
+    store = _working_store(spark, folder, "mart_history")
+    rows = _rows(spark, folder)
+    load_lines(store, rows, skip_seen_files=True)
+    load_lines(store, rows, skip_seen_files=True)
+    return store.load_history()
+
+
 def new_vs_returning_applicants(spark: SparkSession, folder: str) -> DataFrame:
     accepted = _accepted(spark, folder).dropDuplicates(["source_file", "line_no"])
     return profiling.new_vs_returning_applicants(accepted, _tables(spark, folder).read("dim_candidate"))

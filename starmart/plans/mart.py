@@ -89,6 +89,25 @@ class CommittedFolders:
         use_base = not any(c.kind == "rebuild" for c in cs)
         return [c.attempt for c in cs[start:]], use_base
 
+    def load_history(self) -> DataFrame:
+        """One row per committed load: load, kind, tag, facts, rejected files, files recorded."""
+        path = f"{self.root}/_commits"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame(
+                [], "load int, kind string, tag string, facts bigint, rejected_files bigint, files bigint")
+        commits = self.spark.read.parquet(path)
+        attempts = [c.attempt for c in self.commits()]
+        commits = commits.where(F.col("attempt").isin(attempts))
+        files_path = f"{self.root}/_files"
+        if path_exists(self.spark, files_path):
+            files = (self.spark.read.parquet(files_path).where(F.col("attempt").isin(attempts))
+                     .groupBy("attempt").agg(F.count(F.lit(1)).alias("files")))
+            commits = commits.join(files, "attempt", "left")
+        else:
+            commits = commits.withColumn("files", F.lit(None).cast("long"))
+        return commits.select(F.col("load").cast("int").alias("load"), "kind", "tag", "facts",
+                              "rejected_files", F.coalesce("files", F.lit(0)).cast("long").alias("files"))
+
     def has_tag(self, tag: str) -> bool:
         """True when a committed load carries ``tag`` (such as a stream batch id)."""
         return any(c.tag == tag for c in self.commits())

@@ -84,3 +84,16 @@ def test_create_tables_keeps_existing_data(spark, sf001, scratch):
     assert len(empty.create_tables()) == 6
     assert empty.read("fact_hiring").count() == 0
     assert empty.create_tables() == []
+
+
+def test_load_history_lists_committed_loads(spark, sf001, scratch):
+    base = TableFolder(spark, sf001)
+    store = MartStore(spark, os.path.join(scratch, "mart"), base)
+    first = load_lines(store, _rows(spark, sf001), skip_seen_files=True)
+    load_lines(store, _rows(spark, sf001), skip_seen_files=True)
+    history = {r["load"]: r for r in store.load_history().collect()}
+    assert sorted(history) == [1, 2]
+    assert history[1]["facts"] == first.facts_loaded
+    assert history[1]["rejected_files"] == first.rejected_files
+    assert history[1]["files"] == _rows(spark, sf001).select("source_file").distinct().count()
+    assert history[2]["facts"] == 0 and history[2]["files"] == 0

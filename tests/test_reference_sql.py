@@ -73,6 +73,7 @@ CASES = {
     "late_applications": (jobs.late_applications, profiling.LATE_APPLICATIONS_SQL),
     "new_vs_returning_applicants": (jobs.new_vs_returning_applicants,
                                     profiling.NEW_VS_RETURNING_APPLICANTS_SQL),
+    "file_arrival_lag": (jobs.file_arrival_lag, profiling.FILE_ARRIVAL_LAG_SQL),
 }
 
 
