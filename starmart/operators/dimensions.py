@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starmart.defaults import LOAD_ORDER
 from starmart.functions import date_key
 from starmart.operators.keys import dense_label_ids, with_sequence_ids
+from starmart.operators.skew import hot_key_join
 from starmart.sources.tables import LABEL_DIMENSIONS
 
 
@@ -146,15 +147,15 @@ def lookup_keys(lines: DataFrame, mart: dict[str, DataFrame]) -> DataFrame:
 
     A natural key stored twice maps to its lower id. Label dimensions and the
     calendar are small and broadcast by adaptive execution; the candidate
-    lookup is a shuffle join on the email that adaptive skew handling splits
-    when one address dominates.
+    lookup is a shuffle join on the email in which addresses on a large share
+    of the lines (such as a placeholder) join through a broadcast instead.
     """
     out = lines
     for name, key, label in LABEL_DIMENSIONS:
         ids = mart[name].groupBy(label).agg(F.min(key).alias(key))
         out = out.join(ids, label, "left")
     cands = mart["dim_candidate"].groupBy("email").agg(F.min("candidate_id").alias("candidate_id"))
-    out = out.join(cands, "email", "left")
+    out = hot_key_join(out, cands, "email", "left")
     known_dates = mart["dim_date"].select(F.col("date_id").alias("_known_date")).distinct()
     out = (out.join(known_dates, out["date_id"] == known_dates["_known_date"], "left")
            .withColumn("date_id", F.col("_known_date")).drop("_known_date"))
