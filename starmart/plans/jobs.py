@@ -146,7 +146,7 @@ def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dim_candidate(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.build_candidate_dimension(_accepted(spark, folder))
+    return dimensions.build_candidate_dimension(_accepted(spark, folder, reused=True))
 
 
 def first_application_per_email(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +154,7 @@ def first_application_per_email(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
-    keyed = dimensions.lookup_keys(_accepted(spark, folder), _mart(spark, folder))
+    keyed = dimensions.lookup_keys(_accepted(spark, folder, reused=True), _mart(spark, folder))
     return keyed.select("source_file", "line_no", "candidate_id", "technology_id",
                         "seniority_id", "country_id", "date_id")
 
