@@ -37,6 +37,10 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+# Commit kinds whose attempt holds the whole visible content of the store.
+STARTING_KINDS = ("rebuild", "compact")
+
+
 @dataclass(frozen=True)
 class Commit:
     load: int
@@ -80,13 +84,17 @@ class CommittedFolders:
         return cs[-1].load if cs else 0
 
     def visible_attempts(self) -> tuple[list[str], bool]:
-        """Attempt ids whose rows are visible, and whether the base is still visible."""
+        """Attempt ids whose rows are visible, and whether the base is still visible.
+
+        A rebuild or a compaction starts over: it holds every visible row, so
+        earlier attempts (and the attached base) are hidden from then on.
+        """
         cs = self.commits()
         start = 0
         for i, c in enumerate(cs):
-            if c.kind == "rebuild":
+            if c.kind in STARTING_KINDS:
                 start = i
-        use_base = not any(c.kind == "rebuild" for c in cs)
+        use_base = not any(c.kind in STARTING_KINDS for c in cs)
         return [c.attempt for c in cs[start:]], use_base
 
     def load_history(self) -> DataFrame:
@@ -184,6 +192,23 @@ class MartStore(CommittedFolders):
         """Per-file verdicts of all committed loads (None before the first)."""
         return self.stored("_files", None)
 
+    def compact(self, files_per_table: int | None = None) -> int:
+        """Rewrite all visible rows of every table and of the file ledger as one
+        new attempt, so that readers list a few files instead of one folder per
+        load. Earlier folders stay on disk but are hidden; returns the load number.
+        """
+        load, attempt = self.begin()
+        for name in MART_SCHEMAS:
+            df = self.read(name)
+            if files_per_table:
+                df = df.repartition(files_per_table)
+            self.write(name, load, attempt, df)
+        ledger = self.file_ledger()
+        if ledger is not None:
+            self.write("_files", load, attempt, ledger)
+        self.commit(load, attempt, "compact", 0, 0)
+        return load
+
     def create_tables(self) -> list[str]:
         """Create every absent table empty with the star's schema; return those created."""
         created = []

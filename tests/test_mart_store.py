@@ -97,3 +97,20 @@ def test_load_history_lists_committed_loads(spark, sf001, scratch):
     assert history[1]["rejected_files"] == first.rejected_files
     assert history[1]["files"] == _rows(spark, sf001).select("source_file").distinct().count()
     assert history[2]["facts"] == 0 and history[2]["files"] == 0
+
+
+def test_compaction_keeps_content_and_ledger(spark, sf001, scratch):
+    base = TableFolder(spark, sf001)
+    store = MartStore(spark, os.path.join(scratch, "mart"), base)
+    rows = _rows(spark, sf001)
+    files = sorted(r[0] for r in rows.select("source_file").distinct().collect())
+    load_lines(store, rows.where(F.col("source_file") == files[0]), skip_seen_files=True)
+    load_lines(store, rows.where(F.col("source_file") != files[0]), skip_seen_files=True)
+    before = {n: sorted(store.read(n).collect()) for n in ("fact_hiring", "dim_candidate", "dim_country")}
+    ledger = sorted(r[0] for r in store.file_ledger().select("source_file").collect())
+    store.compact(files_per_table=2)
+    fresh = MartStore(spark, store.root, base)
+    assert {n: sorted(fresh.read(n).collect()) for n in before} == before
+    assert sorted(r[0] for r in fresh.file_ledger().select("source_file").collect()) == ledger
+    again = load_lines(fresh, rows, skip_seen_files=True)
+    assert again.facts_loaded == 0
