@@ -197,3 +197,17 @@ def stream_applications_to_mart(spark: SparkSession, inbox: str, store: MartStor
     MartStreamLoader(store).run(application_stream(spark, inbox, max_files_per_trigger),
                                 f"{work}/checkpoint")
     return store.appended("fact_hiring")
+
+
+def stream_csv_inbox_to_mart(spark: SparkSession, inbox: str, store: MartStore, work: str,
+                             max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Stream delivered CSV files from ``inbox`` into the mart; return every fact appended.
+
+    A file's modification time is its arrival time; each file name loads once.
+    """
+    from starmart.streaming.files import csv_file_stream, from_csv_files
+
+    loader = MartStreamLoader(store)
+    run_to_completion(csv_file_stream(spark, inbox, max_files_per_trigger),
+                      from_csv_files(spark, inbox, loader.handle), f"{work}/checkpoint")
+    return store.appended("fact_hiring")
