@@ -109,9 +109,13 @@ def new_dates(lines: DataFrame, stored: DataFrame) -> DataFrame:
     return calendar_rows(lines).join(stored.select("date_id"), "date_id", "left_anti")
 
 
-def dimension_additions(lines: DataFrame, mart: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """New rows per dimension table that a load of ``lines`` must append."""
-    tops = max_ids(mart)
+def dimension_additions(lines: DataFrame, mart: dict[str, DataFrame],
+                        tops: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """New rows per dimension table that a load of ``lines`` must append.
+
+    ``tops`` gives the current largest id per table when it is known already.
+    """
+    tops = max_ids(mart) if tops is None else tops
     out = {name: new_labels(lines, mart[name], label, key, tops[name])
            for name, key, label in LABEL_DIMENSIONS}
     out["dim_candidate"] = new_candidates(lines, mart["dim_candidate"], top=tops["dim_candidate"])

@@ -28,7 +28,7 @@ from starmart.operators.dimensions import (
 )
 from starmart.operators.keys import with_sequence_ids
 from starmart.operators.validation import file_verdicts
-from starmart.plans.mart import MartStore
+from starmart.plans.mart import ID_TABLES, MartStore
 from starmart.sources.tables import FACT_HIRING_SCHEMA, LABEL_DIMENSIONS, MART_SCHEMAS, conform
 
 
@@ -48,9 +48,20 @@ def _fact_rows(keyed: DataFrame, start: int) -> DataFrame:
     return conform(facts, FACT_HIRING_SCHEMA)
 
 
-def _max_fact_id(store: MartStore) -> int:
-    top = store.read("fact_hiring").agg(F.max("fact_id").alias("m")).first()["m"]
-    return int(top or 0)
+def _new_max_ids(tops: dict[str, int], written: dict[str, DataFrame]) -> dict[str, int]:
+    """Largest ids after a load: the old ones raised by the appended rows (one small job)."""
+    keys = {name: key for name, key in ID_TABLES.items() if name in written}
+    parts = [written[name].agg(F.max(key).cast("long").alias("top")).select(F.lit(name).alias("t"), "top")
+             for name, key in keys.items()]
+    out = dict(tops)
+    if parts:
+        u = parts[0]
+        for p in parts[1:]:
+            u = u.unionByName(p)
+        for r in u.collect():
+            if r["top"] is not None:
+                out[r["t"]] = max(out.get(r["t"], 0), int(r["top"]))
+    return out
 
 
 def _stage(store: MartStore, load: int, attempt: str, cleaned: DataFrame,
@@ -83,18 +94,21 @@ def load_lines(store: MartStore, rows: DataFrame, skip_seen_files: bool = False,
     """
     load, attempt = store.begin()
     mart = store.mart()
+    tops = store.max_ids()
     lines, rejected = _stage(store, load, attempt, clean_applications(rows), skip_seen_files)
-    start = _max_fact_id(store) + 1
-    additions = dimension_additions(lines, mart)
+    additions = dimension_additions(lines, mart, tops)
     extended = dict(mart)
+    appended = {}
     for name, df in additions.items():
-        written = store.write(name, load, attempt, conform(df, MART_SCHEMAS[name]))
-        extended[name] = mart[name].unionByName(conform(written, MART_SCHEMAS[name]))
-    facts = _fact_rows(lookup_keys(lines, extended), start)
-    written = store.write("fact_hiring", load, attempt, facts)
-    n = written.count()
-    store.commit(load, attempt, "load", n, rejected, tag)
-    return LoadResult(load, attempt, n, rejected, conform(written, FACT_HIRING_SCHEMA))
+        written = conform(store.write(name, load, attempt, conform(df, MART_SCHEMAS[name])),
+                          MART_SCHEMAS[name])
+        appended[name] = written
+        extended[name] = mart[name].unionByName(written)
+    facts = _fact_rows(lookup_keys(lines, extended), tops["fact_hiring"] + 1)
+    appended["fact_hiring"] = store.write("fact_hiring", load, attempt, facts)
+    n = appended["fact_hiring"].count()
+    store.commit(load, attempt, "load", n, rejected, tag, _new_max_ids(tops, appended))
+    return LoadResult(load, attempt, n, rejected, conform(appended["fact_hiring"], FACT_HIRING_SCHEMA))
 
 
 def rebuild(store: MartStore, rows: DataFrame) -> LoadResult:
@@ -114,7 +128,8 @@ def rebuild(store: MartStore, rows: DataFrame) -> LoadResult:
     facts = _fact_rows(lookup_keys(lines, written), 1)
     fact_rows = store.write("fact_hiring", load, attempt, facts)
     n = fact_rows.count()
-    store.commit(load, attempt, "rebuild", n, rejected)
+    zero = {name: 0 for name in ID_TABLES}
+    store.commit(load, attempt, "rebuild", n, rejected, max_ids=_new_max_ids(zero, {**written, "fact_hiring": fact_rows}))
     return LoadResult(load, attempt, n, rejected, conform(fact_rows, FACT_HIRING_SCHEMA))
 
 

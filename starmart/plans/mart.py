@@ -29,11 +29,18 @@ from pyspark.sql import types as T
 
 from starmart.sources.tables import MART_SCHEMAS, TableFolder, conform
 
+# Tables whose largest id each commit records, so the next load need not scan them.
+ID_TABLES = {
+    "fact_hiring": "fact_id", "dim_candidate": "candidate_id", "dim_technology": "technology_id",
+    "dim_seniority": "seniority_id", "dim_country": "country_id",
+}
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("tag", T.StringType()),
     T.StructField("facts", T.LongType()),
     T.StructField("rejected_files", T.LongType()),
+    T.StructField("max_ids", T.MapType(T.StringType(), T.LongType())),
 ])
 
 
@@ -47,6 +54,7 @@ class Commit:
     attempt: str
     kind: str
     tag: str | None
+    max_ids: dict | None = None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -73,9 +81,10 @@ class CommittedFolders:
             if not path_exists(self.spark, path):
                 self._commits = []
             else:
-                rows = (self.spark.read.parquet(path).select("load", "attempt", "kind", "tag")
+                rows = (self.spark.read.parquet(path).select("load", "attempt", "kind", "tag", "max_ids")
                         .orderBy("load").collect())
-                self._commits = [Commit(int(r["load"]), str(r["attempt"]), r["kind"], r["tag"])
+                self._commits = [Commit(int(r["load"]), str(r["attempt"]), r["kind"], r["tag"],
+                                        dict(r["max_ids"]) if r["max_ids"] is not None else None)
                                  for r in rows]
         return self._commits
 
@@ -143,9 +152,10 @@ class CommittedFolders:
         return self.spark.read.parquet(path)
 
     def commit(self, load: int, attempt: str, kind: str, facts: int = 0, rejected: int = 0,
-               tag: str | None = None) -> None:
+               tag: str | None = None, max_ids: dict | None = None) -> None:
         """Make the attempt's rows visible: its row in ``_commits`` is written last."""
-        row = self.spark.createDataFrame([(kind, tag, int(facts), int(rejected))], COMMIT_SCHEMA)
+        tops = {k: int(v) for k, v in max_ids.items()} if max_ids is not None else None
+        row = self.spark.createDataFrame([(kind, tag, int(facts), int(rejected), tops)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("errorifexists").parquet(self.attempt_path("_commits", load, attempt))
         self._commits = None
 
@@ -157,6 +167,19 @@ class MartStore(CommittedFolders):
         super().__init__(spark, root)
         self.base = base
 
+    def max_ids(self) -> dict[str, int]:
+        """The largest id of each numbered table, from the last commit that recorded
+        them; only a store without such a commit scans the tables (one small job)."""
+        for c in reversed(self.commits()):
+            if c.max_ids is not None and set(ID_TABLES) <= set(c.max_ids):
+                return dict(c.max_ids)
+        parts = [self.read(name).agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("top"))
+                 .select(F.lit(name).alias("t"), "top") for name, key in ID_TABLES.items()]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return {r["t"]: int(r["top"]) for r in out.collect()}
+
     def has_table(self, name: str) -> bool:
         _, use_base = self.visible_attempts()
         if use_base and self.base is not None and path_exists(self.spark, self.base.path(name)):
@@ -206,7 +229,7 @@ class MartStore(CommittedFolders):
         ledger = self.file_ledger()
         if ledger is not None:
             self.write("_files", load, attempt, ledger)
-        self.commit(load, attempt, "compact", 0, 0)
+        self.commit(load, attempt, "compact", 0, 0, max_ids=self.max_ids())
         return load
 
     def create_tables(self) -> list[str]:

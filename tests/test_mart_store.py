@@ -114,3 +114,19 @@ def test_compaction_keeps_content_and_ledger(spark, sf001, scratch):
     assert sorted(r[0] for r in fresh.file_ledger().select("source_file").collect()) == ledger
     again = load_lines(fresh, rows, skip_seen_files=True)
     assert again.facts_loaded == 0
+
+
+def test_commits_record_current_max_ids(spark, sf001, scratch):
+    base = TableFolder(spark, sf001)
+    store = MartStore(spark, os.path.join(scratch, "mart"), base)
+    rows = _rows(spark, sf001)
+    files = sorted(r[0] for r in rows.select("source_file").distinct().collect())
+    for part in (files[:1], files[1:]):
+        load_lines(store, rows.where(F.col("source_file").isin(part)), skip_seen_files=True)
+        recorded = MartStore(spark, store.root, base).commits()[-1].max_ids
+        for table, key in (("fact_hiring", "fact_id"), ("dim_candidate", "candidate_id"),
+                           ("dim_technology", "technology_id"), ("dim_country", "country_id")):
+            assert recorded[table] == store.read(table).agg(F.max(key)).first()[0]
+    rebuild(store, rows)
+    recorded = MartStore(spark, store.root, base).commits()[-1].max_ids
+    assert recorded["fact_hiring"] == store.read("fact_hiring").count()
