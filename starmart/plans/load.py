@@ -4,10 +4,10 @@ Every load follows the same steps:
 
 1. clean the lines and decide per file whether it may load (a file with any
    invalid line loads nothing); record the verdicts of the attempt;
-2. materialise the accepted lines once, as a table of the attempt;
-3. append only new natural keys to the dimensions, ids above the maximum;
-4. look the keys up and append the facts, fact ids gap-free in load order;
-5. commit.
+2. look the accepted lines' natural keys up in the stored dimensions;
+3. append the keys whose lookup missed, ids above the recorded maximum;
+4. complete the missed ids and append the facts, fact ids gap-free in load order;
+5. commit, recording the new largest ids.
 
 Steps 1-4 write only into the attempt's own folders, which stay invisible
 until step 5, so a failure at any point leaves the mart as it was.
@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 
 from starmart.defaults import LOAD_ORDER
 from starmart.operators.cleaning import clean_applications
+from starmart.functions import date_key
 from starmart.operators.dimensions import (
-    build_candidate_dimension, build_date_dimension, build_label_dimension,
-    dimension_additions, lookup_keys,
+    build_candidate_dimension, build_date_dimension, build_label_dimension, calendar_rows,
+    first_line_per_email, lookup_keys,
 )
-from starmart.operators.keys import with_sequence_ids
+from starmart.operators.keys import dense_label_ids, with_sequence_ids
 from starmart.operators.validation import file_verdicts
 from starmart.plans.mart import ID_TABLES, MartStore
 from starmart.sources.tables import FACT_HIRING_SCHEMA, LABEL_DIMENSIONS, MART_SCHEMAS, conform
@@ -64,6 +65,38 @@ def _new_max_ids(tops: dict[str, int], written: dict[str, DataFrame]) -> dict[st
     return out
 
 
+def new_keys_of(keyed: DataFrame, tops: dict[str, int]) -> dict[str, DataFrame]:
+    """Dimension rows for the natural keys whose stored lookup missed, numbered above ``tops``."""
+    out = {}
+    for name, key, label in LABEL_DIMENSIONS:
+        absent = keyed.where(F.col(key).isNull()).select(label).distinct()
+        out[name] = dense_label_ids(absent, label, key, tops[name] + 1)
+    firsts = first_line_per_email(keyed.where(F.col("candidate_id").isNull()))
+    out["dim_candidate"] = with_sequence_ids(firsts, ["pos"], "candidate_id", tops["dim_candidate"] + 1) \
+        .select("candidate_id", "first_name", "last_name", "email")
+    out["dim_date"] = calendar_rows(keyed.where(F.col("date_id").isNull()))
+    return out
+
+
+def fill_new_keys(keyed: DataFrame, appended: dict[str, DataFrame]) -> DataFrame:
+    """Complete the missed ids of looked-up lines from the newly appended dimension rows.
+
+    New labels are few and join by broadcast; only lines of new emails take part
+    in the candidate join; a new date's id is its own yyyymmdd key.
+    """
+    out = keyed
+    for name, key, label in LABEL_DIMENSIONS:
+        new = appended[name].select(label, F.col(key).alias("_new_id"))
+        out = (out.join(F.broadcast(new), label, "left")
+               .withColumn(key, F.coalesce(F.col(key), F.col("_new_id"))).drop("_new_id"))
+    known = out.where(F.col("candidate_id").isNotNull())
+    new_cands = appended["dim_candidate"].select("email", F.col("candidate_id").alias("_new_id"))
+    fresh = (out.where(F.col("candidate_id").isNull()).join(new_cands, "email", "left")
+             .withColumn("candidate_id", F.col("_new_id")).drop("_new_id"))
+    out = known.unionByName(fresh)
+    return out.withColumn("date_id", F.coalesce(F.col("date_id"), date_key("application_date")))
+
+
 def _stage(store: MartStore, load: int, attempt: str, cleaned: DataFrame,
            skip_seen_files: bool) -> tuple[DataFrame, int]:
     """Write the attempt's cleaned lines and file verdicts; return the accepted lines
@@ -96,15 +129,14 @@ def load_lines(store: MartStore, rows: DataFrame, skip_seen_files: bool = False,
     mart = store.mart()
     tops = store.max_ids()
     lines, rejected = _stage(store, load, attempt, clean_applications(rows), skip_seen_files)
-    additions = dimension_additions(lines, mart, tops)
-    extended = dict(mart)
-    appended = {}
-    for name, df in additions.items():
-        written = conform(store.write(name, load, attempt, conform(df, MART_SCHEMAS[name])),
-                          MART_SCHEMAS[name])
-        appended[name] = written
-        extended[name] = mart[name].unionByName(written)
-    facts = _fact_rows(lookup_keys(lines, extended), tops["fact_hiring"] + 1)
+    # Look the stored keys up first: a line whose lookup misses carries a new key, so
+    # the dimensions are joined once and only the new keys are numbered and joined again.
+    keyed = store.write("_keyed", load, attempt, lookup_keys(lines, mart))
+    additions = new_keys_of(keyed, tops)
+    appended = {name: conform(store.write(name, load, attempt, conform(df, MART_SCHEMAS[name])),
+                              MART_SCHEMAS[name])
+                for name, df in additions.items()}
+    facts = _fact_rows(fill_new_keys(keyed, appended), tops["fact_hiring"] + 1)
     appended["fact_hiring"] = store.write("fact_hiring", load, attempt, facts)
     n = appended["fact_hiring"].count()
     store.commit(load, attempt, "load", n, rejected, tag, _new_max_ids(tops, appended))
