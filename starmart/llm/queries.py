@@ -7,15 +7,36 @@ Parquet, works on every row of its table, and returns one row per item.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmart.llm import bpe, repeated_passages, simhash
 
-from starmart.llm import simhash
+TOKENIZER = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, and digests of its token ids and of the text decoded from them."""
+    return bpe.token_digests(bpe.encode_documents(_table(spark, tables_dir, "documents"), _tokenizer_file()))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, those inside passages that recur in the corpus, and a digest of the rest."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_passages.without_repeats(docs).select(
+        "row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-identical documents: fingerprint and smallest linked doc_id of each."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
