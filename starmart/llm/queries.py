@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, repeated_passages, simhash
+from starmart.llm import bpe, decontamination, repeated_passages, simhash
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -30,6 +30,17 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe.token_digests(bpe.encode_documents(_table(spark, tables_dir, "documents"), _tokenizer_file()))
 
 
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the words it shares with benchmark items in longer passages, and those items."""
+    docs = _table(spark, tables_dir, "documents")
+    found = decontamination.benchmark_matches(docs, _table(spark, tables_dir, "benchmark"), ["doc_id"])
+    items = F.array_sort(F.array_distinct(F.expr("transform(matches, m -> cast(m.item_id as string))")))
+    return found.select(
+        "row.doc_id", "n_words", decontamination.words_hit("matches").alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.size("matches") > 0).alias("contaminated"))
+
+
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document, those inside passages that recur in the corpus, and a digest of the rest."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
