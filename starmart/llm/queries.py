@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, decontamination, repeated_passages, simhash
+from starmart.llm import bpe, decontamination, language_id, repeated_passages, simhash
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -30,6 +30,19 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe.token_digests(bpe.encode_documents(_table(spark, tables_dir, "documents"), _tokenizer_file()))
 
 
+def held_out(id_column: str = "doc_id") -> Column:
+    """Whether a document is set aside for measuring and never learnt from."""
+    return F.crc32(F.col(id_column).cast("string")) % 3 == 1
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from the labelled documents that are not held out."""
+    docs = _table(spark, tables_dir, "documents")
+    model = language_id.fit(docs.where(~held_out()))
+    return language_id.predict(docs, model, ["doc_id"]).select("row.doc_id", "lang_pred", "score").select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the words it shares with benchmark items in longer passages, and those items."""
     docs = _table(spark, tables_dir, "documents")
