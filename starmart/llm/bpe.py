@@ -7,8 +7,9 @@ for short words that beats any heap. Words beyond ``SHORT_WORD`` parts use a hea
 over linked parts, which merges in the same order.
 
 Texts repeat their words, so each Python worker remembers the ids of the
-pieces between white space it has met. The memory is emptied when full, which
-bounds it without changing a result.
+pieces between white space it has met. A full memory is set aside for one
+generation, in which pieces still in use move over to the new one; that bounds
+it without changing a result.
 """
 
 from __future__ import annotations
@@ -112,18 +113,24 @@ class PieceIds(dict):
 
     def __init__(self, tokenizer: Tokenizer, word_ids: Callable[[str], list[int]]):
         super().__init__()
-        self.tokenizer, self.word_ids, self.words = tokenizer, word_ids, {}
+        self.tokenizer, self.word_ids = tokenizer, word_ids
+        self.words: dict[str, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
         self.special = {x.content: i for i, x in tokenizer.get_added_tokens_decoder().items()}
         self.specials = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
 
     def of(self, text: bytes) -> bytes:
         if len(self) > REMEMBERED_PIECES:
+            self.earlier = dict(self)
             self.clear()
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
         return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, piece: bytes) -> bytes:
+        if piece in self.earlier:
+            self[piece] = ids = self.earlier[piece]
+            return ids
         text, at, found = piece.decode(), 0, []
         if self.specials.search(text):
             for special in self.specials.finditer(text):

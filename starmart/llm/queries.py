@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, decontamination, language_id, repeated_passages, simhash
+from starmart.llm import bpe, decontamination, language_id, repeated_passages, simhash, token_shards, vector_search
+from starmart.session import work_dir
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -30,6 +31,14 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe.token_digests(bpe.encode_documents(_table(spark, tables_dir, "documents"), _tokenizer_file()))
 
 
+def token_shards_read_back(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document in the token files written for the corpus."""
+    folder = work_dir(spark, "token-shards")
+    token_shards.write_shards(_table(spark, tables_dir, "documents"), folder, _tokenizer_file())
+    return token_shards.read_documents(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def held_out(id_column: str = "doc_id") -> Column:
     """Whether a document is set aside for measuring and never learnt from."""
     return F.crc32(F.col(id_column).cast("string")) % 3 == 1
@@ -54,6 +63,11 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.size("matches") > 0).alias("contaminated"))
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every vector whose id is divisible by 100."""
+    return vector_search.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("id") % 100 == 0)
+
+
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document, those inside passages that recur in the corpus, and a digest of the rest."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")

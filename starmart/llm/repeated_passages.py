@@ -4,7 +4,7 @@ A window is a fixed number of consecutive words. The corpus is dealt into
 slices of documents by a hash of their row:
 
 1. Every slice sends the hashes of its windows, sorted and packed, to buckets
-   by their leading byte. A hash is sent twice at most, so that no frequent
+   by their leading bits. A hash is sent twice at most, so that no frequent
    passage piles up in one bucket.
 2. A bucket confirms the hashes seen more than once and returns them to the
    slices they came from.
@@ -31,8 +31,9 @@ from starmart.llm.arrow_text import sequence_hashes, slices, text_buffer, word_h
 WINDOW_WORDS = 35
 
 SLICES_PER_PARTITION = 4
+# A hash is sent without its first byte, which its bucket tells.
 _SENT_BYTES = 7
-_BUCKETS = 256
+_LEAST_BUCKET_BITS = 8
 _LOW, _HIGH = 0x8000, 0x10000
 
 
@@ -64,14 +65,16 @@ def _whole(bounds: np.ndarray, n_words: int, window: int) -> np.ndarray:
     return flags
 
 
-def _window_hashes(window: int):
+def _window_hashes(window: int, bucket_bits: int):
+    borders = np.arange(1 << bucket_bits, dtype=np.uint64) << np.uint64(64 - bucket_bits)
+
     def run(docs: pa.Table) -> pa.Table:
         found = [sequence_hashes(words, window)[_whole(bounds, len(words), window)] for _, words, bounds in _words(docs)]
         hashes = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
         third = np.zeros(len(hashes), bool)
         third[2:] = hashes[2:] == hashes[:-2]
         hashes = hashes[~third]
-        edges = np.searchsorted(hashes, np.arange(_BUCKETS, dtype=np.uint64) << np.uint64(56)).tolist() + [len(hashes)]
+        edges = np.searchsorted(hashes, borders).tolist() + [len(hashes)]
         sent = [(b, _packed(hashes[x:y])) for b, (x, y) in enumerate(zip(edges, edges[1:])) if x < y]
         return pa.table({"bucket": pa.array([b for b, _ in sent], pa.int32()),
                          "slice": pa.array([docs.column("slice")[0].as_py()] * len(sent), pa.int64()),
@@ -80,23 +83,27 @@ def _window_hashes(window: int):
     return run
 
 
-def _confirm(sent: pa.Table) -> pa.Table:
+def _confirmed(bucket_bits: int):
     """Of one bucket, the hashes seen more than once, for each slice that has sent them."""
-    blobs = sent.column("hashes").to_pylist()
-    hashes = _unpacked(blobs)
-    order = np.argsort(hashes, kind="stable")
-    ranked = hashes[order]
-    equal = ranked[1:] == ranked[:-1]
-    again = np.zeros(len(hashes), bool)
-    again[order[1:][equal]] = True
-    again[order[:-1][equal]] = True
-    ends = np.cumsum([len(x) // _SENT_BYTES for x in blobs])
-    bucket = np.uint64(sent.column("bucket")[0].as_py()) << np.uint64(56)
-    found = [(hashes[end - len(x) // _SENT_BYTES:end][again[end - len(x) // _SENT_BYTES:end]] | bucket)
-             for x, end in zip(blobs, ends.tolist())]
-    kept = [i for i, x in enumerate(found) if len(x)]
-    return pa.table({"slice": sent.column("slice").take(pa.array(kept, pa.int64())),
-                     "hashes": pa.array([np.unique(found[i]).astype("<u8").tobytes() for i in kept], pa.binary())})
+
+    def run(sent: pa.Table) -> pa.Table:
+        blobs = sent.column("hashes").to_pylist()
+        hashes = _unpacked(blobs)
+        order = np.argsort(hashes, kind="stable")
+        ranked = hashes[order]
+        equal = ranked[1:] == ranked[:-1]
+        again = np.zeros(len(hashes), bool)
+        again[order[1:][equal]] = True
+        again[order[:-1][equal]] = True
+        ends = np.cumsum([len(x) // _SENT_BYTES for x in blobs])
+        first_byte = np.uint64(sent.column("bucket")[0].as_py() >> bucket_bits - _LEAST_BUCKET_BITS) << np.uint64(56)
+        found = [(hashes[end - len(x) // _SENT_BYTES:end][again[end - len(x) // _SENT_BYTES:end]] | first_byte)
+                 for x, end in zip(blobs, ends.tolist())]
+        kept = [i for i, x in enumerate(found) if len(x)]
+        return pa.table({"slice": sent.column("slice").take(pa.array(kept, pa.int64())),
+                         "hashes": pa.array([np.unique(found[i]).astype("<u8").tobytes() for i in kept], pa.binary())})
+
+    return run
 
 
 def covered_words(texts: list[str], starts: list[np.ndarray], window: int) -> list[np.ndarray]:
@@ -166,12 +173,14 @@ def without_repeats(docs: DataFrame, text_column: str = "text", window: int = WI
     count as documents of their own, and no column name can clash.
     """
     spark = docs.sparkSession
-    n_slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = SLICES_PER_PARTITION * partitions
+    bucket_bits = max(_LEAST_BUCKET_BITS, (partitions - 1).bit_length())
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_column]
     rows = docs.select(F.struct(*others, F.lit(None).cast("int").alias("_")).alias("row"), F.col(f"`{text_column}`").alias("text"))
     rows = rows.withColumn("slice", F.pmod(F.xxhash64("row", F.length("text")), F.lit(n_slices)))
-    sent = rows.groupBy("slice").applyInArrow(_window_hashes(window), "bucket int, slice long, hashes binary")
-    confirmed = sent.groupBy("bucket").applyInArrow(_confirm, "slice long, hashes binary")
+    sent = rows.groupBy("slice").applyInArrow(_window_hashes(window, bucket_bits), "bucket int, slice long, hashes binary")
+    confirmed = sent.groupBy("bucket").applyInArrow(_confirmed(bucket_bits), "slice long, hashes binary")
     kind = rows.schema["row"].dataType.simpleString()
     return rows.groupBy("slice").cogroup(confirmed.groupBy("slice")).applyInArrow(
         _locate(window), f"row {kind}, kept string, n_words long, n_removed long")
