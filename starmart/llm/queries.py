@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, decontamination, language_id, repeated_passages, simhash, token_shards, vector_search
+from starmart.llm import bpe, decontamination, language_id, page_text, repeated_passages, simhash, token_shards, vector_search
 from starmart.session import work_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -26,6 +26,12 @@ def _tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = page_text.extracted(_table(spark, tables_dir, "pages"), columns=["page_id", "url"])
+    return pages.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, and digests of its token ids and of the text decoded from them."""
     return bpe.token_digests(bpe.encode_documents(_table(spark, tables_dir, "documents"), _tokenizer_file()))
