@@ -35,6 +35,11 @@ def byte_table(ranges: Iterable[tuple[int, int]]) -> np.ndarray:
 # Words between white space: every byte except space and \t \n \v \f \r.
 NOT_SPACE = ~byte_table([(0x20, 0x20), (0x09, 0x0D)])
 
+# Digits, lower-case letters and every byte of a character beyond ASCII.
+_PLAIN = byte_table([(0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF)])
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[0x41:0x5B] += 32
+
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive row slices of ``batch`` whose texts hold about ``max_bytes`` (one row at least)."""
@@ -119,3 +124,11 @@ def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The hash of two neighbouring runs from the hashes of each; order matters."""
     n = min(len(left), len(right))
     return _mixed(left[:n] * _MULTIPLIER_A + right[:n])
+
+
+def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words without punctuation, A-Z in lower case, and each text's offsets in them."""
+    data, offsets = text_buffer(texts)
+    data = _LOWER[data]
+    starts, ends, bounds = word_spans(data, offsets, _PLAIN)
+    return word_hashes(data, starts, ends), bounds

@@ -51,8 +51,9 @@ def training_examples(turns: DataFrame, trained_role: str = TRAINED_ROLE) -> Dat
     last = F.size("turns") - 1
     ends = F.filter(F.sequence(F.lit(0), last), lambda i: (F.get("turns", i)["role"] == trained_role) | (i == last))
     rows = whole.select("conv_id", "turns", marked.alias("marked"), ends.alias("ends"))
-    rows = rows.select("conv_id", "marked", F.posexplode(F.transform("ends", lambda i: F.struct(
-        i.alias("end"), (F.get("turns", i)["role"] == trained_role).alias("trained"), (i == last).alias("complete")))).alias("example", "at"))
+    parts = F.transform("ends", lambda i: F.struct(
+        i.alias("end"), (F.get("turns", i)["role"] == trained_role).alias("trained"), (i == last).alias("complete")))
+    rows = rows.select("conv_id", "marked", F.posexplode(parts).alias("example", "at"))
     reply = F.get("marked", F.col("at.end"))
     context = F.array_join(F.slice("marked", F.lit(1), F.col("at.end")), "")
     head = len(START) + len(trained_role) + len(TEXT)

@@ -20,29 +20,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrow_text import byte_table, slices, text_buffer, word_hashes, word_spans
+from starmart.llm.arrow_text import plain_words, slices
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 4 << 20
 
-# Digits, lower-case letters and every byte of a character beyond ASCII.
-_IN_WORD = byte_table([(0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF)])
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[0x41:0x5B] += 32
-
-
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = text_buffer(texts)
-    data = _LOWER[data]
-    starts, ends, bounds = word_spans(data, offsets, _IN_WORD)
-    return word_hashes(data, starts, ends), bounds
-
 
 class Queries:
     """The suffixes of benchmark items, as word numbers, ready to be looked up."""
 
     def __init__(self, ids: list, texts: pa.Array, window: int):
-        words, bounds = _words(texts)
+        words, bounds = plain_words(texts)
         lengths = np.diff(bounds)
         self.ids, self.window = ids, window
         self.vocabulary, numbers = np.unique(words, return_inverse=True)
@@ -74,7 +62,7 @@ class Queries:
 
     def matches(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Words of each text, and text, item, first word and length of every longest match."""
-        words, bounds = _words(texts)
+        words, bounds = plain_words(texts)
         n_words = np.diff(bounds)
         row = np.repeat(np.arange(len(n_words)), n_words)
         none = np.zeros(0, np.int64)

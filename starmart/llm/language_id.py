@@ -128,7 +128,7 @@ class LanguageModel:
 
 
 def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, n_labels: int,
-                      n_features: int) -> np.ndarray:
+                      n_features: int, epochs: int = EPOCHS, lasso: float = LASSO) -> np.ndarray:
     """Weights of a multinomial logistic regression on sparse ``rows`` of (features, values).
 
     Each feature keeps the sum of its gradients and of their squares, from
@@ -139,11 +139,11 @@ def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndar
 
     def weights(at=slice(None)) -> np.ndarray:
         z = leader[at]
-        return -np.sign(z) * np.maximum(np.abs(z) - LASSO, 0) / (
+        return -np.sign(z) * np.maximum(np.abs(z) - lasso, 0) / (
             (SMOOTHING + np.sqrt(squares[at])) / LEARNING_RATE + RIDGE)
 
     order = np.random.default_rng(7)
-    for _ in range(EPOCHS):
+    for _ in range(epochs):
         for i in order.permutation(len(rows)):
             features, values = rows[i]
             now = weights(features)

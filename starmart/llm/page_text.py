@@ -45,7 +45,8 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 _ENDED_BY = {
     "p": frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
                    "main menu nav ol p pre section table ul".split()),
-    "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "option": frozenset(["option"]),
+    "li": frozenset(["li"]), "option": frozenset(["option"]),
+    "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
     "tr": frozenset(["tr", "tbody", "tfoot"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"])}
 
 _MAIN = frozenset(["article", "main"])
@@ -183,7 +184,8 @@ def _main_positions(places: tuple[str, ...], wrapper: tuple[Part, ...], pages: i
     template: set[int] = set()
     if pages >= LEAST_PAGES and any(x.constant is None and "!" not in x.place for x in wrapper):
         matcher = SequenceMatcher(None, [x.place for x in wrapper], [x.place for x in parts], autojunk=False)
-        fixed = {b + i for a, b, n in matcher.get_matching_blocks() for i in range(n) if wrapper[a + i].constant is not None}
+        fixed = {b + i for a, b, n in matcher.get_matching_blocks() for i in range(n)
+                 if wrapper[a + i].constant is not None}
         template = {i for old, new in enumerate(where) if new in fixed for i in members[old]}
     return tuple(i for i, s in enumerate(surrounded) if not s and i not in template)
 
@@ -216,10 +218,12 @@ def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         found: dict[tuple, tuple[list[Part], int]] = {}
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            parts, _ = folded([Part(place, constant=xxhash.xxh64_intdigest(text) >> 1) for place, text in page_texts(html or "")])
+            texts = page_texts(html or "")
+            parts, _ = folded([Part(place, constant=xxhash.xxh64_intdigest(text) >> 1) for place, text in texts])
             key = (host, *(x.place for x in parts))
             known, n = found.get(key, (parts, 0))
-            found[key] = [x if x.constant == y.constant else replace(x, constant=None) for x, y in zip(known, parts)], n + 1
+            known = [x if x.constant == y.constant else replace(x, constant=None) for x, y in zip(known, parts)]
+            found[key] = known, n + 1
         yield _rows([(key[0], parts, n) for key, (parts, n) in found.items()])
 
 
@@ -257,7 +261,8 @@ def extracted(pages: DataFrame, html_column: str = "html", url_column: str = "ur
         for batch in batches:
             texts = []
             wrappers = batch.select(["host", "places", "optional", "constants"])
-            for i, (host, html, pages) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("host", "html", "pages")))):
+            columns = (batch.column(c).to_pylist() for c in ("host", "html", "pages"))
+            for i, (host, html, pages) in enumerate(zip(*columns)):
                 if host not in known:
                     known = known if len(known) < 4096 else {}
                     known[host] = tuple(_parts(wrappers.slice(i, 1).to_pylist()[0]))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, decontamination, language_id, page_text, repeated_passages, simhash, token_shards, vector_search
+from starmart.llm import bpe, decontamination, language_id, page_text, quality, repeated_passages, simhash, token_shards, vector_search
 from starmart.session import work_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -69,6 +69,15 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.size("matches") > 0).alias("contaminated"))
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document the chances that it is of good quality and that it is toxic, and whether to keep it."""
+    docs = _table(spark, tables_dir, "documents")
+    models = quality.fit(docs, _table(spark, tables_dir, "labels"), ["quality", "toxic"])
+    return quality.scored(docs, models).select(
+        "doc_id", F.col("quality").alias("quality_score"), F.col("toxic").alias("toxic_score"),
+        ((F.col("quality") >= 0.5) & (F.col("toxic") < 0.5)).alias("keep"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest other vectors of every vector whose id is divisible by 100."""
     return vector_search.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("id") % 100 == 0)
