@@ -18,7 +18,7 @@ import heapq
 import json
 import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -207,8 +207,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc
     return rows.mapInArrow(run, f"`{id_column}` {kind}, ids binary, decoded string")
 
 
-def token_digests(encoded: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The id, n_tokens, ids_sha256 and decoded_sha256 of every row of ``encode_documents``."""
+def token_digests(encoded: DataFrame, id_column: str = "doc_id", keep: Iterable[str] = ()) -> DataFrame:
+    """The id, columns to ``keep``, n_tokens, ids_sha256 and decoded_sha256 of every row of ``encode_documents``."""
     return encoded.select(
-        id_column, F.expr("cast(octet_length(ids) div 4 as bigint)").alias("n_tokens"),
+        id_column, *keep, F.expr("cast(octet_length(ids) div 4 as bigint)").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -192,7 +192,8 @@ def scored(docs: DataFrame, models: dict[str, QualityModel]) -> DataFrame:
             for part in slices(batch, "text"):
                 text = text_features(part.column("text"))
                 metadata = metadata_features(*(part.column(c).to_pylist() for c in METADATA))
-                chances = [m.chance(_scores(m.text, *text), _scores(m.metadata, *metadata)) for m in shared.value.values()]
+                chances = [m.chance(_scores(m.text, *text), _scores(m.metadata, *metadata))
+                           for m in shared.value.values()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, chances)], ["doc_id", *models])
 
     rows = docs.select("doc_id", "text", *METADATA)

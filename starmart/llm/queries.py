@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, decontamination, language_id, page_text, quality, repeated_passages, simhash, token_shards, vector_search
+from starmart.llm import (bpe, decontamination, language_id, page_text, quality, repeated_passages, simhash,
+                          token_shards, vector_search)
 from starmart.session import work_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -86,8 +87,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document, those inside passages that recur in the corpus, and a digest of the rest."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    words = F.trim(F.regexp_replace(F.coalesce("kept", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return repeated_passages.without_repeats(docs).select(
-        "row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+        "row.doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ The texts are shuffled once: steps 1 and 3 read the same exchange.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import compress
 
 import ahocorasick
 import numpy as np
@@ -35,6 +37,8 @@ SLICES_PER_PARTITION = 4
 _SENT_BYTES = 7
 _LEAST_BUCKET_BITS = 8
 _LOW, _HIGH = 0x8000, 0x10000
+_SPACE = " \t\n\v\f\r"
+_SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+")
 
 
 def _packed(hashes: np.ndarray) -> bytes:
@@ -69,7 +73,8 @@ def _window_hashes(window: int, bucket_bits: int):
     borders = np.arange(1 << bucket_bits, dtype=np.uint64) << np.uint64(64 - bucket_bits)
 
     def run(docs: pa.Table) -> pa.Table:
-        found = [sequence_hashes(words, window)[_whole(bounds, len(words), window)] for _, words, bounds in _words(docs)]
+        found = [sequence_hashes(words, window)[_whole(bounds, len(words), window)]
+                 for _, words, bounds in _words(docs)]
         hashes = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
         third = np.zeros(len(hashes), bool)
         third[2:] = hashes[2:] == hashes[:-2]
@@ -140,7 +145,8 @@ def _locate(window: int):
             at = np.searchsorted(known, hashes)
             recurs = np.zeros(len(words), bool)
             if len(known):
-                recurs[:len(hashes)] = (known[np.minimum(at, len(known) - 1)] == hashes) & _whole(bounds, len(words), window)
+                confirmed_here = known[np.minimum(at, len(known) - 1)] == hashes
+                recurs[:len(hashes)] = confirmed_here & _whole(bounds, len(words), window)
             ids = np.searchsorted(vocabulary, words).astype(np.int64)
             letters = np.stack([ids // _LOW, ids % _LOW + _HIGH], axis=1).astype("<u4")
             parts.append(part)
@@ -151,13 +157,11 @@ def _locate(window: int):
         out = []
         for part in parts:
             removed = [next(covered) for _ in range(part.num_rows)]
-            kept = [b" ".join(w for w, gone in zip((x or "").encode().split(), flags.tolist()) if not gone)
-                    if flags.any() else b" ".join((x or "").encode().split())
-                    for x, flags in zip(part.column("text").to_pylist(), removed)]
+            kept = ["".join(compress(_SPACED_WORD.findall(text), (~flags).tolist())).lstrip(_SPACE)
+                    if flags.any() else text for text, flags in zip(part.column("text").to_pylist(), removed)]
+            counts = [pa.array([f(x) for x in removed], pa.int64()) for f in (len, np.count_nonzero)]
             out.append(pa.RecordBatch.from_arrays(
-                [part.column("row"), pa.array(kept, pa.binary()).cast(pa.string()),
-                 pa.array([len(x) for x in removed], pa.int64()), pa.array([int(x.sum()) for x in removed], pa.int64())],
-                ["row", "kept", "n_words", "n_removed"]))
+                [part.column("row"), pa.array(kept, pa.string()), *counts], ["row", "kept", "n_words", "n_removed"]))
         return pa.Table.from_batches(out)
 
     return run
@@ -167,7 +171,7 @@ def without_repeats(docs: DataFrame, text_column: str = "text", window: int = WI
     """Every row of ``docs`` without the words of windows that also start anywhere else.
 
     The result has ``row`` (a struct of all columns but the text), ``kept`` (the
-    remaining words joined by one space), ``n_words`` and ``n_removed``. Windows
+    text without those words and the white space before them), ``n_words`` and ``n_removed``. Windows
     are judged on the input: all occurrences go, the first one too. A null or
     empty text has no words; a text shorter than a window keeps all; repeated rows
     count as documents of their own, and no column name can clash.
@@ -177,9 +181,11 @@ def without_repeats(docs: DataFrame, text_column: str = "text", window: int = WI
     n_slices = SLICES_PER_PARTITION * partitions
     bucket_bits = max(_LEAST_BUCKET_BITS, (partitions - 1).bit_length())
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_column]
-    rows = docs.select(F.struct(*others, F.lit(None).cast("int").alias("_")).alias("row"), F.col(f"`{text_column}`").alias("text"))
+    rows = docs.select(F.struct(*others, F.lit(None).cast("int").alias("_")).alias("row"),
+                       F.col(f"`{text_column}`").alias("text"))
     rows = rows.withColumn("slice", F.pmod(F.xxhash64("row", F.length("text")), F.lit(n_slices)))
-    sent = rows.groupBy("slice").applyInArrow(_window_hashes(window, bucket_bits), "bucket int, slice long, hashes binary")
+    sent = rows.groupBy("slice").applyInArrow(
+        _window_hashes(window, bucket_bits), "bucket int, slice long, hashes binary")
     confirmed = sent.groupBy("bucket").applyInArrow(_confirmed(bucket_bits), "slice long, hashes binary")
     kind = rows.schema["row"].dataType.simpleString()
     return rows.groupBy("slice").cogroup(confirmed.groupBy("slice")).applyInArrow(

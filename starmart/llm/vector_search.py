@@ -126,7 +126,8 @@ def _packed(rotation: np.ndarray | None):
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("id")
         vectors = _matrix(rows.column("vector").combine_chunks())
-        columns = {"list": rows.column("list")[:1], "ids": pa.array([rows.column("id").to_numpy().astype("<i8").tobytes()]),
+        columns = {"list": rows.column("list")[:1],
+                   "ids": pa.array([rows.column("id").to_numpy().astype("<i8").tobytes()]),
                    "vectors": pa.array([vectors.astype("<f8").tobytes()])}
         if rotation is not None:
             columns["rotated"] = pa.array([np.ascontiguousarray((vectors @ rotation).T, "<f4").tobytes()])
@@ -205,7 +206,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, id_column: str = "vec_id",
         kind = "list long, ids binary, vectors binary" + ", rotated binary" * (turned is not None)
         return dealt.groupBy("list", "block").applyInArrow(_packed(turned), kind)
 
-    queries = listed.where(is_query).select("id", "vector").mapInArrow(probe, "id long, vector array<double>, list long")
+    queries = listed.where(is_query).select("id", "vector").mapInArrow(
+        probe, "id long, vector array<double>, list long")
     pairs = blocks(listed, rotation).join(
         blocks(queries, None).withColumnsRenamed({"ids": "query_ids", "vectors": "queries"}), "list").drop("list")
     found = pairs.mapInArrow(_search(rotation, neighbours), "query_id long, vec_id long, score double")
