@@ -30,7 +30,8 @@ from tokenizers import Tokenizer
 from starmart.llm.arrow_text import slices
 
 SHORT_WORD = 256
-REMEMBERED_PIECES = 1 << 19
+# About 200 MB for each of the two generations of a worker.
+REMEMBERED_PIECES = 1 << 20
 REMEMBERED_WORDS = 1 << 18
 
 _NO_MERGE = 1 << 40
@@ -132,6 +133,9 @@ class PieceIds(dict):
             self[piece] = ids = self.earlier[piece]
             return ids
         text, at, found = piece.decode(), 0, []
+        if piece.isalpha():
+            self[piece] = ids = self._word(text.lower())
+            return ids
         if self.specials.search(text):
             for special in self.specials.finditer(text):
                 found += [*self._words(text[at:special.start()]), _packed([self.special[special[0]]])]
@@ -148,17 +152,22 @@ class PieceIds(dict):
         else:
             normal = self.tokenizer.normalizer.normalize_str(text)
             words = [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-        found = []
-        for word in words:
-            ids = self.words.get(word)
-            if ids is None:
-                ids = self.words[word] = _packed(self.word_ids(word))
-            found.append(ids)
-        return found
+        return [self._word(x) for x in words]
+
+    def _word(self, word: str) -> bytes:
+        ids = self.words.get(word)
+        if ids is None:
+            ids = self.words[word] = _packed(self.word_ids(word))
+        return ids
 
 
 def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return _packer(len(ids))(*ids)
+
+
+@lru_cache(maxsize=256)
+def _packer(n: int) -> Callable[..., bytes]:
+    return struct.Struct(f"<{n}I").pack
 
 
 @lru_cache(maxsize=2)

@@ -25,8 +25,9 @@ from starmart.llm.bpe import PieceIds
 
 END_OF_DOCUMENT = 1
 
-# A shard is closed after the document that brings it to so many tokens.
-SHARD_TOKENS = 1 << 20
+# A shard is closed after the document that brings it to so many tokens. Its
+# tokens then fit in a core's cache while the planes are sorted.
+SHARD_TOKENS = 1 << 18
 
 
 class WaveletMatrix:
@@ -43,10 +44,10 @@ class WaveletMatrix:
         """The packed planes of ``tokens``, filled up to whole 64-bit words."""
         planes = []
         for bit in reversed(range(n_planes)):
-            high = (tokens >> bit & 1).astype(bool)
+            high = (tokens & tokens.dtype.type(1 << bit)) != 0
             packed = np.packbits(high, bitorder="little").tobytes()
             planes.append(packed + bytes(-len(packed) % 8))
-            tokens = np.concatenate([tokens[~high], tokens[high]])
+            tokens = np.concatenate([np.compress(~high, tokens), np.compress(high, tokens)])
         return planes
 
     def tokens(self) -> np.ndarray:
@@ -56,7 +57,7 @@ class WaveletMatrix:
             high = np.unpackbits(plane.view(np.uint8), count=self.size, bitorder="little").astype(bool)
             found[zeros:] |= found.dtype.type(1 << place)
             order = np.empty_like(found)
-            order[~high], order[high] = found[:zeros], found[zeros:]
+            order[np.concatenate([np.flatnonzero(~high), np.flatnonzero(high)])] = found
             found = order
         return found
 
@@ -187,8 +188,8 @@ def token_counts(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame
         for batch in batches:
             for row in batch.to_pylist():
                 matrix = WaveletMatrix(row["size"], row["planes"])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(tokens, pa.int64()), pa.array([matrix.count(x) for x in tokens], pa.int64())], ["token", "n"])
+                counts = [matrix.count(x) for x in tokens]
+                yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.int64()), pa.array(counts, pa.int64())], ["token", "n"])
 
     shards = spark.read.schema(_SHARD).parquet(path).select("size", "planes")
     return shards.mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
