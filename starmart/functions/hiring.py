@@ -69,21 +69,10 @@ def rate_pct(part: Column | str, total: Column | str) -> Column:
     return floor_q / F.lit(100.0)
 
 
-def round_half_up(x: Column | str, scale: int = 2) -> Column:
-    """Round a double half up using its decimal value (4.125 gives 4.13)."""
-    return F.round(_col(x), scale)
-
-
 def mean_half_up(x: Column | str, scale: int = 2) -> Column:
     """Aggregate: mean of the non-null values, rounded half up to ``scale``.
 
-    The mean is taken in decimal arithmetic so that a tie such as 4.125 is
-    exact; a group holding a value too large for the decimal falls back to
-    the double mean.
+    Rounding works on the shortest decimal text of the mean, so 4.125 gives
+    4.13 although many such ties have no exact binary form.
     """
-    x = _col(x)
-    dec = x.try_cast("decimal(28,8)")
-    exact = F.round(F.avg(dec), scale).cast("double")
-    approx = F.round(F.avg(x), scale)
-    lossy = F.count_if(dec.isNull() & x.isNotNull()) > 0
-    return F.when(lossy, approx).otherwise(exact)
+    return F.round(F.avg(_col(x)), scale)

@@ -16,11 +16,11 @@ from starmart.functions.text import _col, stripped_or_null
 # Optional sign, digits with an optional fraction (or '.' and digits), optional exponent.
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
-# yyyy-mm-dd, alone or followed by ' ' or 'T' and a time of day (seconds, fraction
-# and a zone optional). Group 1 is the calendar date.
+# yyyy-mm-dd, alone or followed by ' ' or 'T' and a time of day that exists (seconds,
+# fraction and a zone optional). Group 1 is the calendar date.
 ISO_DATE_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}:?\d{2})?)?$"
+    r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}:?\d{2})?)?$"
 )
 
 

@@ -123,6 +123,15 @@ def hire_rate_by_yoe_band(mart: Mart) -> DataFrame:
     return t.select("experience_range", "hires", "total_candidates", "hire_rate_pct", "position")
 
 
+def hire_rate_by_candidate_experience_trend(mart: Mart) -> DataFrame:
+    """Hires, applications and hire rate per year and reporting experience range, in that order."""
+    per_key = _totals(mart["fact_hiring"], ["date_id", "yoe"])
+    dated = per_key.join(mart["dim_date"].select("date_id", "year"), "date_id")
+    t = _with_rate(_regroup(dated.withColumn("experience_range", yoe_band_case("yoe")), ["year", "experience_range"]))
+    t = with_position(t, [F.asc("year"), band_rank("experience_range")])
+    return t.select("year", "experience_range", "hires", "total_candidates", "hire_rate_pct", "position")
+
+
 def avg_scores_by_hired(mart: Mart) -> DataFrame:
     """Mean scores per stored outcome (half-up, 2 decimals), hired first."""
     t = mart["fact_hiring"].groupBy("hired").agg(
@@ -180,6 +189,24 @@ def candidate_application_history(mart: Mart) -> DataFrame:
         "technologies")
 
 
+def repeat_applicant_outcomes(mart: Mart) -> DataFrame:
+    """Per candidate with more than one application, whether a hire came on a later day than the first rejection.
+
+    Facts that only differ in their id are one application, loaded twice.
+    """
+    facts = mart["fact_hiring"]
+    once = facts.groupBy(*[c for c in facts.columns if c != "fact_id"]).agg(F.min("fact_id"))
+    rejected, hired = F.col("hired") == 0, F.col("hired") == 1
+    per_cand = once.groupBy("candidate_id").agg(
+        F.count(F.lit(1)).alias("applications"), F.count_if(rejected).alias("rejections"),
+        F.count_if(hired).alias("hires"), F.min(F.when(rejected, F.col("date_id"))).alias("first_rejection_date_id"),
+        F.max(F.when(hired, F.col("date_id"))).alias("last_hire")).where("applications > 1")
+    later = F.coalesce(F.col("last_hire") > F.col("first_rejection_date_id"), F.lit(False))
+    return per_cand.join(mart["dim_candidate"].select("candidate_id", "email"), "candidate_id").select(
+        "candidate_id", "email", "applications", "rejections", "hires", "first_rejection_date_id",
+        later.alias("hired_after_rejection"))
+
+
 def denormalize_facts(mart: Mart) -> DataFrame:
     """One wide row per fact with readable attributes of all five dimensions."""
     f = mart["fact_hiring"]
@@ -289,6 +316,26 @@ FROM (SELECT *, {_rate_sql('hires', 'total_candidates')} AS hire_rate_pct FROM t
 """
 
 
+HIRE_RATE_BY_CANDIDATE_EXPERIENCE_TREND_SQL = f"""
+WITH t AS (
+  SELECT year, CASE WHEN yoe < 3 THEN '0-2' WHEN yoe <= 5 THEN '3-5' WHEN yoe <= 10 THEN '6-10' ELSE '11+' END AS experience_range,
+         CAST(sum(hired) AS BIGINT) AS hires, count(*) AS total_candidates
+  FROM fact_hiring JOIN dim_date USING (date_id) GROUP BY 1, 2)
+SELECT *, {_rate_sql('hires', 'total_candidates')} AS hire_rate_pct, CAST(row_number() OVER (
+  ORDER BY year, list_position(['0-2', '3-5', '6-10', '11+'], experience_range)) AS INTEGER) AS position
+FROM t
+"""
+
+REPEAT_APPLICANT_OUTCOMES_SQL = """
+WITH a AS (SELECT DISTINCT * EXCLUDE (fact_id) FROM fact_hiring),
+r AS (SELECT candidate_id, count(*) AS applications, count(*) FILTER (hired = 0) AS rejections,
+             count(*) FILTER (hired = 1) AS hires, min(date_id) FILTER (hired = 0) AS first_rejection_date_id,
+             max(date_id) FILTER (hired = 1) AS last_hire FROM a GROUP BY 1 HAVING count(*) > 1)
+SELECT candidate_id, email, applications, rejections, hires, first_rejection_date_id,
+       coalesce(last_hire > first_rejection_date_id, false) AS hired_after_rejection
+FROM r JOIN dim_candidate USING (candidate_id)
+"""
+
 HIRES_BY_TECHNOLOGY_SQL = _label_kpi_sql(
     "dim_technology", "technology_id", "technology", "hires DESC, technology",
     "technology, hires, total_candidates, hire_rate_pct")

@@ -225,30 +225,35 @@ FROM accepted a
 """
 
 
-def _new_label_cte(label: str, key: str, table: str) -> str:
+def _new_label_cte(label: str, key: str, table: str, first: str) -> str:
     return f"""new_{label} AS (
   SELECT {label}, (SELECT coalesce(max({key}), 0) FROM {table})
-         + row_number() OVER (ORDER BY {label}) AS {key}
-  FROM (SELECT DISTINCT {label} FROM accepted x
-        WHERE NOT EXISTS (SELECT 1 FROM {table} d WHERE d.{label} = x.{label})))"""
-
-
-NEW_KEYS_CTES = ", ".join([
-    _new_label_cte("technology", "technology_id", "dim_technology"),
-    _new_label_cte("seniority", "seniority_id", "dim_seniority"),
-    _new_label_cte("country", "country_id", "dim_country"),
-    FIRST_LINES_CTE,
-    f"""new_candidate AS (
+         + row_number() OVER (ORDER BY first_seen, {label}) AS {key}
+  FROM (SELECT {label}, min({first}) AS first_seen FROM accepted x
+        WHERE NOT EXISTS (SELECT 1 FROM {table} d WHERE d.{label} = x.{label}) GROUP BY 1))"""
+
+
+def new_keys_ctes(first: str = "0") -> str:
+    """The new keys of all dimensions; new labels are numbered by their smallest ``first``, then by name."""
+    return ", ".join([
+        _new_label_cte("technology", "technology_id", "dim_technology", first),
+        _new_label_cte("seniority", "seniority_id", "dim_seniority", first),
+        _new_label_cte("country", "country_id", "dim_country", first),
+        FIRST_LINES_CTE,
+        f"""new_candidate AS (
   SELECT email, first_name, last_name, (SELECT coalesce(max(candidate_id), 0) FROM dim_candidate)
          + row_number() OVER (ORDER BY {_LOAD_ORDER_SQL}) AS candidate_id
   FROM first_lines x WHERE NOT EXISTS (SELECT 1 FROM dim_candidate d WHERE d.email = x.email))""",
-    f"""new_date AS (
+        f"""new_date AS (
   SELECT {CALENDAR_COLUMNS_SQL}
   FROM (SELECT DISTINCT application_date AS full_date FROM accepted) x
   WHERE NOT EXISTS (SELECT 1 FROM dim_date d
                     WHERE d.date_id = year(x.full_date) * 10000 + month(x.full_date) * 100
                                       + day(x.full_date)))""",
-])
+    ])
+
+
+NEW_KEYS_CTES = new_keys_ctes()
 
 EXTEND_DIMENSIONS_SQL = f"""
 WITH {_accepted_ctes()}, {NEW_KEYS_CTES}

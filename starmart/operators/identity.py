@@ -5,11 +5,9 @@ occur on lines with the same (first_name, last_name). Instead of emitting
 every pair of emails that share a name (quadratic in a popular name), each
 email is linked to *key* nodes - its lower-cased form and each name pair it
 was used with - giving a bipartite graph whose size is linear in the lines.
-Connected components are found by min-label propagation over that graph:
-every round sends the smallest label from emails to keys and back, two
-aggregations that combine map-side, until no label changes. The labels
-start as the emails themselves, so a component ends labelled by its
-smallest email. Labels are checkpointed every round to keep the lineage short.
+Email nodes sort
+before key nodes, so the smallest node of a connected component is its smallest
+email, which names the cluster.
 """
 
 from __future__ import annotations
@@ -18,10 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.defaults import MISSING_TEXT
-from starmart.session import ensure_checkpoint_dir
+from starmart.operators.components import connected_components
 
 PLACEHOLDER_EMAIL = "candidate@example.org"
 
+# Sorts before the first character of every key.
+EMAIL_NODE = "!"
+
 
 def identity_edges(cleaned: DataFrame, excluded=(MISSING_TEXT, PLACEHOLDER_EMAIL),
                    missing_text: str = MISSING_TEXT) -> DataFrame:
@@ -35,26 +36,12 @@ def identity_edges(cleaned: DataFrame, excluded=(MISSING_TEXT, PLACEHOLDER_EMAIL
     return by_lower.union(by_name).distinct()
 
 
-def connected_emails(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_emails(edges: DataFrame) -> DataFrame:
     """email, cluster (smallest email of its component) for every email of ``edges``."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("email").distinct().withColumn("label", F.col("email")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_min = (edges.join(labels, "email").groupBy("key")
-                   .agg(F.min("label").alias("key_label")))
-        email_min = (edges.join(key_min, "key").groupBy("email")
-                     .agg(F.min("key_label").alias("new_label")))
-        nxt = (labels.join(email_min, "email", "left")
-               .select("email", F.least("label", F.coalesce("new_label", "label")).alias("label"),
-                       (F.col("new_label") < F.col("label")).alias("_changed")))
-        nxt = nxt.checkpoint(eager=True)
-        changed = nxt.where(F.col("_changed")).limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "cluster")
-    raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
+    email = F.concat(F.lit(EMAIL_NODE), "email")
+    found = connected_components(edges.select(email.alias("email"), "key")).where(F.col("node").startswith(EMAIL_NODE))
+    return found.select(*(F.substring(c, len(EMAIL_NODE) + 1, 1 << 30).alias(name)
+                          for c, name in (("node", "email"), ("component", "cluster"))))
 
 
 def candidate_identity_clusters(cleaned: DataFrame) -> DataFrame:

@@ -23,14 +23,11 @@ MAX_HOT_KEYS = 100
 
 
 def hot_keys(df: DataFrame, key: str, fraction: float = SAMPLE_FRACTION,
-             hot_share: float = HOT_SHARE, max_hot_keys: int = MAX_HOT_KEYS,
-             min_sample: int = 1000) -> list:
+             hot_share: float = HOT_SHARE, max_hot_keys: int = MAX_HOT_KEYS) -> list:
     """Non-null keys holding at least ``hot_share`` of a sample of ``df``, most frequent first."""
     sample = df.select(key).sample(fraction=fraction, seed=17)
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     total_n = counts.agg(F.sum("n")).first()[0] or 0
-    if total_n < min_sample:
-        return []
     rows = (counts.where(F.col(key).isNotNull() & (F.col("n") >= hot_share * total_n))
             .orderBy(F.desc("n")).limit(max_hot_keys).collect())
     return [r[key] for r in rows]

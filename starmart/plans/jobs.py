@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import analytics, cleaning, dimensions, identity, model, profiling, quality
+from starmart.operators import analytics, cleaning, dimensions, identity, model, profiling, quality, stages
 from starmart.operators.validation import accepted_lines, file_verdicts, quarantined_lines
 from starmart.plans.load import load_lines, rebuild
 from starmart.plans.mart import MartStore
@@ -208,22 +208,19 @@ def mart_sql_query(spark: SparkSession, mart: dict[str, DataFrame], sql: str) ->
     return spark.sql(sql)
 
 
-# Report SQL as users write it against the mart: hires per technology.
-HIRES_BY_TECHNOLOGY_REPORT_SQL = """
-SELECT t.technology,
-       SUM(f.hired) AS hires,
-       COUNT(*) AS total_candidates,
-       ROUND(100.0 * SUM(f.hired) / COUNT(*), 2) AS hire_rate_pct
-FROM FactHiring f
-JOIN DimTechnology t USING(technology_id)
-GROUP BY t.technology
-ORDER BY hires DESC
+# What hires bring along: their number, experience and mean scores by country and quarter.
+HIRED_PROFILE_SQL = """
+WITH hired AS (SELECT * FROM fact_hiring WHERE hired = 1)
+SELECT country, year, quarter, count(*) AS hires, median(yoe) AS median_yoe,
+       round(avg(code_challenge_score + technical_interview_score) / 2, 2) AS mean_score
+FROM hired JOIN dim_country USING (country_id) JOIN dim_date USING (date_id)
+GROUP BY ALL ORDER BY country, year, quarter
 """
 
 
-def mart_sql(spark: SparkSession, folder: str) -> DataFrame:
-    """A report written in SQL, run over the stored mart tables."""
-    return mart_sql_query(spark, _mart(spark, folder), HIRES_BY_TECHNOLOGY_REPORT_SQL)
+def mart_sql(spark: SparkSession, folder: str, sql: str = HIRED_PROFILE_SQL) -> DataFrame:
+    """The answer to ``sql`` over the stored mart tables."""
+    return mart_sql_query(spark, _mart(spark, folder), sql)
 
 
 # -- KPIs and charts on the stored mart ------------------------------------
@@ -252,6 +249,8 @@ denormalize_facts = _kpi(analytics.denormalize_facts)
 filter_focus_countries = _kpi(analytics.filter_focus_countries)
 fact_row_count = _kpi(analytics.fact_row_count)
 hired_distribution = _kpi(analytics.hired_distribution)
+hire_rate_by_candidate_experience_trend = _kpi(analytics.hire_rate_by_candidate_experience_trend)
+repeat_applicant_outcomes = _kpi(analytics.repeat_applicant_outcomes)
 series_technology = _kpi(analytics.series_technology)
 series_year = _kpi(analytics.series_year)
 series_seniority = _kpi(analytics.series_seniority)
@@ -259,6 +258,17 @@ series_yoe_band = _kpi(analytics.series_yoe_band)
 series_avg_scores = _kpi(analytics.series_avg_scores)
 unpivot_avg_scores = _kpi(analytics.unpivot_avg_scores)
 
+
+def hiring_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications per technology that pass from interview to offer to hire."""
+    return stages.hiring_funnel(_tables(spark, folder).read("application_stages"), _mart(spark, folder))
+
+
+def time_to_hire_by_recruiter(spark: SparkSession, folder: str) -> DataFrame:
+    """Hires per recruiter and the median days they took."""
+    return stages.time_to_hire_by_recruiter(_tables(spark, folder).read("application_stages"))
+
+
 # -- integrity checks ------------------------------------------------------
 
 check_not_null = _kpi(quality.null_counts)
@@ -281,26 +291,30 @@ def _export(spark: SparkSession, mart: dict[str, DataFrame], outputs: dict, out_
     return export_outputs(spark, makers, out_dir)
 
 
-def run_kpi_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the seven KPIs as CSV; return each export's row count."""
-    _, summary = _export(spark, _mart(spark, folder), analytics.KPIS, work_dir(spark, "kpi_exports"))
-    return summary
+def export_kpis(spark: SparkSession, folder: str, out_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Export the seven KPIs as CSV to ``<out_dir>/<name>``; return them by name, and their row counts."""
+    return _export(spark, _mart(spark, folder), analytics.KPIS, out_dir)
+
+
+def run_kpi_exports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Export the seven KPIs as CSV, to a fresh work folder by default; return each export's row count."""
+    return export_kpis(spark, folder, out_dir or work_dir(spark, "kpi_exports"))[1]
 
 
-def export_chart_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the chart datasets as CSV; return each one's row count."""
-    _, summary = _export(spark, _mart(spark, folder), analytics.CHARTS, work_dir(spark, "charts"))
+def export_chart_datasets(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Export the chart datasets as CSV, to a fresh work folder by default; return each one's row count."""
+    _, summary = _export(spark, _mart(spark, folder), analytics.CHARTS, out_dir or work_dir(spark, "charts"))
     return summary
 
 
-def refresh_hiring_mart(spark: SparkSession, folder: str, load: bool = True) -> DataFrame:
+def refresh_hiring_mart(spark: SparkSession, folder: str, load: bool = True, out_dir: str | None = None) -> DataFrame:
     """Optionally load the raw lines, then export all KPIs and chart datasets."""
     store = _working_store(spark, folder, "mart_refresh")
     if load:
         load_lines(store, _rows(spark, folder))
     mart = store.mart()
     outputs = {**analytics.KPIS, **analytics.CHARTS}
-    _, summary = _export(spark, mart, outputs, work_dir(spark, "refresh_exports"))
+    _, summary = _export(spark, mart, outputs, out_dir or work_dir(spark, "refresh_exports"))
     return summary
 
 

@@ -15,6 +15,7 @@ until step 5, so a failure at any point leaves the mart as it was.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,7 @@ from starmart.operators.dimensions import (
 from starmart.operators.keys import dense_label_ids, with_sequence_ids
 from starmart.operators.validation import file_verdicts
 from starmart.plans.mart import ID_TABLES, MartStore
+from starmart.sources.csv import read_application_csv
 from starmart.sources.tables import FACT_HIRING_SCHEMA, LABEL_DIMENSIONS, MART_SCHEMAS, conform
 
 
@@ -65,12 +67,16 @@ def _new_max_ids(tops: dict[str, int], written: dict[str, DataFrame]) -> dict[st
     return out
 
 
-def new_keys_of(keyed: DataFrame, tops: dict[str, int]) -> dict[str, DataFrame]:
-    """Dimension rows for the natural keys whose stored lookup missed, numbered above ``tops``."""
+def new_keys_of(keyed: DataFrame, tops: dict[str, int], label_order: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Dimension rows for the natural keys whose stored lookup missed, numbered above ``tops``.
+
+    New labels are numbered in sorted order, or first by the smallest ``label_order`` of their lines.
+    """
     out = {}
     for name, key, label in LABEL_DIMENSIONS:
-        absent = keyed.where(F.col(key).isNull()).select(label).distinct()
-        out[name] = dense_label_ids(absent, label, key, tops[name] + 1)
+        absent = keyed.where(F.col(key).isNull()).groupBy(label).agg(
+            F.min(F.struct(*label_order, label)).alias("_first"))
+        out[name] = dense_label_ids(absent, label, key, tops[name] + 1, ["_first"])
     firsts = first_line_per_email(keyed.where(F.col("candidate_id").isNull()))
     out["dim_candidate"] = with_sequence_ids(firsts, ["pos"], "candidate_id", tops["dim_candidate"] + 1) \
         .select("candidate_id", "first_name", "last_name", "email")
@@ -87,7 +93,7 @@ def fill_new_keys(keyed: DataFrame, appended: dict[str, DataFrame]) -> DataFrame
     out = keyed
     for name, key, label in LABEL_DIMENSIONS:
         new = appended[name].select(label, F.col(key).alias("_new_id"))
-        out = (out.join(F.broadcast(new), label, "left")
+        out = (out.join(new, label, "left")
                .withColumn(key, F.coalesce(F.col(key), F.col("_new_id"))).drop("_new_id"))
     known = out.where(F.col("candidate_id").isNotNull())
     new_cands = appended["dim_candidate"].select("email", F.col("candidate_id").alias("_new_id"))
@@ -98,7 +104,7 @@ def fill_new_keys(keyed: DataFrame, appended: dict[str, DataFrame]) -> DataFrame
 
 
 def _stage(store: MartStore, load: int, attempt: str, cleaned: DataFrame,
-           skip_seen_files: bool) -> tuple[DataFrame, int]:
+           skip_seen_files: bool, retry_rejected: bool = False) -> tuple[DataFrame, int]:
     """Write the attempt's cleaned lines and file verdicts; return the accepted lines
     and the number of rejected files.
 
@@ -108,6 +114,8 @@ def _stage(store: MartStore, load: int, attempt: str, cleaned: DataFrame,
     if skip_seen_files:
         cleaned = cleaned.dropDuplicates(["source_file", "line_no"])
         seen = store.file_ledger()
+        if seen is not None and retry_rejected:
+            seen = seen.where("accepted")
         if seen is not None:
             cleaned = cleaned.join(seen.select("source_file").distinct(), "source_file", "left_anti")
     lines = store.write("_lines", load, attempt, cleaned)
@@ -118,21 +126,24 @@ def _stage(store: MartStore, load: int, attempt: str, cleaned: DataFrame,
 
 
 def load_lines(store: MartStore, rows: DataFrame, skip_seen_files: bool = False,
-               tag: str | None = None) -> LoadResult:
+               tag: str | None = None, label_order: Sequence[str] = (),
+               retry_rejected: bool = False) -> LoadResult:
     """Load raw application lines into ``store`` (see the module steps).
 
     With ``skip_seen_files`` each file name loads at most once, now or in any
-    later load, and each (source_file, line_no) once: the inbox ingest.
-    Without it every accepted row loads, repeats included.
+    later load, and each (source_file, line_no) once: the inbox ingest. With
+    ``retry_rejected`` a file name that was rejected so far may come back corrected.
+    Without it every accepted row loads, repeats included. With the columns
+    ``label_order``, new labels get the ids they would get if those lines came one after the other.
     """
     load, attempt = store.begin()
     mart = store.mart()
     tops = store.max_ids()
-    lines, rejected = _stage(store, load, attempt, clean_applications(rows), skip_seen_files)
+    lines, rejected = _stage(store, load, attempt, clean_applications(rows), skip_seen_files, retry_rejected)
     # Look the stored keys up first: a line whose lookup misses carries a new key, so
     # the dimensions are joined once and only the new keys are numbered and joined again.
     keyed = store.write("_keyed", load, attempt, lookup_keys(lines, mart))
-    additions = new_keys_of(keyed, tops)
+    additions = new_keys_of(keyed, tops, label_order)
     appended = {name: conform(store.write(name, load, attempt, conform(df, MART_SCHEMAS[name])),
                               MART_SCHEMAS[name])
                 for name, df in additions.items()}
@@ -143,6 +154,16 @@ def load_lines(store: MartStore, rows: DataFrame, skip_seen_files: bool = False,
     return LoadResult(load, attempt, n, rejected, conform(appended["fact_hiring"], FACT_HIRING_SCHEMA))
 
 
+def load_csv_folder(store: MartStore, folder: str) -> LoadResult:
+    """Load all CSV files below ``folder`` into ``store``; a file's modification time is its arrival.
+
+    Quoted values may hold line breaks. Each call appends all applications
+    again; see ``load_lines`` for loading each file once.
+    """
+    rows = read_application_csv(store.spark, folder, inbox_root=folder, line_breaks=True, arrival=True)
+    return load_lines(store, rows)
+
+
 def rebuild(store: MartStore, rows: DataFrame) -> LoadResult:
     """Replace the whole star schema with one built only from ``rows``.
 
@@ -167,8 +188,8 @@ def rebuild(store: MartStore, rows: DataFrame) -> LoadResult:
 
 # Reference SQL (DuckDB dialect): the facts each load appends.
 
-def _load_sql(distinct_lines: bool) -> str:
-    from starmart.operators.dimensions import NEW_KEYS_CTES, _accepted_ctes
+def _load_sql(distinct_lines: bool, first: str = "0") -> str:
+    from starmart.operators.dimensions import _accepted_ctes, new_keys_ctes
 
     source = ("(SELECT DISTINCT * FROM accepted)" if distinct_lines else "accepted")
     ctes = _accepted_ctes()
@@ -177,7 +198,7 @@ def _load_sql(distinct_lines: bool) -> str:
             ", accepted AS (SELECT DISTINCT * FROM accepted_all)"
         source = "accepted"
     return f"""
-WITH {ctes}, {NEW_KEYS_CTES},
+WITH {ctes}, {new_keys_ctes(first)},
 tech AS (SELECT technology, min(technology_id) AS technology_id FROM
   (SELECT technology, technology_id FROM dim_technology UNION ALL SELECT technology, technology_id FROM new_technology) GROUP BY 1),
 sen AS (SELECT seniority, min(seniority_id) AS seniority_id FROM
@@ -201,6 +222,7 @@ LEFT JOIN ctry ON ctry.country = a.country
 
 LOAD_HIRING_MART_SQL = _load_sql(False)
 INGEST_NEW_FILES_SQL = _load_sql(True)
+STREAM_APPLICATIONS_TO_MART_SQL = _load_sql(True, "row(received_at, source_file)")
 
 
 def _rebuild_sql() -> str:

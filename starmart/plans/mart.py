@@ -125,10 +125,6 @@ class CommittedFolders:
         return commits.select(F.col("load").cast("int").alias("load"), "kind", "tag", "facts",
                               "rejected_files", F.coalesce("files", F.lit(0)).cast("long").alias("files"))
 
-    def has_tag(self, tag: str) -> bool:
-        """True when a committed load carries ``tag`` (such as a stream batch id)."""
-        return any(c.tag == tag for c in self.commits())
-
     def stored(self, folder: str, schema: T.StructType | None) -> DataFrame | None:
         attempts, _ = self.visible_attempts()
         path = f"{self.root}/{folder}"

@@ -1,62 +1,54 @@
 """Writing report outputs: KPI exports and chart datasets as CSV files.
 
-Each output is written to a new numbered version folder
-(``<out>/<name>/version=<k>/``) and the newest complete version replaces the
-earlier ones for readers; no earlier file is deleted. Outputs are aggregated
-results (one row per group), so each is written as a single ordered file.
+The folder of an output holds its newest complete copy and nothing else; earlier
+copies are moved aside, not deleted. Outputs are aggregated results (one row
+per group), so each is written as a single ordered file.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.plans.mart import path_exists
-
 OUTPUT_COUNTS_SCHEMA = T.StructType([
     T.StructField("output", T.StringType()), T.StructField("rows", T.LongType()),
 ])
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    if not path_exists(spark, folder):
-        return []
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def write_csv_output(df: DataFrame, out_dir: str, name: str) -> str:
-    """Write ``df`` as a comma-separated file with a header, in ``position`` order
-    when it has one, as the newest version of ``name``; return its folder."""
-    spark = df.sparkSession
-    folder = f"{out_dir.rstrip('/')}/{name}"
-    versions = _versions(spark, folder)
-    path = f"{folder}/version={(versions[-1] + 1) if versions else 1}"
+    """Write ``df`` as a comma-separated file with a header to ``<out_dir>/<name>``; return that folder.
+
+    Rows are in ``position`` order if there is one. An earlier export moves to
+    ``<out_dir>/_earlier`` once the new one is complete.
+    """
+    spark, run = df.sparkSession, uuid.uuid4().hex[:12]
+    root = out_dir.rstrip("/")
     one = df.repartition(1)
     if "position" in df.columns:
         one = one.sortWithinPartitions("position")
-    one.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
-    return path
+    one.write.option("header", True).option("escape", '"').csv(f"{root}/_new/{name}-{run}")
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    target = path(f"{root}/{name}")
+    if files.exists(target):
+        files.mkdirs(path(f"{root}/_earlier"))
+        _moved(files, target, path(f"{root}/_earlier/{name}-{run}"))
+    _moved(files, path(f"{root}/_new/{name}-{run}"), target)
+    return f"{root}/{name}"
+
+
+def _moved(files, source, target) -> None:
+    if not files.rename(source, target):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def read_csv_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """The newest complete version of an output, all columns as text."""
-    folder = f"{out_dir.rstrip('/')}/{name}"
-    versions = _versions(spark, folder)
-    if not versions:
-        raise FileNotFoundError(f"no export named {name} under {out_dir}")
-    return (spark.read.option("header", True).option("escape", '"')
-            .csv(f"{folder}/version={versions[-1]}"))
+    """An export, all columns as text."""
+    return spark.read.option("header", True).option("escape", '"').csv(f"{out_dir.rstrip('/')}/{name}")
 
 
 def export_outputs(spark: SparkSession, outputs: Mapping[str, Callable[[], DataFrame]],

@@ -1,12 +1,14 @@
 """Reading delivered ';'-separated application files.
 
-Files are read as text columns (no type inference), header names are
-normalised (stripped, lower-cased, spaces to '_'), the ten application
-columns are required and extra columns are dropped. Each line's position
-in its file is recovered without gathering a file into one task: a file
-split is read in order by one task, so the row position inside the split
-comes from ``monotonically_increasing_id``; the lines of earlier splits of
-the same file are added from a small per-split count table.
+Every file names its columns itself: they may come in any order and with
+further ones between them. All files are read in one scan as rows of plain text
+cells. The first row of a file is its header, which is looked up for each line of
+the file, so a value can never end up under another file's column.
+
+Line numbers need no file in one task: a split is read in order by one task, so
+the position inside it comes from ``monotonically_increasing_id``; the lines of earlier
+splits of the same file are added from a table with one row per split, which also
+carries the header.
 """
 
 from __future__ import annotations
@@ -18,37 +20,73 @@ from pyspark.sql import functions as F
 
 from starmart.defaults import RAW_TEXT_COLUMNS
 
+# Names that end in .csv, in any case.
+CSV_FILES = "*.[cC][sS][vV]"
+
+# No file may have more columns.
+MOST_COLUMNS = 40
+
 
-def normalize_header(name: str) -> str:
-    """Header normalisation: strip, lower-case, every space becomes '_'."""
-    return name.strip().lower().replace(" ", "_")
+def normalize_header(name: F.Column) -> F.Column:
+    """Header normalisation: strip (a byte order mark too), lower-case, every space becomes '_'."""
+    return F.replace(F.lower(F.regexp_replace(name, r"^[\s\uFEFF]+|\s+$", "")), F.lit(" "), F.lit("_"))
 
 
 def read_application_csv(spark: SparkSession, paths: str | Sequence[str], inbox_root: str | None = None,
-                         sep: str = ";", required: Sequence[str] = RAW_TEXT_COLUMNS) -> DataFrame:
+                         sep: str = ";", required: Sequence[str] = RAW_TEXT_COLUMNS,
+                         line_breaks: bool = False, arrival: bool = False) -> DataFrame:
     """Read application CSV files into text columns plus ``source_file`` and ``line_no``.
 
     ``source_file`` is the file path relative to ``inbox_root`` (the full
     path when it is not given); ``line_no`` is the 1-based data line. An
-    empty field, quoted or not, is null. A missing path or a missing
-    required column raises an error.
+    empty field, quoted or not, is null. A missing path, a file without a
+    required column and a line with more fields than its header are errors.
+
+    With ``line_breaks`` a quoted value may hold line breaks; each file is then read by one
+    task. With ``arrival`` the column ``received_at`` holds the file's modification time (UTC, whole seconds).
     """
-    reader = (spark.read.option("header", True).option("sep", sep).option("quote", '"')
-              .option("escape", '"').option("inferSchema", False).option("mode", "PERMISSIVE")
-              .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv"))
-    raw = reader.csv(paths if isinstance(paths, str) else list(paths))
-    names = [normalize_header(c) for c in raw.columns]
-    raw = raw.toDF(*names)
-    missing = [c for c in required if c not in names]
-    if missing:
-        raise ValueError(f"application files lack required columns: {missing}")
-    meta = raw.select(
-        *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in required],
+    cells = [f"_c{i}" for i in range(MOST_COLUMNS + 1)]
+    raw = (spark.read.schema(", ".join(f"{c} string" for c in cells))
+           .option("header", False).option("sep", sep).option("quote", '"').option("escape", '"')
+           .option("multiLine", line_breaks).option("mode", "PERMISSIVE")
+           .option("recursiveFileLookup", True).option("pathGlobFilter", CSV_FILES)
+           .csv(paths if isinstance(paths, str) else list(paths)))
+    rows = raw.select(
+        F.array(*cells).alias("_cells"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    return with_line_numbers(meta, inbox_root)
+        F.col("_metadata.file_modification_time").alias("_modified"),
+        F.monotonically_increasing_id().alias("_pos"))
+    per_split = rows.groupBy("_path", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"), F.min_by("_cells", "_pos").alias("_header"))
+    file = Window.partitionBy("_path").orderBy("_block")
+    header = F.transform(F.first("_header").over(file), normalize_header)
+    width = F.array_max(F.transform(header, lambda name, i: F.when(name.isNotNull(), i + 1)))
+    splits = per_split.select(
+        "_path", "_block", "_first", header.alias("_names"), width.alias("_width"),
+        F.coalesce(F.sum("_n").over(file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    splits = splits.select("_path", "_block", "_first", "_offset", "_width", *(
+        _checked(F.array_position("_names", F.lit(c)).cast("int"), lambda at: at > 0, F.concat(
+            F.lit(f"application file lacks the required column {c}: "), "_path")).alias(f"_at_{c}") for c in required))
+    lines = rows.join(splits, ["_path", "_block"])
+    beyond = F.exists(F.slice("_cells", F.col("_width") + 1, MOST_COLUMNS + 1), lambda cell: cell.isNotNull())
+    number = _checked((F.col("_offset") + F.col("_pos") - F.col("_first")).cast("int"), lambda _: ~beyond, F.concat(
+        F.lit("application file has a line with more fields than its header: "), "_path"))
+    seconds = F.unix_seconds("_modified")
+    received = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    lines = lines.select(
+        _relative(F.col("_path"), inbox_root).alias("source_file"), number.alias("line_no"),
+        *([received.alias("received_at")] if arrival else []),
+        *(_text(F.element_at("_cells", F.col(f"_at_{c}"))).alias(c) for c in required))
+    return lines.where("line_no > 0")
+
+
+def _checked(value: F.Column, valid, message: F.Column) -> F.Column:
+    return F.when(valid(value), value).otherwise(F.raise_error(message).cast("int"))
+
+
+def _text(cell: F.Column) -> F.Column:
+    return F.when(cell != "", cell)
 
 
 def _relative(path_col: F.Column, inbox_root: str | None) -> F.Column:
@@ -59,19 +97,3 @@ def _relative(path_col: F.Column, inbox_root: str | None) -> F.Column:
     root = inbox_root.rstrip("/").removeprefix("file://").removeprefix("file:")
     return F.when(plain.startswith(root + "/"),
                   F.substring(plain, len(root) + 2, 1 << 30)).otherwise(path_col)
-
-
-def with_line_numbers(meta: DataFrame, inbox_root: str | None) -> DataFrame:
-    """Turn (file, split start, position in task) into 1-based line numbers per file."""
-    per_split = meta.groupBy("_path", "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_split.select("_path", "_block", "_first",
-                               F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    lines = meta.join(offsets, ["_path", "_block"])
-    cols = [c for c in meta.columns if not c.startswith("_")]
-    return lines.select(
-        _relative(F.col("_path"), inbox_root).alias("source_file"),
-        (F.col("_offset") + (F.col("_pos") - F.col("_first")) + 1).cast("int").alias("line_no"),
-        *cols,
-    )

@@ -13,9 +13,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starmart.sources.csv import read_application_csv
+from starmart.sources.csv import CSV_FILES, read_application_csv
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -24,33 +23,24 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 
 def csv_file_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """A stream of (path, modificationTime) for every '*.csv' file landing under ``inbox``."""
+    """A stream of (path, modificationTime) for every CSV file landing under ``inbox``."""
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True))
+              .option("pathGlobFilter", CSV_FILES).option("recursiveFileLookup", True))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(inbox).select("path", "modificationTime")
 
 
-def raw_lines_of(spark: SparkSession, files: DataFrame, inbox_root: str) -> DataFrame:
+def raw_lines_of(spark: SparkSession, files: DataFrame, inbox_root: str) -> DataFrame | None:
     """Raw application lines of the files listed in ``files`` (path, modificationTime).
 
     The list holds one row per file of one micro-batch (bounded by the
     trigger's file limit), so it is collected to pass the paths to the reader.
     """
-    listed = files.collect()
+    listed = [r["path"] for r in files.select("path").collect()]
     if not listed:
         return None
-    rows = read_application_csv(spark, [r["path"] for r in listed], inbox_root=inbox_root)
-    arrival = spark.createDataFrame([(r["path"], r["modificationTime"]) for r in listed],
-                                    "path string, received_at timestamp")
-    root = inbox_root.rstrip("/").removeprefix("file://").removeprefix("file:")
-    arrival = arrival.select(
-        F.regexp_replace(F.regexp_replace("path", "^file:(//)?", ""), f"^{root}/", "").alias("source_file"),
-        F.col("received_at").cast("timestamp_ntz").alias("received_at"))
-    out = rows.join(F.broadcast(arrival), "source_file")
-    return out.select("source_file", "line_no", "received_at", *[c for c in rows.columns
-                                                                  if c not in ("source_file", "line_no")])
+    return read_application_csv(spark, listed, inbox_root=inbox_root, arrival=True)
 
 
 def from_csv_files(spark: SparkSession, inbox_root: str, handler: Handler) -> Handler:

@@ -3,15 +3,13 @@
 The inbox is read with the file stream source (``maxFilesPerTrigger``
 bounds a micro-batch); files are processed in arrival order and each file
 arrives whole. Every micro-batch is handled in ``foreachBatch`` and its
-result is written under a commit log tagged with the batch id:
+result is committed with the names of its files. These names alone decide what
+is new, whichever stream or checkpoint delivered them:
 
-* a batch that Spark replays after a restart finds its tag committed and
-  does nothing, so nothing is counted or loaded twice;
+* of a batch that Spark replays after a restart, all files are known, so
+  nothing is counted or loaded twice;
 * a batch that stopped half way left only uncommitted folders, which
   readers never see, and is simply processed again.
-
-File names seen in earlier committed batches are the durable state that
-makes a re-delivered file change nothing.
 """
 
 from __future__ import annotations
@@ -21,13 +19,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.defaults import LOAD_ORDER
 from starmart.functions import rate_pct
 from starmart.operators.cleaning import clean_applications
 from starmart.operators.profiling import arrival_day
 from starmart.operators.validation import line_status
 from starmart.plans.load import load_lines
 from starmart.plans.mart import CommittedFolders, MartStore
-from starmart.sources.tables import APPLICATION_ROW_SCHEMA, TableFolder
+from starmart.sources.tables import APPLICATION_ROW_SCHEMA
 
 
 def application_stream(spark: SparkSession, inbox: str,
@@ -73,9 +72,6 @@ class DailyIntakeMonitor:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         log = self.log
-        tag = f"batch-{batch_id}"
-        if log.has_tag(tag):
-            return
         load, attempt = log.begin()
         fresh = _new_files_only(batch, log, "files")
         lines = line_status(clean_applications(fresh))
@@ -86,7 +82,7 @@ class DailyIntakeMonitor:
             F.count_if(invalid).alias("invalid_lines"))
         per_file = per_file.withColumn("day", arrival_day(per_file))
         written = log.write("files", load, attempt, per_file)
-        log.commit(load, attempt, "intake", written.count(), 0, tag)
+        log.commit(load, attempt, "intake", written.count(), 0, f"batch-{batch_id}")
 
     def result(self) -> DataFrame:
         files = self.log.stored("files", None)
@@ -117,9 +113,6 @@ class TechnologyHiresMonitor:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         log = self.log
-        tag = f"batch-{batch_id}"
-        if log.has_tag(tag):
-            return
         load, attempt = log.begin()
         fresh = _new_files_only(batch, log, "files").dropDuplicates(["source_file", "line_no"])
         cleaned = clean_applications(fresh)
@@ -133,7 +126,7 @@ class TechnologyHiresMonitor:
                     .agg((F.sum("invalid") > 0).alias("rejected")))
         tagged = per_file_tech.join(rejected, "source_file")
         written = log.write("files", load, attempt, tagged)
-        log.commit(load, attempt, "technology", written.count(), 0, tag)
+        log.commit(load, attempt, "technology", written.count(), 0, f"batch-{batch_id}")
 
     def result(self) -> DataFrame:
         rows = self.log.stored("files", None)
@@ -157,20 +150,13 @@ class MartStreamLoader:
     store: MartStore
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if self.store.has_tag(tag):
-            return
-        load_lines(self.store, batch, skip_seen_files=True, tag=tag)
+        load_lines(self.store, batch, skip_seen_files=True, tag=f"batch-{batch_id}", label_order=LOAD_ORDER[:2])
 
     def run(self, stream: DataFrame, checkpoint: str) -> DataFrame:
         run_to_completion(stream, self.handle, checkpoint)
         return self.store.appended("fact_hiring")
 
 
-def attach_mart(spark: SparkSession, root: str, base_folder: str | None) -> MartStore:
-    return MartStore(spark, root, TableFolder(spark, base_folder) if base_folder else None)
-
-
 def stream_daily_intake(spark: SparkSession, inbox: str, work: str,
                         max_files_per_trigger: int = 1) -> DataFrame:
     """Run the intake monitor over ``inbox`` (state and checkpoint under ``work``)."""

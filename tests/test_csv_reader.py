@@ -30,7 +30,8 @@ def test_line_numbers_across_many_splits(spark, scratch):
     spark.conf.set("spark.sql.files.openCostInBytes", "0")
     try:
         df = read_application_csv(spark, inbox, inbox_root=inbox)
-        assert df.rdd.getNumPartitions() > 10
+        splits = spark.read.option("recursiveFileLookup", True).text(inbox).select("_metadata.file_block_start")
+        assert splits.distinct().count() > 10
         rows = df.select("source_file", "line_no", "email").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)

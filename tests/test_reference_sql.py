@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from starmart.operators import analytics, cleaning, dimensions, profiling, quality, validation
+from starmart.operators import analytics, cleaning, dimensions, profiling, quality, stages, validation
 from starmart.plans import jobs, load
 
 CASES = {
@@ -57,6 +57,11 @@ CASES = {
     "filter_focus_countries": (jobs.filter_focus_countries, analytics.FILTER_FOCUS_COUNTRIES_SQL),
     "fact_row_count": (jobs.fact_row_count, analytics.FACT_ROW_COUNT_SQL),
     "hired_distribution": (jobs.hired_distribution, analytics.HIRED_DISTRIBUTION_SQL),
+    "hire_rate_by_candidate_experience_trend": (jobs.hire_rate_by_candidate_experience_trend,
+                                                analytics.HIRE_RATE_BY_CANDIDATE_EXPERIENCE_TREND_SQL),
+    "repeat_applicant_outcomes": (jobs.repeat_applicant_outcomes, analytics.REPEAT_APPLICANT_OUTCOMES_SQL),
+    "hiring_funnel": (jobs.hiring_funnel, stages.HIRING_FUNNEL_SQL),
+    "time_to_hire_by_recruiter": (jobs.time_to_hire_by_recruiter, stages.TIME_TO_HIRE_BY_RECRUITER_SQL),
     "series_technology": (jobs.series_technology, analytics.SERIES_TECHNOLOGY_SQL),
     "series_year": (jobs.series_year, analytics.SERIES_YEAR_SQL),
     "series_yoe_band": (jobs.series_yoe_band, analytics.SERIES_YOE_BAND_SQL),
