@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from starmart.functions import parse_iso_date, parse_number, strip
 from starmart.functions.text import present_or_null
 from starmart.operators.cleaning import invalid_flags
-from starmart.operators.skew import hot_key_join
 
 
 def line_status(cleaned: DataFrame) -> DataFrame:
@@ -49,13 +48,12 @@ def file_verdicts(cleaned: DataFrame) -> DataFrame:
 def accepted_lines(cleaned: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Cleaned rows of accepted files, repeats included.
 
-    A left-semi join on the file name (one verdict row per file); files
-    holding a large share of the lines join through a broadcast of their
-    verdicts, the rest through a shuffle join (see ``operators.skew``).
+    One left-semi join on the file name, against one verdict row per file;
+    adaptive execution splits a file with a large share of the lines.
     """
     verdicts = file_verdicts(cleaned) if verdicts is None else verdicts
     ok = verdicts.where(F.col("accepted")).select("source_file")
-    return hot_key_join(cleaned, ok, "source_file", "left_semi")
+    return cleaned.join(ok, "source_file", "left_semi")
 
 
 def quarantined_lines(rows: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ from starmart.operators.dimensions import (
 from starmart.operators.keys import dense_label_ids, with_sequence_ids
 from starmart.operators.validation import file_verdicts
 from starmart.plans.mart import ID_TABLES, MartStore
+from starmart.session import ensure_checkpoint_dir
 from starmart.sources.csv import read_application_csv
 from starmart.sources.tables import FACT_HIRING_SCHEMA, LABEL_DIMENSIONS, MART_SCHEMAS, conform
 
@@ -47,7 +48,8 @@ class LoadResult:
 
 
 def _fact_rows(keyed: DataFrame, start: int) -> DataFrame:
-    facts = with_sequence_ids(keyed, list(LOAD_ORDER), "fact_id", start)
+    stored = [name for name in FACT_HIRING_SCHEMA.names if name != "fact_id"]
+    facts = with_sequence_ids(keyed.select(*LOAD_ORDER, *stored), list(LOAD_ORDER), "fact_id", start)
     return conform(facts, FACT_HIRING_SCHEMA)
 
 
@@ -105,11 +107,10 @@ def fill_new_keys(keyed: DataFrame, appended: dict[str, DataFrame]) -> DataFrame
 
 def _stage(store: MartStore, load: int, attempt: str, cleaned: DataFrame,
            skip_seen_files: bool, retry_rejected: bool = False) -> tuple[DataFrame, int]:
-    """Write the attempt's cleaned lines and file verdicts; return the accepted lines
-    and the number of rejected files.
+    """Write the attempt's file verdicts; return the accepted lines and the number of rejected files.
 
-    The lines are cleaned once and written; verdicts and accepted lines are
-    both derived from that table, so no raw line is parsed twice.
+    The lines are cleaned once and checkpointed; verdicts and accepted lines are
+    both derived from them, so no raw line is parsed twice.
     """
     if skip_seen_files:
         cleaned = cleaned.dropDuplicates(["source_file", "line_no"])
@@ -118,7 +119,7 @@ def _stage(store: MartStore, load: int, attempt: str, cleaned: DataFrame,
             seen = seen.where("accepted")
         if seen is not None:
             cleaned = cleaned.join(seen.select("source_file").distinct(), "source_file", "left_anti")
-    lines = store.write("_lines", load, attempt, cleaned)
+    lines = cleaned.checkpoint()
     verdicts = store.write("_files", load, attempt, file_verdicts(lines))
     rejected = verdicts.where(~F.col("accepted")).count()
     ok = verdicts.where(F.col("accepted")).select("source_file")
@@ -136,13 +137,14 @@ def load_lines(store: MartStore, rows: DataFrame, skip_seen_files: bool = False,
     Without it every accepted row loads, repeats included. With the columns
     ``label_order``, new labels get the ids they would get if those lines came one after the other.
     """
+    ensure_checkpoint_dir(store.spark)
     load, attempt = store.begin()
     mart = store.mart()
     tops = store.max_ids()
     lines, rejected = _stage(store, load, attempt, clean_applications(rows), skip_seen_files, retry_rejected)
     # Look the stored keys up first: a line whose lookup misses carries a new key, so
     # the dimensions are joined once and only the new keys are numbered and joined again.
-    keyed = store.write("_keyed", load, attempt, lookup_keys(lines, mart))
+    keyed = lookup_keys(lines, mart).checkpoint()
     additions = new_keys_of(keyed, tops, label_order)
     appended = {name: conform(store.write(name, load, attempt, conform(df, MART_SCHEMAS[name])),
                               MART_SCHEMAS[name])
@@ -170,6 +172,7 @@ def rebuild(store: MartStore, rows: DataFrame) -> LoadResult:
     Validation runs before any table is written; the new tables become
     visible, and every earlier load invisible, only at the commit.
     """
+    ensure_checkpoint_dir(store.spark)
     load, attempt = store.begin()
     lines, rejected = _stage(store, load, attempt, clean_applications(rows), False)
     new = {name: build_label_dimension(lines, label, key) for name, key, label in LABEL_DIMENSIONS}

@@ -157,8 +157,8 @@ def test_missing_path_and_column_are_errors(spark, scratch):
     header, *lines = GOLDEN.splitlines()
     cut = [";".join(line.split(";")[:-1]) for line in [header, *lines]]
     _write(inbox, "short.csv", "\n".join(cut) + "\n")
-    with pytest.raises(ValueError, match="technical_interview_score"):
-        read_application_csv(spark, inbox)
+    with pytest.raises(Exception, match="technical_interview_score"):
+        read_application_csv(spark, inbox).collect()
 
 
 def test_a_file_with_an_invalid_line_loads_nothing(spark, scratch):

@@ -89,3 +89,13 @@ def test_mart_stream_restart_equals_ingest(spark, sf001, scratch):
     cols = ["fact_id", "date_id", "yoe", "code_challenge_score", "technical_interview_score", "hired"]
     assert streamed.count() == batch.facts_loaded
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.facts.select(*cols).collect())
+
+    def described(mart, facts):
+        """The facts by what their keys stand for, as label ids depend on how files are batched."""
+        for dim, key, value in (("dim_candidate", "candidate_id", "email"), ("dim_technology", "technology_id", "technology"),
+                                ("dim_seniority", "seniority_id", "seniority"), ("dim_country", "country_id", "country")):
+            facts = facts.join(mart.read(dim).groupBy(key).agg(F.first(value).alias(value)), key)
+        return sorted(facts.select("fact_id", "candidate_id", "email", "technology", "seniority", "country").collect())
+
+    assert described(MartStore(spark, store.root, base), streamed) == described(
+        MartStore(spark, os.path.join(scratch, "batch"), base), batch.facts)
