@@ -30,8 +30,8 @@ from tokenizers import Tokenizer
 from starmart.llm.arrow_text import slices
 
 SHORT_WORD = 256
-# About 200 MB for each of the two generations of a worker.
-REMEMBERED_PIECES = 1 << 20
+# About 100 MB for each of the two generations of a worker.
+REMEMBERED_PIECES = 1 << 19
 REMEMBERED_WORDS = 1 << 18
 
 _NO_MERGE = 1 << 40
@@ -112,8 +112,9 @@ class PieceIds(dict):
     file's own rules.
     """
 
-    def __init__(self, tokenizer: Tokenizer, word_ids: Callable[[str], list[int]]):
+    def __init__(self, tokenizer: Tokenizer, word_ids: Callable[[str], list[int]], remembered: int = REMEMBERED_PIECES):
         super().__init__()
+        self.remembered = remembered
         self.tokenizer, self.word_ids = tokenizer, word_ids
         self.words: dict[str, bytes] = {}
         self.earlier: dict[bytes, bytes] = {}
@@ -121,7 +122,7 @@ class PieceIds(dict):
         self.specials = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
 
     def of(self, text: bytes) -> bytes:
-        if len(self) > REMEMBERED_PIECES:
+        if len(self) > self.remembered:
             self.earlier = dict(self)
             self.clear()
         if len(self.words) > REMEMBERED_WORDS:

@@ -159,7 +159,12 @@ def words_hit(matches: str) -> Column:
         a -> a.n)""")
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          window: int = WINDOW_WORDS) -> DataFrame:
-    """The rows of ``docs``, columns as they are, that share no window of words with a benchmark item."""
-    return benchmark_matches(docs, benchmark, None, text_column, window).where("size(matches) = 0").select("row.*")
+    """The rows of ``docs``, columns as they are, that share no window of words with a benchmark item.
+
+    Rows are told apart by ``id_column``; a null id is an id like any other.
+    """
+    found = benchmark_matches(docs, benchmark, [id_column], text_column, window).where("size(matches) > 0")
+    found = found.select(F.col(f"row.`{id_column}`").alias("_contaminated")).distinct()
+    return docs.join(found, docs[id_column].eqNullSafe(found["_contaminated"]), "left_anti")

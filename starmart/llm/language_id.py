@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -220,13 +221,16 @@ def predict(docs: DataFrame, model: LanguageModel, columns: list[str] | None = N
     Only the text is looked at. A text that is null or has no letter is ``und`` with score 0.
     """
     chosen = [F.col(f"`{c}`") for c in columns or docs.columns]
-    rows = docs.select(F.struct(*chosen).alias("row"), F.col(f"`{text_column}`").alias("text"))
+    inside = text_column in (columns or docs.columns)  # then the text is sent once
+    rows = docs.select(F.struct(*chosen).alias("row"), *([] if inside else [F.col(f"`{text_column}`").alias("text")]))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         names = np.array([*known.languages, UNDETERMINED], object)
         for batch in batches:
+            if inside:
+                batch = batch.append_column("text", pc.struct_field(batch.column("row"), text_column))
             for part in slices(batch, "text", max(1, SLICE_BYTES * 4 // max(4, len(known.languages)))):
                 scores, letters = known.scores(part.column("text"))
                 best, chance = np.full(len(scores), len(names) - 1), np.zeros(len(scores))

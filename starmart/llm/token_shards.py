@@ -25,6 +25,9 @@ from starmart.llm.bpe import PieceIds
 
 END_OF_DOCUMENT = 1
 
+# Encoding takes most of the time here, so a worker may remember more than usual.
+REMEMBERED_PIECES = 1 << 20
+
 # A shard is closed after the document that brings it to so many tokens. Its
 # tokens then fit in a core's cache while the planes are sorted.
 SHARD_TOKENS = 1 << 18
@@ -110,7 +113,7 @@ class WaveletMatrix:
 def _encoder(path: str) -> tuple[PieceIds, int]:
     tokenizer = Tokenizer.from_file(path)
     model = tokenizer.model
-    return (PieceIds(tokenizer, lambda word: [x.id for x in model.tokenize(word)]),
+    return (PieceIds(tokenizer, lambda word: [x.id for x in model.tokenize(word)], REMEMBERED_PIECES),
             (tokenizer.get_vocab_size(with_added_tokens=True) - 1).bit_length())
 
 

@@ -39,7 +39,7 @@ def test_scan_and_heap_merge_alike(path):
 def test_a_full_memory_changes_nothing(path, monkeypatch):
     text = "many different words in one short text, many in one " * 3
     want = bpe.encode(text, path)
-    monkeypatch.setattr(bpe, "REMEMBERED_PIECES", 2)
+    monkeypatch.setattr(bpe._encoder(path)[0], "remembered", 2)
     monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 2)
     assert [bpe.encode(text, path) for _ in range(3)] == [want] * 3
 
