@@ -16,7 +16,7 @@ then in salted groups, and at last once per host.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -66,11 +66,29 @@ class Part:
     """One step of a wrapper: where a text stands, or a repeated group of such places.
 
     ``constant`` is the hash of the text if it is the same on all pages, null for a slot.
+    ``seen`` has the hashes of different pages with this part, as many as are needed to trust it.
     """
 
     place: str
     optional: bool = False
     constant: int | None = None
+    seen: tuple[int, ...] = ()
+
+    @property
+    def of_template(self) -> bool:
+        return self.constant is not None and len(self.seen) >= LEAST_PAGES
+
+
+def _text_hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) >> 1
+
+
+def _seen(parts: Iterable[Part]) -> tuple[int, ...]:
+    return tuple(sorted({page for x in parts for page in x.seen})[:LEAST_PAGES])
+
+
+def _merged_part(x: Part, y: Part) -> Part:
+    return Part(x.place, x.optional or y.optional, x.constant if x.constant == y.constant else None, _seen([x, y]))
 
 
 def page_texts(html: str) -> list[tuple[str, str]]:
@@ -145,8 +163,9 @@ def _with_groups(parts: list[Part], groups: set[str]) -> tuple[list[Part], list[
     while at < len(parts):
         for group, unit in units.items():
             if [x.place for x in parts[at:at + len(unit)]] == unit:
+                run = parts[at:at + len(unit)]
                 where += [len(out)] * len(unit)
-                out.append(Part(group, any(x.optional for x in parts[at:at + len(unit)])))
+                out.append(Part(group, any(x.optional for x in run), seen=_seen(run)))
                 at += len(unit)
                 break
         else:
@@ -164,40 +183,42 @@ def aligned(left: list[Part], right: list[Part]) -> list[Part]:
     matcher = SequenceMatcher(None, [x.place for x in left], [x.place for x in right], autojunk=False)
     for kind, a, b, c, d in matcher.get_opcodes():
         if kind == "equal":
-            merged += [Part(x.place, x.optional or y.optional, x.constant if x.constant == y.constant else None)
-                       for x, y in zip(left[a:b], right[c:d])]
+            merged += map(_merged_part, left[a:b], right[c:d])
         else:
             merged += [replace(x, optional=True) for x in [*left[a:b], *right[c:d]]]
     return merged
 
 
 @lru_cache(maxsize=4096)
-def _main_positions(places: tuple[str, ...], wrapper: tuple[Part, ...], pages: int) -> tuple[int, ...]:
-    """Which texts of a page are main text, given its places and its host's wrapper."""
-    surrounded = ["!" in place for place in places]
-    within = [not s and bool(_MAIN & set(place.split("/"))) for s, place in zip(surrounded, places)]
-    if any(within):
-        return tuple(i for i, x in enumerate(within) if x)
-    parts, members = folded([Part(x) for x in places])
-    groups = {x.place for x in wrapper if x.place.endswith(")+") and "(" not in x.place[1:]}
-    parts, where = _with_groups(parts, groups)
-    template: set[int] = set()
-    if pages >= LEAST_PAGES and any(x.constant is None and "!" not in x.place for x in wrapper):
+def _template_hashes(places: tuple[str, ...], wrapper: tuple[Part, ...]) -> tuple[int | None, ...]:
+    """For each place of a page, the hash of the text that the template has there, if any."""
+    hashes: list[int | None] = [None] * len(places)
+    if any(x.of_template for x in wrapper):
+        parts, members = folded([Part(x) for x in places])
+        groups = {x.place for x in wrapper if x.place.endswith(")+") and "(" not in x.place[1:]}
+        parts, where = _with_groups(parts, groups)
         matcher = SequenceMatcher(None, [x.place for x in wrapper], [x.place for x in parts], autojunk=False)
-        fixed = {b + i for a, b, n in matcher.get_matching_blocks() for i in range(n)
-                 if wrapper[a + i].constant is not None}
-        template = {i for old, new in enumerate(where) if new in fixed for i in members[old]}
-    return tuple(i for i, s in enumerate(surrounded) if not s and i not in template)
+        fixed = {b + i: wrapper[a + i].constant for a, b, n in matcher.get_matching_blocks() for i in range(n)
+                 if wrapper[a + i].of_template}
+        for old, new in enumerate(where):
+            for i in members[old]:
+                hashes[i] = fixed.get(new)
+    return tuple(hashes)
 
 
-def main_text(html: str | None, wrapper: tuple[Part, ...] = (), pages: int = 0) -> str:
+def main_text(html: str | None, wrapper: tuple[Part, ...] = ()) -> str:
     """The main text of one page; without a wrapper no text counts as the template's."""
     texts = page_texts(html or "")
-    chosen = _main_positions(tuple(place for place, _ in texts), wrapper, pages)
-    return "\n\n".join(texts[i][1] for i in chosen)
+    within = [text for place, text in texts if "!" not in place and _MAIN & set(place.split("/"))]
+    if within:
+        return "\n\n".join(within)
+    hashes = _template_hashes(tuple(place for place, _ in texts), wrapper)
+    return "\n\n".join(text for (place, text), known in zip(texts, hashes)
+                       if "!" not in place and (known is None or known != _text_hash(text)))
 
 
-_WRAPPER = "host string, places array<string>, optional array<boolean>, constants array<long>, pages long"
+_WRAPPER = ("host string, places array<string>, optional array<boolean>, constants array<long>, "
+            "seen array<array<long>>, pages long")
 
 
 def _rows(wrappers: list[tuple[str | None, list[Part], int]]) -> pa.RecordBatch:
@@ -206,11 +227,13 @@ def _rows(wrappers: list[tuple[str | None, list[Part], int]]) -> pa.RecordBatch:
          pa.array([[x.place for x in w] for _, w, _ in wrappers], pa.list_(pa.string())),
          pa.array([[x.optional for x in w] for _, w, _ in wrappers], pa.list_(pa.bool_())),
          pa.array([[x.constant for x in w] for _, w, _ in wrappers], pa.list_(pa.int64())),
-         pa.array([n for _, _, n in wrappers], pa.int64())], ["host", "places", "optional", "constants", "pages"])
+         pa.array([[x.seen for x in w] for _, w, _ in wrappers], pa.list_(pa.list_(pa.int64()))),
+         pa.array([n for _, _, n in wrappers], pa.int64())],
+        ["host", "places", "optional", "constants", "seen", "pages"])
 
 
 def _parts(row: dict) -> list[Part]:
-    return [Part(*x) for x in zip(row["places"], row["optional"], row["constants"])]
+    return [Part(*x, tuple(seen)) for *x, seen in zip(*(row[c] for c in ("places", "optional", "constants", "seen")))]
 
 
 def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,11 +242,13 @@ def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         found: dict[tuple, tuple[list[Part], int]] = {}
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             texts = page_texts(html or "")
-            parts, _ = folded([Part(place, constant=xxhash.xxh64_intdigest(text) >> 1) for place, text in texts])
+            parts, _ = folded([Part(place, constant=_text_hash(text)) for place, text in texts])
+            # Copies that differ in their surroundings only are the same page.
+            page = _text_hash("\n".join(text for place, text in texts if "!" not in place))
+            parts = [replace(x, seen=(page,)) for x in parts]
             key = (host, *(x.place for x in parts))
             known, n = found.get(key, (parts, 0))
-            known = [x if x.constant == y.constant else replace(x, constant=None) for x, y in zip(known, parts)]
-            found[key] = known, n + 1
+            found[key] = list(map(_merged_part, known, parts)), n + 1
         yield _rows([(key[0], parts, n) for key, (parts, n) in found.items()])
 
 
@@ -260,13 +285,12 @@ def extracted(pages: DataFrame, html_column: str = "html", url_column: str = "ur
         known: dict[str, tuple[Part, ...]] = {}
         for batch in batches:
             texts = []
-            wrappers = batch.select(["host", "places", "optional", "constants"])
-            columns = (batch.column(c).to_pylist() for c in ("host", "html", "pages"))
-            for i, (host, html, pages) in enumerate(zip(*columns)):
+            wrappers = batch.select(["places", "optional", "constants", "seen"])
+            for i, (host, html) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("host", "html")))):
                 if host not in known:
                     known = known if len(known) < 4096 else {}
                     known[host] = tuple(_parts(wrappers.slice(i, 1).to_pylist()[0]))
-                texts.append(main_text(html, known[host], pages))
+                texts.append(main_text(html, known[host]))
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
     return rows.join(host_wrappers(rows), "host").mapInArrow(run, f"row {kind}, text string")

@@ -35,6 +35,17 @@ def test_wrappers_tell_the_template_from_the_text(spark, scratch):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string").repartition(3)
     found = {r.row.page_id: r for r in page_text.extracted(pages).collect()}
     assert found[0].text == "a\n\nAbout a\n\nMore a" and found[0].row.text == "kept"
+    assert found[2].text == "c\n\nAbout c\n\nMore c\n\nextra"
     assert found[8].text == found[9].text == ""
     assert found[10].text.startswith("Welcome"), "one page can't tell what its template says"
     assert page_text.extracted(pages.limit(0)).collect() == []
+
+
+def test_text_that_few_different_pages_have_stays(spark, scratch):
+    page = "<body><div>Welcome</div><h2>{0}</h2>{1}<p>About {0}</p></body>"
+    quote = "<blockquote>Only here</blockquote>"
+    # Page d has copies that differ in their menu only.
+    html = [page.format(x, "") for x in "abc"] + [f"<nav>{i}</nav>" + page.format("d", quote) for i in range(4)]
+    pages = spark.createDataFrame([(i, "http://a.example/", x) for i, x in enumerate(html)], "page_id long, url string, html string")
+    found = {r.row.page_id: r.text for r in page_text.extracted(pages.repartition(3)).collect()}
+    assert found == {i: f"{x}\n\nAbout {x}" for i, x in enumerate("abc")} | {i: "d\n\nOnly here\n\nAbout d" for i in range(3, 7)}
