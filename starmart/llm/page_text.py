@@ -6,8 +6,9 @@ after the other, and mismatches are resolved into a union-free expression, the
 host's wrapper: adjacent equal runs become a repeated group, what only some
 pages have becomes optional, and texts that differ become slots, while a text that
 stays the same belongs to the template. Each page is then aligned with its wrapper.
-Its main text is what stands in the article, or, on a page without one, in the slots;
-menus, notices, adverts, comments and other surroundings are left out by their elements and labels.
+Its main text is what stands in the slots; menus, notices, adverts, comments and
+other surroundings are left out by their elements and labels. An article or main
+element is a hint only: it may also surround a teaser, and the text may stand beside it.
 
 A host may have very many pages: streams are merged within each task first,
 then in salted groups, and at last once per host.
@@ -66,6 +67,7 @@ class Part:
     """One step of a wrapper: where a text stands, or a repeated group of such places.
 
     ``constant`` is the hash of the text if it is the same on all pages, null for a slot.
+    A group has it for its first text, and ``last`` for its last one; those between are slots.
     ``seen`` has the hashes of different pages with this part, as many as are needed to trust it.
     """
 
@@ -73,10 +75,11 @@ class Part:
     optional: bool = False
     constant: int | None = None
     seen: tuple[int, ...] = ()
+    last: int | None = None
 
     @property
-    def of_template(self) -> bool:
-        return self.constant is not None and len(self.seen) >= LEAST_PAGES
+    def settled(self) -> bool:
+        return len(self.seen) >= LEAST_PAGES
 
 
 def _text_hash(text: str) -> int:
@@ -88,7 +91,14 @@ def _seen(parts: Iterable[Part]) -> tuple[int, ...]:
 
 
 def _merged_part(x: Part, y: Part) -> Part:
-    return Part(x.place, x.optional or y.optional, x.constant if x.constant == y.constant else None, _seen([x, y]))
+    return Part(x.place, x.optional or y.optional, x.constant if x.constant == y.constant else None, _seen([x, y]),
+                x.last if x.last == y.last else None)
+
+
+def _group(place: str, run: list[Part]) -> Part:
+    end = run[-1]
+    return Part(place, any(x.optional for x in run), run[0].constant, _seen(run),
+                end.last if end.place.endswith(")+") else end.constant)
 
 
 def page_texts(html: str) -> list[tuple[str, str]]:
@@ -150,7 +160,7 @@ def folded(parts: list[Part]) -> tuple[list[Part], list[list[int]]]:
                 end += size
             if end > at + size:
                 group = unit[0] if size == 1 and unit[0].endswith(")+") else f"({' '.join(unit)})+"
-                parts[at:end] = [Part(group)]
+                parts[at:end] = [_group(group, parts[at:end])]
                 members[at:end] = [sum(members[at:end], [])]
             at += 1
     return parts, members
@@ -163,9 +173,8 @@ def _with_groups(parts: list[Part], groups: set[str]) -> tuple[list[Part], list[
     while at < len(parts):
         for group, unit in units.items():
             if [x.place for x in parts[at:at + len(unit)]] == unit:
-                run = parts[at:at + len(unit)]
                 where += [len(out)] * len(unit)
-                out.append(Part(group, any(x.optional for x in run), seen=_seen(run)))
+                out.append(_group(group, parts[at:at + len(unit)]))
                 at += len(unit)
                 break
         else:
@@ -190,35 +199,51 @@ def aligned(left: list[Part], right: list[Part]) -> list[Part]:
 
 
 @lru_cache(maxsize=4096)
-def _template_hashes(places: tuple[str, ...], wrapper: tuple[Part, ...]) -> tuple[int | None, ...]:
-    """For each place of a page, the hash of the text that the template has there, if any."""
-    hashes: list[int | None] = [None] * len(places)
-    if any(x.of_template for x in wrapper):
+def _template_hashes(places: tuple[str, ...], wrapper: tuple[Part, ...]) -> tuple[tuple[int, ...], ...]:
+    """For each place of a page, the hashes of the texts that the template has there."""
+    hashes: list[tuple[int, ...]] = [()] * len(places)
+    if any(x.settled and (x.constant, x.last) != (None, None) for x in wrapper):
         parts, members = folded([Part(x) for x in places])
         groups = {x.place for x in wrapper if x.place.endswith(")+") and "(" not in x.place[1:]}
         parts, where = _with_groups(parts, groups)
-        matcher = SequenceMatcher(None, [x.place for x in wrapper], [x.place for x in parts], autojunk=False)
-        fixed = {b + i: wrapper[a + i].constant for a, b, n in matcher.get_matching_blocks() for i in range(n)
-                 if wrapper[a + i].of_template}
+        texts: list[list[int]] = [[] for _ in parts]
         for old, new in enumerate(where):
-            for i in members[old]:
-                hashes[i] = fixed.get(new)
+            texts[new] += members[old]
+        matcher = SequenceMatcher(None, [x.place for x in wrapper], [x.place for x in parts], autojunk=False)
+        for a, b, n in matcher.get_matching_blocks():
+            for part, own in zip(wrapper[a:a + n], texts[b:b + n]):
+                for i, known in ((own[0], part.constant), (own[-1], part.last)):
+                    if part.settled and known is not None:
+                        hashes[i] += (known,)
     return tuple(hashes)
 
 
 def main_text(html: str | None, wrapper: tuple[Part, ...] = ()) -> str:
-    """The main text of one page; without a wrapper no text counts as the template's."""
+    """The main text of one page; without a wrapper no text counts as the template's.
+
+    The texts in an article or main element all stay if the template has every one of
+    them, as on a host with many versions of one page. Where too few pages are known to tell
+    the template, they are the main text if they are longer than the texts beside them.
+    """
     texts = page_texts(html or "")
-    within = [text for place, text in texts if "!" not in place and _MAIN & set(place.split("/"))]
-    if within:
-        return "\n\n".join(within)
     hashes = _template_hashes(tuple(place for place, _ in texts), wrapper)
-    return "\n\n".join(text for (place, text), known in zip(texts, hashes)
-                       if "!" not in place and (known is None or known != _text_hash(text)))
-
-
+    # Whether each text stands in an article or main element, whether it is the template's, and the text.
+    own = [(bool(_MAIN & set(place.split("/"))), bool(known) and _text_hash(text) in known, text)
+           for (place, text), known in zip(texts, hashes) if "!" not in place]
+    if any(x.settled for x in wrapper):
+        all_fixed = all(fixed for within, fixed, _ in own if within)
+        chosen = [text for within, fixed, text in own if not fixed or within and all_fixed]
+    else:
+        inside = [text for within, _, text in own if within]
+        chosen = [text for _, _, text in own]
+        if 2 * sum(map(len, inside)) > sum(map(len, chosen)):
+            chosen = inside
+    return "\n\n".join(chosen)
+
+
+_PART_COLUMNS = ["places", "optional", "constants", "seen", "last"]
 _WRAPPER = ("host string, places array<string>, optional array<boolean>, constants array<long>, "
-            "seen array<array<long>>, pages long")
+            "seen array<array<long>>, last array<long>, pages long")
 
 
 def _rows(wrappers: list[tuple[str | None, list[Part], int]]) -> pa.RecordBatch:
@@ -228,12 +253,14 @@ def _rows(wrappers: list[tuple[str | None, list[Part], int]]) -> pa.RecordBatch:
          pa.array([[x.optional for x in w] for _, w, _ in wrappers], pa.list_(pa.bool_())),
          pa.array([[x.constant for x in w] for _, w, _ in wrappers], pa.list_(pa.int64())),
          pa.array([[x.seen for x in w] for _, w, _ in wrappers], pa.list_(pa.list_(pa.int64()))),
+         pa.array([[x.last for x in w] for _, w, _ in wrappers], pa.list_(pa.int64())),
          pa.array([n for _, _, n in wrappers], pa.int64())],
-        ["host", "places", "optional", "constants", "seen", "pages"])
+        ["host", *_PART_COLUMNS, "pages"])
 
 
 def _parts(row: dict) -> list[Part]:
-    return [Part(*x, tuple(seen)) for *x, seen in zip(*(row[c] for c in ("places", "optional", "constants", "seen")))]
+    return [Part(place, optional, constant, tuple(seen), last)
+            for place, optional, constant, seen, last in zip(*(row[c] for c in _PART_COLUMNS))]
 
 
 def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,7 +312,7 @@ def extracted(pages: DataFrame, html_column: str = "html", url_column: str = "ur
         known: dict[str, tuple[Part, ...]] = {}
         for batch in batches:
             texts = []
-            wrappers = batch.select(["places", "optional", "constants", "seen"])
+            wrappers = batch.select(_PART_COLUMNS)
             for i, (host, html) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("host", "html")))):
                 if host not in known:
                     known = known if len(known) < 4096 else {}

@@ -49,3 +49,26 @@ def test_text_that_few_different_pages_have_stays(spark, scratch):
     pages = spark.createDataFrame([(i, "http://a.example/", x) for i, x in enumerate(html)], "page_id long, url string, html string")
     found = {r.row.page_id: r.text for r in page_text.extracted(pages.repartition(3)).collect()}
     assert found == {i: f"{x}\n\nAbout {x}" for i, x in enumerate("abc")} | {i: "d\n\nOnly here\n\nAbout d" for i in range(3, 7)}
+
+
+def extracted_texts(spark, html):
+    pages = spark.createDataFrame([(i, "http://a.example/", x) for i, x in enumerate(html)], "page_id long, url string, html string")
+    found = {r.row.page_id: r.text for r in page_text.extracted(pages.repartition(3)).collect()}
+    return [found[i] for i in range(len(html))]
+
+
+def test_slots_decide_on_pages_with_an_article(spark, scratch):
+    beside = "<div>Our shop<p>Body {0}<p>More {0}</div><article>Read our guide</article><article>Teaser beside {0}</article>"
+    assert extracted_texts(spark, [beside.format(x) for x in "abc"]) == [f"Body {x}\n\nMore {x}\n\nTeaser beside {x}" for x in "abc"]
+    inside = "<main><div>Sign up now</div><h1>{0}</h1><p>By our staff<p>Body {0}<p>More {0}<p>Write to us</main>"
+    assert extracted_texts(spark, [inside.format(x) for x in "abc"]) == [f"{x}\n\nBody {x}\n\nMore {x}" for x in "abc"]
+
+
+def test_versions_of_one_page_keep_their_article(spark, scratch):
+    html = [f"<div>{i} visitors</div><article><h1>Head</h1><p>Body</article>" for i in range(4)]
+    assert extracted_texts(spark, html) == [f"{i} visitors\n\nHead\n\nBody" for i in range(4)]
+
+
+def test_few_pages_take_an_article_that_holds_most_of_the_text():
+    assert main_text("<div>Our shop</div><article>The long body</article>") == "The long body"
+    assert main_text("<div>The long body</div><article>Teaser</article>") == "The long body\n\nTeaser"
