@@ -10,8 +10,8 @@ Its main text is what stands in the slots; menus, notices, adverts, comments and
 other surroundings are left out by their elements and labels. An article or main
 element is a hint only: it may also surround a teaser, and the text may stand beside it.
 
-A host may have very many pages: streams are merged within each task first,
-then in salted groups, and at last once per host.
+A host may have very many pages: streams are merged within each task first, and then
+in groups of a bounded number, over and over, until each host has one wrapper.
 """
 
 from __future__ import annotations
@@ -22,12 +22,15 @@ from dataclasses import dataclass, replace
 from difflib import SequenceMatcher
 from functools import lru_cache
 from html import unescape
+from itertools import count
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import work_dir
+
 # Elements whose content is never text of the page.
 _SKIPPED = "script|style|title|template|noscript|svg|iframe|object|textarea"
 _MARKUP = re.compile(
@@ -60,6 +63,8 @@ _SURROUNDING_LABELS = frozenset(
 LONGEST_GROUP = 16
 # Fewer pages can't tell a template's text from one that happens to repeat.
 LEAST_PAGES = 3
+# About so many wrappers of a host are merged in one task.
+MERGED_WRAPPERS = 64
 
 
 @dataclass(frozen=True)
@@ -289,9 +294,18 @@ def _merged(rows: pa.Table) -> pa.Table:
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
     """The wrapper of every host in ``pages``, which has the columns host and html."""
-    each = pages.select("host", "html").mapInArrow(_page_wrappers, _WRAPPER)
-    salted = each.groupBy("host", F.pmod(F.xxhash64("places"), F.lit(32)).alias("salt")).applyInArrow(_merged, _WRAPPER)
-    return salted.groupBy("host").applyInArrow(_merged, _WRAPPER)
+    spark = pages.sparkSession
+    folder = work_dir(spark, "wrappers")
+    merged = pages.select("host", "html").mapInArrow(_page_wrappers, _WRAPPER)
+    for step in count():
+        merged.write.parquet(f"{folder}/{step}")
+        merged = spark.read.schema(_WRAPPER).parquet(f"{folder}/{step}")
+        most = merged.groupBy("host").count().agg(F.max("count")).first()[0] or 0
+        if most <= MERGED_WRAPPERS:
+            return merged.groupBy("host").applyInArrow(_merged, _WRAPPER)
+        groups = -(-most // MERGED_WRAPPERS)
+        salted = merged.withColumn("salt", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
+        merged = salted.groupBy("host", "salt").applyInArrow(_merged, _WRAPPER)
 
 
 def extracted(pages: DataFrame, html_column: str = "html", url_column: str = "url",

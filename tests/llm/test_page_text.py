@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
+
 from starmart.llm import page_text
 from starmart.llm.page_text import Part, aligned, folded, main_text
 
@@ -72,3 +76,20 @@ def test_versions_of_one_page_keep_their_article(spark, scratch):
 def test_few_pages_take_an_article_that_holds_most_of_the_text():
     assert main_text("<div>Our shop</div><article>The long body</article>") == "The long body"
     assert main_text("<div>The long body</div><article>Teaser</article>") == "The long body\n\nTeaser"
+
+
+def test_no_task_merges_many_wrappers_of_a_host(spark, scratch, monkeypatch):
+    monkeypatch.setattr(page_text, "MERGED_WRAPPERS", 4)
+    merge, folder = page_text._merged, tempfile.mkdtemp(dir=scratch)
+
+    def counted(rows):
+        with open(f"{folder}/{uuid.uuid4()}", "w") as file:
+            file.write(str(rows.num_rows))
+        return merge(rows)
+
+    monkeypatch.setattr(page_text, "_merged", counted)
+    tags = ["section", "h2", "blockquote", "pre", "h3", "h4", "table"]
+    html = ["<div>Our shop</div>" + "".join(f"<{t}>{i} {t}</{t}>" for j, t in enumerate(tags) if i >> j & 1) for i in range(1, 128)]
+    assert extracted_texts(spark, html) == ["\n\n".join(f"{i} {t}" for j, t in enumerate(tags) if i >> j & 1) for i in range(1, 128)]
+    sizes = [int(open(f"{folder}/{name}").read()) for name in os.listdir(folder)]
+    assert sum(sizes) >= 127 and max(sizes) <= 16
