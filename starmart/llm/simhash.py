@@ -160,3 +160,30 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "bits", F.coalesce("component", "first").alias("component_id"))
     return marked.join(classes, "bits").select(
         F.col("id").alias(id_column), F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                            shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """One row of ``docs`` for each group of fingerprints linked as in ``near_duplicates``.
+
+    It is the row with the smallest id; a null id comes after all others. Rows are
+    told apart by all their columns, so ids may be missing or repeated.
+    """
+    spark = docs.sparkSession
+    folder = work_dir(spark, "simhash")
+    # Hashes pass over nulls, so where they stand is hashed too.
+    row_hash = F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), row_hash.alias("row_hash"))
+    own_id = F.col("row").getField(id_column)
+    order = F.struct(own_id.isNull().alias("missing"), own_id.alias("id"), F.col("row_hash").alias("row_hash"))
+    named = rows.select(order.alias("id"), F.col("row").getField(text_column).alias("text"))
+    marked = fingerprints(named, "id", "text", shingle_words)
+    marked.write.parquet(folder)
+    classes = spark.read.schema(marked.schema).parquet(folder).groupBy("bits").agg(F.min("id").alias("least"))
+    pairs = (_groups(classes.select("bits", F.col("bits").alias("first")), max_distance).repartition("key")
+             .sortWithinPartitions("key", "ones", "first").mapInArrow(_links(max_distance), "a long, b long"))
+    components = connected_components(pairs)
+    kept = classes.join(components, F.col("bits") == F.col("node"), "left").groupBy(
+        F.coalesce("component", "bits").alias("group")).agg(F.min("least").alias("least"))
+    kept = kept.select(F.col("least.row_hash").alias("row_hash"))
+    return rows.join(kept, "row_hash").dropDuplicates(["row_hash"]).select("row.*")

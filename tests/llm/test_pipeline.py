@@ -37,3 +37,13 @@ def test_no_documents(spark, no_documents, scratch):
     no_documents.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch).collect() == []
+
+
+def test_near_duplicates_with_missing_and_repeated_ids(spark, scratch):
+    rng = random.Random(6)
+    a, b, c, d, e = (" ".join("".join(rng.choices("aeiounrst", k=6)) for _ in range(60)) for _ in range(5))
+    rows = [(None, a), (None, a), (None, b), (7, c), (7, d), (9, c), (9, e), (3, b), (7, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.one_of_near_duplicates(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, a), (3, b), (7, c), (7, d), (9, e)], key=str)
