@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import (bpe, decontamination, language_id, page_text, quality, repeated_passages, simhash,
-                          token_shards, vector_search)
+                          token_shards, vector_search, whitening)
 from starmart.session import work_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -95,3 +95,14 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-identical documents: fingerprint and smallest linked doc_id of each."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the principal components of the whole table, each scaled to unit variance."""
+    rows = whitening.usable(_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), "embedding")
+    model = whitening.fit(rows)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    found = whitening.whitened(rows, model).select("row.vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return found.select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+        "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
