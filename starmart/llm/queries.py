@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import (bpe, decontamination, language_id, page_text, quality, repeated_passages, simhash,
+from starmart.llm import (bpe, decontamination, language_id, mixing, page_text, quality, repeated_passages, simhash,
                           token_shards, vector_search, whitening)
 from starmart.session import work_dir
 
@@ -106,3 +106,13 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
         "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def sources_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which sources weigh 3, 1 and 2 in turn.
+
+    The mix has one and a half times all words, and at most twice those of any source.
+    """
+    mix = mixing.mixed(_table(spark, tables_dir, "documents"), [3, 1, 2], 1.5, columns=["doc_id"])
+    return mix.select("row.doc_id", "size", "source_size", "target",
+                      F.expr("aggregate(pieces, 0L, (n, piece) -> n + piece.words)").alias("taken"))
