@@ -41,7 +41,7 @@ MOST_BLOCKS = 400_000_000
 SHARD_WORDS = 100_000_000
 LEAST_SHARDS, MOST_SHARDS = 8, 4096
 
-BIN_ROWS = 50_000
+BIN_ROWS = 5_000
 
 _PLAN = ("array<struct<source: string, number: int, source_size: bigint, target: double, block_words: bigint, "
          "blocks: bigint, drawn: bigint, steps: array<bigint>, shifts: array<bigint>, ends: array<bigint>>>")
@@ -158,7 +158,9 @@ def shard_texts(mix: DataFrame, text_column: str = "text") -> DataFrame:
     Words are joined by one space.
     """
     words = F.regexp_extract_all(F.col(f"row.`{text_column}`"), F.lit(f"({WORD})"), F.lit(1))
-    found = mix.where(F.size("pieces") > 0).select(words.alias("all"), F.explode("pieces").alias("piece"))
-    own = F.slice("all", (F.col("piece.start") + 1).cast("int"), F.col("piece.words").cast("int"))
-    texts = found.select("piece.shard", "piece.place", "piece.start", F.array_join(own, " ").alias("text"))
-    return texts.repartition("shard").sortWithinPartitions("shard", "place", "start", "text").select("shard", "place", "text")
+    # The outer function has the words of a text once for all its pieces.
+    texts = F.flatten(F.transform(F.array(words), lambda all_words: F.transform("pieces", lambda piece: F.struct(
+        piece["shard"].alias("shard"), piece["place"].alias("place"), piece["start"].alias("start"),
+        F.array_join(F.slice(all_words, (piece["start"] + 1).cast("int"), piece["words"].cast("int")), " ").alias("text")))))
+    return mix.where(F.size("pieces") > 0).select(F.inline(texts)).repartition("shard").sortWithinPartitions(
+        "shard", "place", "start", "text").select("shard", "place", "text")

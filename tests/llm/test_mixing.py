@@ -66,8 +66,12 @@ def test_targets_are_met_word_by_word(spark, corpus, monkeypatch):
     for r in texts:
         by_shard[r.shard].append(r.place)
     assert sorted(by_shard) == list(range(5)) and all(p == sorted(p) for p in by_shard.values())
-    written = Counter(w for r in texts for w in r.text.split())
-    assert written == Counter((r.row.text or "").split()[i] for r in found for p in r.pieces for i in range(p.start, p.start + p.words))
+    expected = Counter()
+    for r in found:
+        words = (r.row.text or "").split()
+        for p in r.pieces:
+            expected.update(words[p.start:p.start + p.words])
+    assert Counter(w for r in texts for w in r.text.split()) == expected
 
 
 def test_any_order_and_partitioning_gives_the_same_mix(corpus):
