@@ -7,7 +7,9 @@ host's wrapper: adjacent equal runs become a repeated group, what only some
 pages have becomes optional, and texts that differ become slots, while a text that
 stays the same belongs to the template. Each page is then aligned with its wrapper.
 Its main text is what stands in the slots; menus, notices, adverts, comments and
-other surroundings are left out by their elements and labels. An article or main
+other surroundings are left out by their elements and labels, unless such an element holds
+the article itself. Text of the template that stands between slots of one article, such as a
+subheading that all pages have, belongs to the article. An article or main
 element is a hint only: it may also surround a teaser, and the text may stand beside it.
 
 A host may have very many pages: streams are merged within each task first, and then
@@ -23,6 +25,7 @@ from difflib import SequenceMatcher
 from functools import lru_cache
 from html import unescape
 from itertools import count
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -32,13 +35,13 @@ from pyspark.sql import functions as F
 from starmart.session import work_dir
 
 # Elements whose content is never text of the page.
-_SKIPPED = "script|style|title|template|noscript|svg|iframe|object|textarea"
-_MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)
-       | <(?P<skipped>{_SKIPPED})\b(?:"[^"]*"|'[^']*'|[^'">])*>.*?(?:</(?P=skipped)\s*>|\Z)
-       | <(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*)>
-       | <[!?/][^>]*>""", re.I | re.S | re.X)
-_LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_SKIPPED = frozenset("script style title template noscript svg iframe object textarea".split())
+_MARKUP = re.compile(r"<(?:(?P<comment>!--)|(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)|[!?/])", re.I)
+# What ends a tag or begins a quoted value in it.
+_IN_TAG = re.compile(r"""=\s*(?P<quote>["'])|>""")
+# A quote that closes behind the end of its tag and other tags belongs to one of those.
+_NEVER_CLOSED = re.compile(r"[^<>]*>[^<]*<(?:/[a-z]|[a-z][a-z0-9]*[\s/>])", re.I)
+_LABELS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"<>]*|'[^'<>]*|[^\s>]+)""", re.I)
 
 # Elements that only mark up words; a text runs on through them.
 _INLINE = frozenset(
@@ -54,13 +57,20 @@ _ENDED_BY = {
     "tr": frozenset(["tr", "tbody", "tfoot"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"])}
 
 _MAIN = frozenset(["article", "main"])
-_SURROUNDING = frozenset("aside button dialog footer form header menu nav select".split())
+_SURROUNDING = frozenset("aside button dialog footer header menu nav select".split())
+# Labels of surroundings, and words that may stand beside one in a name such as "sidebar-left". Other names
+# that hold a label, such as "has-sidebar" or "share-prices", say something else.
 _SURROUNDING_LABELS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
-    "cookies disqus footer form menu nav navbar navigation newsletter notice popup promo related share sidebar social "
-    "sponsored subscribe toolbar widget".split())
-
-LONGEST_GROUP = 16
+    "cookies disqus footer form header menu nav navbar navigation newsletter notice popup promo related share sidebar "
+    "social sponsored subscribe toolbar widget".split())
+_BESIDE_LABELS = frozenset(
+    "area bar block body bottom box button buttons column container content global group icons inner item items left "
+    "links list main module outer page panel primary right row secondary section site slot thread top unit wrap wrapper "
+    "zone".split())
+
+# Longer repeated groups are recognised if one of their places stands in them once.
+SHORT_GROUP = 16
 # Fewer pages can't tell a template's text from one that happens to repeat.
 LEAST_PAGES = 3
 # About so many wrappers of a host are merged in one task.
@@ -106,68 +116,150 @@ def _group(place: str, run: list[Part]) -> Part:
                 end.last if end.place.endswith(")+") else end.constant)
 
 
-def page_texts(html: str) -> list[tuple[str, str]]:
-    """The place and text of every block of a page that has any text, in page order.
+class Block(NamedTuple):
+    """A text of a page and its place: the open block elements from the outside in.
 
-    The place lists the open block elements from the outside in, each with
-    ``!`` in front if it surrounds the main text only.
+    An element of the place has ``!`` in front if it only surrounds the article. ``section`` numbers
+    the article or main element around the text or, without one, the outermost element.
     """
-    open_elements: list[tuple[str, str]] = []
-    found: list[tuple[str, str]] = []
+
+    place: str
+    text: str
+    section: int
+
+
+class _Element(NamedTuple):
+    name: str
+    surrounds: bool
+    # A number if the element surrounds the article by its label, unless it turns out to hold it.
+    doubt: int
+    section: int
+
+
+def _tag_end(html: str, at: int) -> int:
+    """Where the tag ends in whose attributes ``at`` is."""
+    while found := _IN_TAG.search(html, at):
+        if not found["quote"]:
+            return found.end()
+        close = html.find(found["quote"], found.end())
+        if close < 0 or _NEVER_CLOSED.match(html, found.end(), close):
+            close = html.find(">", found.end())
+            return close + 1 if close >= 0 else len(html)
+        at = close + 1
+    return len(html)
+
+
+def page_texts(html: str) -> list[Block]:
+    """Every block of a page that has any text, in page order."""
+    around: list[_Element] = []
+    found: list[tuple[tuple[_Element, ...], str]] = []
     pieces: list[str] = []
-    at = 0
+    at, numbers = 0, count(1)
 
     def flush() -> None:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            found.append(("/".join(mark for _, mark in open_elements), text))
+            found.append((tuple(around), text))
 
-    for markup in _MARKUP.finditer(html):
+    while markup := _MARKUP.search(html, at):
         pieces.append(html[at:markup.start()])
-        at = markup.end()
         name = (markup["name"] or "").lower()
-        if name == "br":
+        if markup["comment"]:
+            at = html.find("-->", markup.end() - 2) + 3
+            at = at if at > 2 else len(html)
+            continue
+        at = _tag_end(html, markup.end()) if name else html.find(">", markup.end()) + 1 or len(html)
+        if name in _SKIPPED and not markup["end"]:
+            close = re.compile(rf"</{name}\b[^>]*>?", re.I).search(html, at)
+            at = close.end() if close else len(html)
+        elif name == "br":
             pieces.append(" ")
         elif name and name not in _INLINE:
             flush()
             if markup["end"]:
-                depth = next((i for i in reversed(range(len(open_elements))) if open_elements[i][0] == name), None)
+                depth = next((i for i in reversed(range(len(around))) if around[i].name == name), None)
                 if depth is not None:
-                    del open_elements[depth:]
+                    del around[depth:]
             else:
-                while open_elements and name in _ENDED_BY.get(open_elements[-1][0], ()):
-                    open_elements.pop()
+                while around and name in _ENDED_BY.get(around[-1].name, ()):
+                    around.pop()
                 if name not in _EMPTY:
-                    open_elements.append((name, _mark(name, markup["attributes"], open_elements)))
+                    around.append(_opened(name, html[markup.end():at], around, numbers))
     pieces.append(html[at:])
     flush()
-    return found
+    held = _holding_article(found)
+    return [Block("/".join("!" * (x.surrounds or x.doubt > 0 and x.doubt not in held) + x.name for x in place), text,
+                  place[-1].section if place else 0) for place, text in found]
+
+
+def _surrounding_label(label: str) -> bool:
+    words = [w for w in re.split(r"[^a-z]+", label) if w]
+    return not _SURROUNDING_LABELS.isdisjoint(words) and _SURROUNDING_LABELS.union(_BESIDE_LABELS).issuperset(words)
+
 
+def _opened(name: str, attributes: str, around: list[_Element], numbers: Iterator[int]) -> _Element:
+    labels = {x for found in _LABELS.findall(attributes) for x in found.lower().strip("\"'").split()}
+    outer = [x for x in around if x.name not in ("html", "body")]
+    within_main = any(x.name in _MAIN for x in outer)
+    if within_main:
+        labels.discard("header")
+    labelled = any(map(_surrounding_label, labels)) and name not in _MAIN | {"html", "body"}
+    comment = name == "article" and any(x.startswith("comment") and _surrounding_label(x) for x in labels)
+    section = next(numbers) if name in _MAIN or not outer else outer[-1].section
+    return _Element(name, name in _SURROUNDING and not (name == "header" and within_main) or comment,
+                    next(numbers) if labelled or name == "form" else 0, section)
 
-def _mark(name: str, attributes: str, around: list[tuple[str, str]]) -> str:
-    words = {w for label in _LABELS.findall(attributes) for w in re.split(r"[^a-z]+", label.lower())}
-    within_main = any(x in _MAIN for x, _ in around)
-    surrounding = name in _SURROUNDING and not (name == "header" and within_main)
-    return "!" * (surrounding or name not in _MAIN | {"html", "body"} and bool(words & _SURROUNDING_LABELS)
-                  or name == "article" and bool(words & {"comment", "comments"})) + name
+
+def _holding_article(found: list[tuple[tuple[_Element, ...], str]]) -> set[int]:
+    """The doubtful elements with the article in them.
+
+    They have most of what stands in article and main elements that they surround, or the main heading and most of all text.
+    """
+    sizes, headed = {}, set()
+    for place, text in found:
+        if any(x.surrounds for x in place):
+            continue
+        last_main = max((i for i, x in enumerate(place) if x.name in _MAIN), default=-1)
+        for i, x in enumerate((_Element("", False, 0, 0), *place), -1):
+            if i < 0 or x.doubt:
+                all_text, articles = sizes.get(x.doubt, (0, 0))
+                sizes[x.doubt] = all_text + len(text), articles + len(text) * (i < last_main)
+                if place and place[-1].name == "h1":
+                    headed.add(x.doubt)
+    whole, in_articles = sizes.get(0, (0, 0))
+    return {x for x, (all_text, articles) in sizes.items()
+            if x and (2 * articles > in_articles or x in headed and 2 * all_text > whole)}
 
 
 def folded(parts: list[Part]) -> tuple[list[Part], list[list[int]]]:
     """``parts`` with adjacent equal runs as one repeated group, and the positions each part stands for."""
     members = [[i] for i in range(len(parts))]
-    for size in range(1, LONGEST_GROUP + 1):
+
+    def fold(at: int, size: int) -> bool:
+        unit = [x.place for x in parts[at:at + size]]
+        end = at + size
+        while [x.place for x in parts[end:end + size]] == unit:
+            end += size
+        if end == at + size:
+            return False
+        group = unit[0] if size == 1 and unit[0].endswith(")+") else f"({' '.join(unit)})+"
+        parts[at:end] = [_group(group, parts[at:end])]
+        members[at:end] = [sum(members[at:end], [])]
+        return True
+
+    for size in range(1, SHORT_GROUP + 1):
         at = 0
         while at + 2 * size <= len(parts):
-            unit = [x.place for x in parts[at:at + size]]
-            end = at + size
-            while [x.place for x in parts[end:end + size]] == unit:
-                end += size
-            if end > at + size:
-                group = unit[0] if size == 1 and unit[0].endswith(")+") else f"({' '.join(unit)})+"
-                parts[at:end] = [_group(group, parts[at:end])]
-                members[at:end] = [sum(members[at:end], [])]
+            fold(at, size)
             at += 1
+    at, seen = 0, {}
+    while at < len(parts):
+        before = seen.get(parts[at].place, at)
+        seen[parts[at].place] = at
+        if at - before > SHORT_GROUP and fold(before, at - before):
+            at, seen = before, {x.place: i for i, x in enumerate(parts[:before])}
+        at += 1
     return parts, members
 
 
@@ -226,24 +318,26 @@ def _template_hashes(places: tuple[str, ...], wrapper: tuple[Part, ...]) -> tupl
 def main_text(html: str | None, wrapper: tuple[Part, ...] = ()) -> str:
     """The main text of one page; without a wrapper no text counts as the template's.
 
-    The texts in an article or main element all stay if the template has every one of
-    them, as on a host with many versions of one page. Where too few pages are known to tell
-    the template, they are the main text if they are longer than the texts beside them.
+    A text of the template stays if texts before and after it in its section are the page's own, and the
+    texts in an article or main element all stay if the template has every one of
+    them, as on a host with many versions of one page. If more than half of the text that is left stands in
+    article or main elements, it is the main text, and else all of it is.
     """
     texts = page_texts(html or "")
-    hashes = _template_hashes(tuple(place for place, _ in texts), wrapper)
-    # Whether each text stands in an article or main element, whether it is the template's, and the text.
-    own = [(bool(_MAIN & set(place.split("/"))), bool(known) and _text_hash(text) in known, text)
-           for (place, text), known in zip(texts, hashes) if "!" not in place]
-    if any(x.settled for x in wrapper):
-        all_fixed = all(fixed for within, fixed, _ in own if within)
-        chosen = [text for within, fixed, text in own if not fixed or within and all_fixed]
-    else:
-        inside = [text for within, _, text in own if within]
-        chosen = [text for _, _, text in own]
-        if 2 * sum(map(len, inside)) > sum(map(len, chosen)):
-            chosen = inside
-    return "\n\n".join(chosen)
+    hashes = _template_hashes(tuple(x.place for x in texts), wrapper)
+    own = [(x, not _MAIN.isdisjoint(x.place.split("/")), bool(known) and _text_hash(x.text) in known)
+           for x, known in zip(texts, hashes) if "!" not in x.place]
+    edges: dict[int, tuple[int, int]] = {}
+    for i, (x, _, fixed) in enumerate(own):
+        if not fixed:
+            edges[x.section] = edges.get(x.section, (i, i))[0], i
+    all_fixed = all(fixed for _, within, fixed in own if within)
+    chosen = [(x.text, within) for i, (x, within, fixed) in enumerate(own)
+              if not fixed or within and all_fixed or x.section in edges and edges[x.section][0] < i < edges[x.section][1]]
+    inside = [text for text, within in chosen if within]
+    if 2 * sum(map(len, inside)) <= sum(len(text) for text, _ in chosen):
+        inside = [text for text, _ in chosen]
+    return "\n\n".join(inside)
 
 
 _PART_COLUMNS = ["places", "optional", "constants", "seen", "last"]
@@ -274,9 +368,9 @@ def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         found: dict[tuple, tuple[list[Part], int]] = {}
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             texts = page_texts(html or "")
-            parts, _ = folded([Part(place, constant=_text_hash(text)) for place, text in texts])
+            parts, _ = folded([Part(x.place, constant=_text_hash(x.text)) for x in texts])
             # Copies that differ in their surroundings only are the same page.
-            page = _text_hash("\n".join(text for place, text in texts if "!" not in place))
+            page = _text_hash("\n".join(x.text for x in texts if "!" not in x.place))
             parts = [replace(x, seen=(page,)) for x in parts]
             key = (host, *(x.place for x in parts))
             known, n = found.get(key, (parts, 0))

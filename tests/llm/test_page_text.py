@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
+import pytest
+
 from starmart.llm import page_text
 from starmart.llm.page_text import Part, aligned, folded, main_text
 
@@ -62,10 +65,11 @@ def extracted_texts(spark, html):
 
 
 def test_slots_decide_on_pages_with_an_article(spark, scratch):
-    beside = "<div>Our shop<p>Body {0}<p>More {0}</div><article>Read our guide</article><article>Teaser beside {0}</article>"
-    assert extracted_texts(spark, [beside.format(x) for x in "abc"]) == [f"Body {x}\n\nMore {x}\n\nTeaser beside {x}" for x in "abc"]
+    beside = "<div>Our shop<p>The body {0}<p>And more {0}</div><article>Read our guide</article><article>Teaser beside {0}</article>"
+    assert extracted_texts(spark, [beside.format(x) for x in "abc"]) == [f"The body {x}\n\nAnd more {x}\n\nTeaser beside {x}" for x in "abc"]
     inside = "<main><div>Sign up now</div><h1>{0}</h1><p>By our staff<p>Body {0}<p>More {0}<p>Write to us</main>"
-    assert extracted_texts(spark, [inside.format(x) for x in "abc"]) == [f"{x}\n\nBody {x}\n\nMore {x}" for x in "abc"]
+    assert extracted_texts(spark, [inside.format(x) for x in "abc"]) == [
+        f"{x}\n\nBy our staff\n\nBody {x}\n\nMore {x}" for x in "abc"]
 
 
 def test_versions_of_one_page_keep_their_article(spark, scratch):
@@ -93,3 +97,39 @@ def test_no_task_merges_many_wrappers_of_a_host(spark, scratch, monkeypatch):
     assert extracted_texts(spark, html) == ["\n\n".join(f"{i} {t}" for j, t in enumerate(tags) if i >> j & 1) for i in range(1, 128)]
     sizes = [int(open(f"{folder}/{name}").read()) for name in os.listdir(folder)]
     assert sum(sizes) >= 127 and max(sizes) <= 16
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="page has-sidebar"><article><h1>Head</h1><p>Body</article></div>',
+    '<body class="comments-open"><div id="comments-open"><h1>Head</h1><p>Body</div>',
+    '<div class="share-prices"><h1>Head</h1><p>Body</div><div class="share-buttons">Tell all your friends</div>',
+    '<article><h1>Head</h1><div class="form-factor">Body</div></article>',
+    '<div class="sidebar"><article><h1>Head</h1><p>Body</article></div>',
+    '<form action=/><div>x</div><main><h1>Head</h1><p>Body</main></form>',
+    '<div class=content><h1>Head</h1><p>Body<section id=comments>' + "<p>A reader's long comment" * 20 + '</section></div>',
+    '<div class="sidebar-left"><article>A teaser</article></div><article><h1>Head</h1><p>Body text</article>',
+    '<article><h1>Head</h1><p>Body<ol class="comment-list"><li><article class="comment-body">' + "First! " * 50 + '</article></ol></article>'])
+def test_labels_do_not_drop_the_article(page):
+    assert main_text(page).replace("Body text", "Body") == "Head\n\nBody"
+
+
+def test_subheadings_of_all_pages_stay(spark, scratch):
+    page = "<nav>Home</nav><article><h1>{0}</h1><h2>Ingredients</h2><ul><li>{0} flour<li>water</ul><h2>Method</h2><p>Bake {0}.</article>"
+    assert extracted_texts(spark, [page.format(x) for x in "abcd"]) == [
+        f"{x}\n\nIngredients\n\n{x} flour\n\nwater\n\nMethod\n\nBake {x}." for x in "abcd"]
+
+
+def test_unclosed_quotes_and_tags():
+    assert main_text('<p>See <a href="x>link</a> and <a href="y">other</a> text') == "See link and other text"
+    assert main_text("<p>See <a href='x>link</a>") == "See link"
+    assert main_text('<p title="a > b">one<p title="<b>x</b>">two<p data-x=5">three') == "one\n\ntwo\n\nthree"
+    began = time.monotonic()
+    for piece in ('<a href="x>y</a> ', "<a b='", "<p ", "</ ", "<!- ", "<script", "<a b=\"'"):
+        main_text(piece * 100_000)
+    assert time.monotonic() - began < 30
+
+
+def test_long_groups_are_folded():
+    unit = [f"t{i}" for i in range(40)]
+    parts, members = folded([Part(x) for x in ["a", *unit * 5, "b"]])
+    assert [x.place for x in parts] == ["a", f"({' '.join(unit)})+", "b"] and members[1] == list(range(1, 201))
