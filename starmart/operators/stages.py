@@ -58,6 +58,35 @@ def time_to_hire_by_recruiter(events: DataFrame) -> DataFrame:
     return spans.groupBy("recruiter").agg(F.count(F.lit(1)).alias("hires"), F.median("days").alias("median_days"))
 
 
+def recruiter_workload_by_month(events: DataFrame) -> DataFrame:
+    """Interviews held and offers made per recruiter and month."""
+    work = _dated(events).where(F.col("stage").isin("interview", "offer")).select(
+        "event_id", "recruiter", F.date_format("occurred_at", "yyyy-MM").alias("month"), "stage").distinct()
+    return work.groupBy("recruiter", "month").agg(
+        F.count_if(F.col("stage") == "interview").alias("interviews"), F.count_if(F.col("stage") == "offer").alias("offers"))
+
+
+# The stage that an application must have reached before another one.
+NEEDED_STAGES = {"offer": "interview", "hire": "offer", "decline": "offer"}
+
+
+def stage_event_anomalies(events: DataFrame) -> DataFrame:
+    """Events without the stage that must come first, or with a time before all events of that stage.
+
+    Where one of these times is missing the order is unknown, and only a missing stage counts. Events are summed up per
+    application before they are compared, so that one with very many events is no single task's work.
+    """
+    named = events.withColumn("stage", F.lower(strip("stage")))
+    reached = named.where(F.col("stage").isin(*set(NEEDED_STAGES.values()))).groupBy("fact_id", F.col("stage").alias("needed")).agg(
+        F.when(F.count_if(F.col("occurred_at").isNull()) == 0, F.min("occurred_at")).alias("first"))
+    needed = F.create_map(*(F.lit(x) for pair in NEEDED_STAGES.items() for x in pair))[F.col("stage")]
+    later = named.withColumn("needed", needed).where("needed is not null")
+    found = later.join(reached.withColumn("reached", F.lit(True)), ["fact_id", "needed"], "left")
+    kind = F.when(F.col("reached").isNull(), "without").when(F.col("occurred_at") < F.col("first"), "before")
+    found = found.withColumn("kind", kind).where("kind is not null").dropDuplicates(["event_id"])
+    return found.select("event_id", "fact_id", "stage", "occurred_at", F.concat_ws(" ", "stage", "kind", "needed").alias("anomaly"))
+
+
 HIRING_FUNNEL_SQL = """
 WITH e AS (SELECT fact_id, lower(trim(stage, E' \\t\\n\\r\\u00a0')) AS stage, occurred_at FROM application_stages
            WHERE stage IS NOT NULL AND occurred_at IS NOT NULL),
@@ -81,3 +110,19 @@ SELECT recruiter, count(*) AS hires,
        median(date_diff('day', CAST(start AS DATE), CAST(occurred_at AS DATE))) AS median_days
 FROM h JOIN i USING (fact_id) WHERE start <= occurred_at GROUP BY 1
 """
+
+RECRUITER_WORKLOAD_BY_MONTH_SQL = """
+WITH e AS (SELECT DISTINCT *, lower(trim(stage, E' \\t\\n\\r\\u00a0')) AS s FROM application_stages WHERE occurred_at IS NOT NULL)
+SELECT recruiter, strftime(occurred_at, '%Y-%m') AS month, count(DISTINCT event_id) FILTER (s = 'interview') AS interviews,
+       count(DISTINCT event_id) FILTER (s = 'offer') AS offers
+FROM e WHERE s IN ('interview', 'offer') GROUP BY 1, 2
+"""
+
+STAGE_EVENT_ANOMALIES_SQL = """
+WITH e AS (SELECT DISTINCT event_id, fact_id, lower(trim(stage, E' \\t\\n\\r\\u00a0')) AS stage, occurred_at
+           FROM application_stages WHERE stage IS NOT NULL),
+n AS (SELECT *, CASE stage WHEN 'offer' THEN 'interview' WHEN 'hire' THEN 'offer' WHEN 'decline' THEN 'offer' END AS needed FROM e),
+k AS (SELECT n.*, CASE WHEN count(x.event_id) = 0 THEN 'without' WHEN bool_and(coalesce(x.occurred_at > n.occurred_at, false)) THEN 'before' END AS kind
+      FROM n LEFT JOIN e x ON x.fact_id = n.fact_id AND x.stage = n.needed WHERE needed IS NOT NULL GROUP BY ALL)
+SELECT event_id, fact_id, stage, occurred_at, stage || ' ' || kind || ' ' || needed AS anomaly FROM k WHERE kind IS NOT NULL
+"""

@@ -13,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import analytics, cleaning, dimensions, identity, model, profiling, quality, stages
+from starmart.operators import (
+    analytics, cleaning, dimensions, history, identity, model, profiling, quality, repair, stages,
+)
 from starmart.operators.validation import accepted_lines, file_verdicts, quarantined_lines
 from starmart.plans.load import load_lines, rebuild
 from starmart.plans.mart import MartStore
+from starmart.plans.repair import repair as repair_mart
 from starmart.plans.reports import export_outputs
 from starmart.session import ensure_checkpoint_dir, work_dir
 from starmart.sources.tables import MART_SCHEMAS, TableFolder
@@ -269,6 +272,41 @@ def time_to_hire_by_recruiter(spark: SparkSession, folder: str) -> DataFrame:
     return stages.time_to_hire_by_recruiter(_tables(spark, folder).read("application_stages"))
 
 
+def recruiter_workload_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Interviews held and offers made per recruiter and month."""
+    return stages.recruiter_workload_by_month(_tables(spark, folder).read("application_stages"))
+
+
+def stage_event_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Events that contradict the other stages of their application."""
+    return stages.stage_event_anomalies(_tables(spark, folder).read("application_stages"))
+
+
+# -- candidates over time --------------------------------------------------
+
+distinct_candidates_by_period = _kpi(history.distinct_candidates_by_period)
+
+
+def candidate_name_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candidate's names with the time they were valid, written as a table."""
+    out = work_dir(spark, "name_versions")
+    history.name_versions(_accepted(spark, folder), _tables(spark, folder).read("dim_candidate")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+# -- reconciliation and repair ---------------------------------------------
+
+def reconcile_mart_with_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications that the mart lacks, holds more than once, or has from no file."""
+    return repair.reconciled(_accepted(spark, folder), _mart(spark, folder))
+
+
+def repair_hiring_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the stored mart in a working copy; return each fact's keys after merging and its outcome."""
+    judged = repair_mart(_working_store(spark, folder, "mart_repair"))
+    return judged.select("fact_id", "candidate_id", "technology_id", "seniority_id", "country_id", "outcome")
+
+
 # -- integrity checks ------------------------------------------------------
 
 check_not_null = _kpi(quality.null_counts)

@@ -45,7 +45,7 @@ COMMIT_SCHEMA = T.StructType([
 
 
 # Commit kinds whose attempt holds the whole visible content of the store.
-STARTING_KINDS = ("rebuild", "compact")
+STARTING_KINDS = ("rebuild", "compact", "repair")
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,7 @@ class CommittedFolders:
     def visible_attempts(self) -> tuple[list[str], bool]:
         """Attempt ids whose rows are visible, and whether the base is still visible.
 
-        A rebuild or a compaction starts over: it holds every visible row, so
+        A rebuild, a repair or a compaction starts over: it holds every visible row, so
         earlier attempts (and the attached base) are hidden from then on.
         """
         cs = self.commits()

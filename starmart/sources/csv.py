@@ -3,7 +3,8 @@
 Every file names its columns itself: they may come in any order and with
 further ones between them. All files are read in one scan as rows of plain text
 cells. The first row of a file is its header, which is looked up for each line of
-the file, so a value can never end up under another file's column.
+the file, so a value can never end up under another file's column. The widest header
+gives the number of cells; only lines of another width are counted field by field.
 
 Line numbers need no file in one task: a split is read in order by one task, so
 the position inside it comes from ``monotonically_increasing_id``; the lines of earlier
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.defaults import RAW_TEXT_COLUMNS
@@ -23,9 +24,6 @@ from starmart.defaults import RAW_TEXT_COLUMNS
 # Names that end in .csv, in any case.
 CSV_FILES = "*.[cC][sS][vV]"
 
-# No file may have more columns.
-MOST_COLUMNS = 40
-
 
 def normalize_header(name: F.Column) -> F.Column:
     """Header normalisation: strip (a byte order mark too), lower-case, every space becomes '_'."""
@@ -45,32 +43,37 @@ def read_application_csv(spark: SparkSession, paths: str | Sequence[str], inbox_
     With ``line_breaks`` a quoted value may hold line breaks; each file is then read by one
     task. With ``arrival`` the column ``received_at`` holds the file's modification time (UTC, whole seconds).
     """
-    cells = [f"_c{i}" for i in range(MOST_COLUMNS + 1)]
-    raw = (spark.read.schema(", ".join(f"{c} string" for c in cells))
+    def reader() -> DataFrameReader:
+        return spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", CSV_FILES)
+
+    paths = paths if isinstance(paths, str) else list(paths)
+    cells = [f"_c{i}" for i in range(_widest_header(reader().text(paths), sep))]
+    raw = (reader().schema(", ".join(f"{c} string" for c in [*cells, "_record"]))
            .option("header", False).option("sep", sep).option("quote", '"').option("escape", '"')
            .option("multiLine", line_breaks).option("mode", "PERMISSIVE")
-           .option("recursiveFileLookup", True).option("pathGlobFilter", CSV_FILES)
-           .csv(paths if isinstance(paths, str) else list(paths)))
+           .option("columnNameOfCorruptRecord", "_record").option("columnPruning", False).csv(paths))
     rows = raw.select(
         F.array(*cells).alias("_cells"),
-        F.col("_metadata.file_path").alias("_path"),
+        # The reader keeps the text of a line if it has more or fewer fields than there are cells.
+        F.coalesce(_fields("_record", sep), F.lit(len(cells))).alias("_fields"),
+        _decoded(F.col("_metadata.file_path")).alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("_modified"),
         F.monotonically_increasing_id().alias("_pos"))
     per_split = rows.groupBy("_path", "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"), F.min_by("_cells", "_pos").alias("_header"))
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"),
+        F.min_by(F.struct("_cells", "_fields"), "_pos").alias("_header"))
     file = Window.partitionBy("_path").orderBy("_block")
-    header = F.transform(F.first("_header").over(file), normalize_header)
-    width = F.array_max(F.transform(header, lambda name, i: F.when(name.isNotNull(), i + 1)))
+    header = F.first("_header").over(file)
     splits = per_split.select(
-        "_path", "_block", "_first", header.alias("_names"), width.alias("_width"),
+        "_path", "_block", "_first", F.transform(header["_cells"], normalize_header).alias("_names"),
+        header["_fields"].alias("_width"),
         F.coalesce(F.sum("_n").over(file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     splits = splits.select("_path", "_block", "_first", "_offset", "_width", *(
         _checked(F.array_position("_names", F.lit(c)).cast("int"), lambda at: at > 0, F.concat(
             F.lit(f"application file lacks the required column {c}: "), "_path")).alias(f"_at_{c}") for c in required))
     lines = rows.join(splits, ["_path", "_block"])
-    beyond = F.exists(F.slice("_cells", F.col("_width") + 1, MOST_COLUMNS + 1), lambda cell: cell.isNotNull())
-    number = _checked((F.col("_offset") + F.col("_pos") - F.col("_first")).cast("int"), lambda _: ~beyond, F.concat(
+    number = _checked((F.col("_offset") + F.col("_pos") - F.col("_first")).cast("int"), lambda _: F.col("_fields") <= F.col("_width"), F.concat(
         F.lit("application file has a line with more fields than its header: "), "_path"))
     seconds = F.unix_seconds("_modified")
     received = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
@@ -81,6 +84,24 @@ def read_application_csv(spark: SparkSession, paths: str | Sequence[str], inbox_
     return lines.where("line_no > 0")
 
 
+def _fields(line: str, sep: str) -> F.Column:
+    """The number of fields of a line; separators inside quotes are none."""
+    plain = F.regexp_replace(line, '"[^"]*"', "")
+    return F.length(plain) - F.length(F.replace(plain, F.lit(sep), F.lit(""))) + 1
+
+
+def _widest_header(lines: DataFrame, sep: str) -> int:
+    """The most fields in the first line of any file; 1 if there are no lines."""
+    placed = lines.select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("pos"))
+    first = placed.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "pos").alias("line"))
+    return first.agg(F.max(_fields("line", sep))).first()[0] or 1
+
+
+def _decoded(path: F.Column) -> F.Column:
+    """The plain path; a plus sign stands for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def _checked(value: F.Column, valid, message: F.Column) -> F.Column:
     return F.when(valid(value), value).otherwise(F.raise_error(message).cast("int"))
 

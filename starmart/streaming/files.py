@@ -10,6 +10,7 @@ micro-batch handlers of ``starmart.streaming.intake``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +38,11 @@ def raw_lines_of(spark: SparkSession, files: DataFrame, inbox_root: str) -> Data
     The list holds one row per file of one micro-batch (bounded by the
     trigger's file limit), so it is collected to pass the paths to the reader.
     """
-    listed = [r["path"] for r in files.select("path").collect()]
+    # The reader takes paths as patterns.
+    listed = [re.sub(r"([\\*?\[\]{}])", r"\\\1", r["path"]) for r in files.select("path").collect()]
     if not listed:
         return None
-    return read_application_csv(spark, listed, inbox_root=inbox_root, arrival=True)
+    return read_application_csv(spark, listed, inbox_root=inbox_root, line_breaks=True, arrival=True)
 
 
 def from_csv_files(spark: SparkSession, inbox_root: str, handler: Handler) -> Handler:

@@ -81,3 +81,39 @@ def test_a_corrected_file_loads_once(spark, scratch):
     assert load() == 1 and load() == 0
     deliver(f"{scratch}/in", "1.csv", list(CSV_HEADER), LINE, LINE)
     assert load() == 2 and load() == 0
+
+
+def test_names_with_spaces_and_brackets_for_batch_and_stream(spark, scratch):
+    inbox = f"{scratch}/in box+1"
+    names = ["a b.csv", "c[1].csv", "é {x}/100%.csv"]
+    for i, name in enumerate(names):
+        deliver(inbox, name, list(CSV_HEADER), LINE | {"Last Name": "de\nla; Cruz"}, at=1_700_000_000 + i)
+    rows = read_application_csv(spark, inbox, inbox_root=inbox, line_breaks=True).collect()
+    assert sorted((r.source_file, r.last_name) for r in rows) == [(n, "de\nla; Cruz") for n in names]
+    store = MartStore(spark, f"{scratch}/mart")
+    assert stream_csv_inbox_to_mart(spark, inbox, store, f"{scratch}/work").count() == 3
+    assert sorted(r.source_file for r in MartStore(spark, store.root).file_ledger().collect()) == names
+
+
+def test_required_columns_far_to_the_right(spark, scratch):
+    wide = [f"Note {i}" for i in range(59)]
+    deliver(scratch, "wide.csv", [*wide, *CSV_HEADER], LINE)
+    deliver(scratch, "narrow.csv", list(CSV_HEADER), LINE | {"Email": "b;o@x.org"})
+    rows = read_application_csv(spark, scratch, inbox_root=scratch).collect()
+    assert sorted((r.source_file, r.email, r.technical_interview_score) for r in rows) == [
+        ("narrow.csv", "b;o@x.org", "8"), ("wide.csv", "ana@x.org", "8")]
+
+
+@pytest.mark.parametrize("end", [";", ";;", ';""', ";;x"])
+def test_every_extra_field_fails(spark, scratch, end):
+    deliver(scratch, "1.csv", list(CSV_HEADER), LINE, end=end)
+    deliver(scratch, "2.csv", ["More", *CSV_HEADER], LINE)
+    with pytest.raises(Exception, match="more fields than its header.*1.csv"):
+        read_application_csv(spark, scratch).collect()
+
+
+def test_short_lines_end_in_nulls(spark, scratch):
+    with open(f"{scratch}/1.csv", "w", encoding="utf-8") as file:
+        file.write(";".join(CSV_HEADER) + "\nAna;Ruiz;ana@x.org\n")
+    row, = read_application_csv(spark, scratch).collect()
+    assert (row.email, row.country, row.line_no) == ("ana@x.org", None, 1)

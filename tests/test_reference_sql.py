@@ -11,7 +11,9 @@ from collections import Counter
 import duckdb
 import pytest
 
-from starmart.operators import analytics, cleaning, dimensions, profiling, quality, stages, validation
+from starmart.operators import (
+    analytics, cleaning, dimensions, history, profiling, quality, repair, stages, validation,
+)
 from starmart.plans import jobs, load
 
 CASES = {
@@ -62,6 +64,12 @@ CASES = {
     "repeat_applicant_outcomes": (jobs.repeat_applicant_outcomes, analytics.REPEAT_APPLICANT_OUTCOMES_SQL),
     "hiring_funnel": (jobs.hiring_funnel, stages.HIRING_FUNNEL_SQL),
     "time_to_hire_by_recruiter": (jobs.time_to_hire_by_recruiter, stages.TIME_TO_HIRE_BY_RECRUITER_SQL),
+    "reconcile_mart_with_files": (jobs.reconcile_mart_with_files, repair.RECONCILE_MART_WITH_FILES_SQL),
+    "repair_hiring_mart": (jobs.repair_hiring_mart, repair.REPAIR_HIRING_MART_SQL),
+    "candidate_name_versions": (jobs.candidate_name_versions, history.CANDIDATE_NAME_VERSIONS_SQL),
+    "distinct_candidates_by_period": (jobs.distinct_candidates_by_period, history.DISTINCT_CANDIDATES_BY_PERIOD_SQL),
+    "recruiter_workload_by_month": (jobs.recruiter_workload_by_month, stages.RECRUITER_WORKLOAD_BY_MONTH_SQL),
+    "stage_event_anomalies": (jobs.stage_event_anomalies, stages.STAGE_EVENT_ANOMALIES_SQL),
     "series_technology": (jobs.series_technology, analytics.SERIES_TECHNOLOGY_SQL),
     "series_year": (jobs.series_year, analytics.SERIES_YEAR_SQL),
     "series_yoe_band": (jobs.series_yoe_band, analytics.SERIES_YOE_BAND_SQL),
