@@ -63,7 +63,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the words it shares with benchmark items in longer passages, and those items."""
     docs = _table(spark, tables_dir, "documents")
     found = decontamination.benchmark_matches(docs, _table(spark, tables_dir, "benchmark"), ["doc_id"])
-    items = F.array_sort(F.array_distinct(F.expr("transform(matches, m -> cast(m.item_id as string))")))
+    items = F.array_sort(F.array_distinct(F.expr("cast(flatten(matches.item_ids) as array<string>)")))
     return found.select(
         "row.doc_id", "n_words", decontamination.words_hit("matches").alias("n_hit"),
         F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
