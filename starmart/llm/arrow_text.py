@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 SLICE_BYTES = 1 << 20
 
@@ -24,6 +26,11 @@ _SHIFT = np.uint64(32)
 _LONG_WORD = 32
 
 
+def with_row(rows: DataFrame, columns: str, first: str = "row") -> T.StructType:
+    """The schema of column ``first`` of ``rows``, whatever names it holds, and of further ``columns``."""
+    return T.StructType([rows.schema[first], *T.StructType.fromDDL(columns)])
+
+
 def byte_table(ranges: Iterable[tuple[int, int]]) -> np.ndarray:
     """256 flags, true for the bytes of the inclusive ``ranges``."""
     table = np.zeros(256, bool)

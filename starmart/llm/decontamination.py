@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrow_text import plain_words, slices
+from starmart.llm.arrow_text import plain_words, slices, with_row
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 32 << 20
@@ -172,7 +172,6 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, columns: list[str]
     chosen = [F.col(f"`{c}`") for c in columns or docs.columns]
     rows = docs.select(F.struct(*chosen).alias("row"), F.col(f"`{text_column}`").alias("text"),
                        F.expr(f"cast(array() as {kind})").alias("earlier"))
-    row_type = rows.schema["row"].dataType.simpleString()
     for n in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == n).toArrow().combine_chunks()
         ids, texts = block.column("item_id"), block.column("text")
@@ -181,7 +180,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, columns: list[str]
         last = n == n_blocks - 1
         rows = rows.mapInArrow(
             _scan(queries, ids, not last),
-            f"row {row_type}, n_words long, earlier {kind}, found {kind}" + ", text string" * (not last))
+            with_row(rows, f"n_words long, earlier {kind}, found {kind}" + ", text string" * (not last)))
         rows = rows.select("row", "n_words", *["text"] * (not last), F.concat("earlier", "found").alias("earlier"))
     return rows.withColumnRenamed("earlier", "matches")
 

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrow_text import SLICE_BYTES, slices, text_buffer
+from starmart.llm.arrow_text import SLICE_BYTES, slices, text_buffer, with_row
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
@@ -242,5 +242,4 @@ def predict(docs: DataFrame, model: LanguageModel, columns: list[str] | None = N
                     [part.column("row"), pa.array(names[best], pa.string()), pa.array(chance)],
                     ["row", "lang_pred", "score"])
 
-    kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(run, f"row {kind}, lang_pred string, score double")
+    return rows.mapInArrow(run, with_row(rows, "lang_pred string, score double"))

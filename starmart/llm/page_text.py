@@ -32,6 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.arrow_text import with_row
 from starmart.session import work_dir
 
 # Elements whose content is never text of the page.
@@ -414,7 +415,6 @@ def extracted(pages: DataFrame, html_column: str = "html", url_column: str = "ur
     chosen = [F.col(f"`{c}`") for c in columns or pages.columns if c != html_column]
     rows = pages.select(F.struct(*chosen, F.lit(None).cast("int").alias("_")).alias("row"),
                         F.col(f"`{html_column}`").alias("html"), host.alias("host"))
-    kind = rows.schema["row"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[Part, ...]] = {}
@@ -428,4 +428,4 @@ def extracted(pages: DataFrame, html_column: str = "html", url_column: str = "ur
                 texts.append(main_text(html, known[host]))
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
-    return rows.join(host_wrappers(rows), "host").mapInArrow(run, f"row {kind}, text string")
+    return rows.join(host_wrappers(rows), "host").mapInArrow(run, with_row(rows, "text string"))

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrow_text import NOT_SPACE, slices, text_buffer, word_spans
+from starmart.llm.arrow_text import NOT_SPACE, slices, text_buffer, with_row, word_spans
 
 LEAST_WORDS = 6
 LEAST_REPEATS = 4
@@ -249,8 +249,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             fields = pa.StructArray.from_arrays([pa.array(x) for x in (at - bounds[text], size, period)], ["start", "length", "period"])
             offsets = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [part.column("row"), pa.array(np.diff(bounds), pa.int64()), pa.ListArray.from_arrays(offsets, fields),
-                 pc.binary_join(kept, " ")], ["row", "n_words", "runs", "collapsed"])
+                [part.column("row"), pa.array(np.diff(bounds), pa.int64()), pc.binary_join(kept, " "),
+                 pa.ListArray.from_arrays(offsets, fields)], ["row", "n_words", "collapsed", "runs"])
 
 
 def periodic_runs(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -264,9 +264,8 @@ def periodic_runs(docs: DataFrame, text_column: str = "text") -> DataFrame:
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_column]
     rows = docs.select(F.struct(*others, F.lit(None).cast("int").alias("_")).alias("row"),
                        F.col(f"`{text_column}`").alias("text"))
-    kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(_read, f"row {kind}, n_words long, "
-                                  "runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed string")
+    return rows.mapInArrow(_read, with_row(rows, "n_words long, collapsed string, "
+                                            "runs array<struct<start: bigint, length: bigint, period: bigint>>"))
 
 
 def run_digests(found: DataFrame) -> DataFrame:

@@ -28,11 +28,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrow_text import sequence_hashes, slices, text_buffer, word_hashes, word_spans
+from starmart.llm.arrow_text import sequence_hashes, slices, text_buffer, with_row, word_hashes, word_spans
 
 WINDOW_WORDS = 35
 
-SLICES_PER_PARTITION = 4
+# About so much text is one slice, and the hashes of so much are one bucket.
+SLICE_TEXT_BYTES = 8 << 20
+BUCKET_TEXT_BYTES = 16 << 20
 # A hash is sent without its first byte, which its bucket tells.
 _SENT_BYTES = 7
 _LEAST_BUCKET_BITS = 8
@@ -176,10 +178,9 @@ def without_repeats(docs: DataFrame, text_column: str = "text", window: int = WI
     empty text has no words; a text shorter than a window keeps all; repeated rows
     count as documents of their own, and no column name can clash.
     """
-    spark = docs.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_slices = SLICES_PER_PARTITION * partitions
-    bucket_bits = max(_LEAST_BUCKET_BITS, (partitions - 1).bit_length())
+    text_bytes = docs.agg(F.sum(F.octet_length(F.col(f"`{text_column}`")))).first()[0] or 0
+    n_slices = 1 + text_bytes // SLICE_TEXT_BYTES
+    bucket_bits = max(_LEAST_BUCKET_BITS, (text_bytes // BUCKET_TEXT_BYTES).bit_length())
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_column]
     rows = docs.select(F.struct(*others, F.lit(None).cast("int").alias("_")).alias("row"),
                        F.col(f"`{text_column}`").alias("text"))
@@ -187,6 +188,5 @@ def without_repeats(docs: DataFrame, text_column: str = "text", window: int = WI
     sent = rows.groupBy("slice").applyInArrow(
         _window_hashes(window, bucket_bits), "bucket int, slice long, hashes binary")
     confirmed = sent.groupBy("bucket").applyInArrow(_confirmed(bucket_bits), "slice long, hashes binary")
-    kind = rows.schema["row"].dataType.simpleString()
     return rows.groupBy("slice").cogroup(confirmed.groupBy("slice")).applyInArrow(
-        _locate(window), f"row {kind}, kept string, n_words long, n_removed long")
+        _locate(window), with_row(rows, "kept string, n_words long, n_removed long"))

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.arrow_text import with_row
 from starmart.operators.components import connected_components
 from starmart.session import work_dir
 
@@ -63,7 +64,7 @@ def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["id", "bits"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, bits long")
+    return rows.mapInArrow(run, with_row(rows, "bits long", "id"))
 
 
 def _groups(classes: DataFrame, max_distance: int) -> DataFrame:
@@ -172,8 +173,9 @@ def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_col
     spark = docs.sparkSession
     folder = work_dir(spark, "simhash")
     # Hashes pass over nulls, so where they stand is hashed too.
-    row_hash = F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), row_hash.alias("row_hash"))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    row_hash = F.xxhash64(*columns, *(c.isNull() for c in columns))
+    rows = docs.select(F.struct(*columns).alias("row"), row_hash.alias("row_hash"))
     own_id = F.col("row").getField(id_column)
     order = F.struct(own_id.isNull().alias("missing"), own_id.alias("id"), F.col("row_hash").alias("row_hash"))
     named = rows.select(order.alias("id"), F.col("row").getField(text_column).alias("text"))

@@ -36,6 +36,8 @@ AIMED_RECALL = 0.97
 MEASURED_QUERIES = 200
 
 BLOCK_ROWS = 4096
+# No table of distances, and no batch of queries sent to lists, takes more memory; a single query may.
+BATCH_BYTES = 16 << 20
 COLUMN_BLOCK = 16
 # Larger values abandon later and miss less.
 SIGNIFICANCE = 2.1
@@ -52,6 +54,11 @@ class ListIndex:
     def distances(self, vectors: np.ndarray) -> np.ndarray:
         return (self.centres ** 2).sum(axis=1) - 2 * vectors @ self.centres.T
 
+    def nearest(self, vectors: np.ndarray) -> np.ndarray:
+        """The list of each vector."""
+        parts = [self.distances(x).argmin(axis=1) for x in bounded_slices(vectors, len(self.centres))]
+        return np.concatenate([np.zeros(0, np.int64), *parts])
+
     def probes(self, vectors: np.ndarray, neighbours: int) -> list[np.ndarray]:
         """The lists that each query visits: the nearest ones, and more until they hold enough vectors."""
         order = np.argsort(self.distances(vectors), axis=1, kind="stable")
@@ -64,11 +71,17 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def bounded_slices(vectors: np.ndarray, numbers: int) -> Iterator[np.ndarray]:
+    """Row slices for which ``numbers`` 8-byte numbers a row fit ``BATCH_BYTES``."""
+    step = max(1, BATCH_BYTES // (8 * max(1, numbers)))
+    return (vectors[at:at + step] for at in range(0, len(vectors), step))
+
+
 def fit_centres(sample: np.ndarray, n_lists: int, rounds: int = 8) -> np.ndarray:
     """Centres of ``n_lists`` groups by Lloyd's method; an empty group keeps its centre."""
     centres = sample[np.random.default_rng(5).permutation(len(sample))[:n_lists]].copy()
     for _ in range(rounds):
-        nearest = np.argmin((centres ** 2).sum(axis=1) - 2 * sample @ centres.T, axis=1)
+        nearest = ListIndex(centres, np.zeros(0), 1).nearest(sample)
         counts = np.bincount(nearest, minlength=len(centres))
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, sample)
@@ -85,7 +98,7 @@ def needed_visits(index: ListIndex, sample: np.ndarray, neighbours: int) -> int:
     queries = sample[:MEASURED_QUERIES]
     apart = (sample ** 2).sum(axis=1) - 2 * queries @ sample.T
     nearest = np.argsort(apart, axis=1, kind="stable")[:, :neighbours + 1]
-    held_by = index.distances(sample).argmin(axis=1)
+    held_by = index.nearest(sample)
     visit = np.argsort(np.argsort(index.distances(queries), axis=1, kind="stable"), axis=1)
     visits = np.take_along_axis(visit, held_by[nearest], axis=1)
     return int(np.quantile(visits, AIMED_RECALL, method="higher")) + 1
@@ -164,7 +177,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, id_column: str = "vec_id",
     Queries are the rows for which the condition ``is_query`` (on column ``id``) holds; the
     candidates are all other rows. The score is the Euclidean distance, ties go to the
     smaller id, and a query has fewer neighbours only if there are no more vectors.
-    Vectors that are null, zero, or hold a null or non-finite component take no part.
+    Vectors that are null, zero, or hold a null or non-finite component take no part, nor do those
+    whose length is not the most common one.
     """
     spark = vectors.sparkSession
     rows = usable(vectors, id_column, vector_column)
@@ -182,7 +196,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, id_column: str = "vec_id",
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nearest = index.distances(_matrix(batch.column("vector"))).argmin(axis=1) if batch.num_rows else []
+            nearest = index.nearest(_matrix(batch.column("vector"))) if batch.num_rows else []
             yield batch.append_column("list", pa.array(nearest, pa.int64()))
 
     folder = work_dir(spark, "vector-lists")
@@ -193,11 +207,17 @@ def nearest_neighbours(vectors: DataFrame, is_query, id_column: str = "vec_id",
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = index.probes(_matrix(batch.column("vector")), neighbours + 1) if batch.num_rows else []
-            which = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(which)), batch.column("vector").take(pa.array(which)),
-                 pa.array(np.concatenate([np.zeros(0, np.int64), *lists]).astype(np.int64))], ["id", "vector", "list"])
+            # A query goes to all lists at most, each time with its vector.
+            at, vectors = 0, _matrix(batch.column("vector")) if batch.num_rows else np.zeros((0, n_dims))
+            for part in bounded_slices(vectors, len(centres) * (n_dims + 2)):
+                yield from probed(batch.slice(at, len(part)), index.probes(part, neighbours + 1))
+                at += len(part)
+
+    def probed(queries: pa.RecordBatch, lists: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        which = pa.array(np.repeat(np.arange(len(lists)), [len(x) for x in lists]))
+        yield pa.RecordBatch.from_arrays(
+            [queries.column("id").take(which), queries.column("vector").take(which),
+             pa.array(np.concatenate(lists).astype(np.int64))], ["id", "vector", "list"])
 
     def blocks(frame: DataFrame, turned: np.ndarray | None) -> DataFrame:
         sizes = frame.groupBy("list").agg((F.count(F.lit(1)) / BLOCK_ROWS).alias("full"))

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.arrow_text import with_row
 from starmart.session import work_dir
 
 COMPONENTS = 16
@@ -229,7 +230,6 @@ def whitened(vectors: DataFrame, model: Whitening) -> DataFrame:
 
     ``deviation`` is the exact squared distance between n times the vector and the sum of all n.
     """
-    kind = vectors.schema["row"].dataType.simpleString()
     shared = vectors.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,4 +239,4 @@ def whitened(vectors: DataFrame, model: Whitening) -> DataFrame:
                 [batch.column("row"), pa.array(list(shared.value.whitened(rows)), pa.list_(pa.float64())),
                  pa.array(_square_sums(shared.value.from_mean(rows)), pa.int64())], ["row", "whitened", "deviation"])
 
-    return vectors.mapInArrow(run, f"row {kind}, whitened array<double>, deviation long")
+    return vectors.mapInArrow(run, with_row(vectors, "whitened array<double>, deviation long"))

@@ -14,8 +14,8 @@ def test_stages(spark, scratch):
     rows = [(i, text(120)) for i in range(20)]
     rows += [(20, rows[0][1]), (21, f"{text(80)}\n{passage} {text(40)}"), (22, f"{text(90)} {passage}"), (23, f"{text(50)} {secret}"),
              (24, None), (25, "12 34"), (26, "")]
-    docs = spark.createDataFrame([(i, t, "en" if i % 4 else None, "s", len(t or "")) for i, t in rows],
-                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs = spark.createDataFrame([(i, t, "en" if i % 4 else None, "s", len(t or ""), i, "x") for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long, lang_pred int, `a.b` string")
     docs.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, secret)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     kept, sizes = spark.read.parquet(f"{scratch}/documents.parquet"), []
@@ -23,6 +23,7 @@ def test_stages(spark, scratch):
         stage(spark, kept, scratch).write.parquet(f"{scratch}/{number}")
         kept = spark.read.parquet(f"{scratch}/{number}")
         assert kept.columns == docs.columns
+        assert all((r.lang_pred, r["a.b"]) == (r.doc_id, "x") for r in kept.collect())
         sizes.append({r.doc_id: r.text for r in kept.collect()})
     everything = set(range(27))
     assert set(sizes[0]) == everything - {24, 25, 26} and set(sizes[1]) == set(sizes[0]) - {20}
