@@ -30,7 +30,8 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     told = told.where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return told.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    columns = {"lang": F.coalesce("row.lang", "lang_pred")}
+    return told.select(*(columns.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
