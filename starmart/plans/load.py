@@ -69,6 +69,12 @@ def _new_max_ids(tops: dict[str, int], written: dict[str, DataFrame]) -> dict[st
     return out
 
 
+def only_new_texts(keyed: DataFrame) -> DataFrame:
+    """Looked-up lines with natural keys and names only where the lookup missed; nothing else needs them again."""
+    texts = {label: key for _, key, label in LABEL_DIMENSIONS} | dict.fromkeys(("email", "first_name", "last_name"), "candidate_id")
+    return keyed.withColumns({text: F.when(F.col(key).isNull(), F.col(text)) for text, key in texts.items()})
+
+
 def new_keys_of(keyed: DataFrame, tops: dict[str, int], label_order: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Dimension rows for the natural keys whose stored lookup missed, numbered above ``tops``.
 
@@ -144,7 +150,7 @@ def load_lines(store: MartStore, rows: DataFrame, skip_seen_files: bool = False,
     lines, rejected = _stage(store, load, attempt, clean_applications(rows), skip_seen_files, retry_rejected)
     # Look the stored keys up first: a line whose lookup misses carries a new key, so
     # the dimensions are joined once and only the new keys are numbered and joined again.
-    keyed = lookup_keys(lines, mart).checkpoint()
+    keyed = only_new_texts(lookup_keys(lines, mart)).checkpoint()
     additions = new_keys_of(keyed, tops, label_order)
     appended = {name: conform(store.write(name, load, attempt, conform(df, MART_SCHEMAS[name])),
                               MART_SCHEMAS[name])

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import clean_applications
 from starmart.operators.validation import accepted_lines
-from starmart.plans.load import load_lines, rebuild
+from starmart.operators.dimensions import lookup_keys
+from starmart.plans.load import load_lines, only_new_texts, rebuild
 from starmart.plans.mart import MartStore
 from starmart.sources.tables import TableFolder
 
@@ -130,3 +131,12 @@ def test_commits_record_current_max_ids(spark, sf001, scratch):
     rebuild(store, rows)
     recorded = MartStore(spark, store.root, base).commits()[-1].max_ids
     assert recorded["fact_hiring"] == store.read("fact_hiring").count()
+
+
+def test_texts_of_known_keys_are_dropped(spark, sf001):
+    base = TableFolder(spark, sf001)
+    lines = accepted_lines(clean_applications(base.application_rows()))
+    found = only_new_texts(lookup_keys(lines, base.mart())).agg(*(
+        F.count_if(F.col(key).isNull() != F.col(text).isNotNull()).alias(text) for key, text in (
+            ("candidate_id", "email"), ("candidate_id", "last_name"), ("technology_id", "technology"), ("country_id", "country")))).first()
+    assert tuple(found) == (0, 0, 0, 0)
