@@ -39,3 +39,13 @@ def test_few_and_odd_vectors(spark):
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [
         (0, 1, 2, 1.0), (0, 2, 1, 2 ** 0.5)]
     assert vector_search.nearest_neighbours(spark.createDataFrame(rows[3:], SCHEMA), "id % 100 = 0").collect() == []
+
+
+def test_no_table_of_distances_or_batch_of_queries_is_large(monkeypatch):
+    monkeypatch.setattr(vector_search, "BATCH_BYTES", 4096)
+    vectors = np.random.default_rng(2).normal(size=(100, 4))
+    parts = list(vector_search.bounded_slices(vectors, 64))
+    assert all(8 * 64 * len(x) <= 4096 for x in parts) and np.array_equal(np.concatenate(parts), vectors)
+    assert [len(x) for x in vector_search.bounded_slices(vectors[:3], 10_000)] == [1, 1, 1], "one row at least"
+    index = vector_search.ListIndex(vectors[:40], np.ones(40, int), 1)
+    assert np.array_equal(index.nearest(vectors), index.distances(vectors).argmin(axis=1))
