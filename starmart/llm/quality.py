@@ -1,13 +1,17 @@
 """Document quality by co-training on two views.
 
 One classifier reads the text, another only the metadata (source, language,
-length). Labels are scarce, so both are fitted in rounds: each gives the other the
-labels it is most confident of, for documents without one. At the end both are
-calibrated on labelled documents set aside, and their calibrated views are combined.
+length). Labels are scarce, so the views teach each other in rounds: each judges
+all documents without a label, and hands every label it is confident of to the other.
+
+A view adds up two parts for each feature: a weight fitted to the labelled documents,
+and how much more often the feature comes with one label than with the other among
+all labels given so far. The second part needs only sums, which Spark makes, so it
+grows with the corpus while the driver holds two numbers a feature. At the end both
+views are calibrated on labelled documents set aside, and combined.
 
 Both views use binary features with hashed numbers. The text view has the words
 and bands of a few shares, such as those of repeated words or symbols.
-Fitting reads a bounded sample; scoring covers all documents in one pass.
 """
 
 from __future__ import annotations
@@ -23,20 +27,22 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrow_text import byte_table, plain_words, slices, text_buffer, word_hashes, word_spans
 from starmart.llm.language_id import follow_the_leader
+from starmart.session import work_dir
 
 FEATURES = 1 << 18
 METADATA = ("source", "lang", "n_chars")
 
-# At most about so many labelled and unlabelled documents are used to fit.
+# The weights are fitted to at most about so many labelled documents.
 LABELLED_ROWS = 4000
-UNLABELLED_ROWS = 4000
 
 ROUNDS = 3
 EPOCHS = 3
 LASSO = 0.5
+RIDGE = 0.05
+# A view hands on a label that it holds for so likely, and for at most half as likely to be wrong as any label of the kind.
 CONFIDENT = 0.95
-# New labels that a view may give the other in one round, the surest first.
-EXCHANGED_ROWS = 500
+# Documents that a feature must be seen in before its share counts much.
+LEAST_SEEN = 2
 
 _BANDS = 20
 _SYMBOLS = byte_table([(0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E)])
@@ -102,49 +108,99 @@ def _fitted(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 
 
 def _combined(views: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Intercept and a weight for each view, by Newton steps of a slightly ridged logistic regression."""
-    x = np.column_stack([np.ones(len(labels)), views])
-    mix, ridge = np.zeros(x.shape[1]), np.diag([1e-3, *[1e-2] * views.shape[1]])
-    for _ in range(30):
-        chance = 1 / (1 + np.exp(-np.clip(x @ mix, -30, 30)))
-        slope = x.T @ (labels - chance) - ridge @ mix
-        mix += np.linalg.solve((x * (chance * (1 - chance))[:, None]).T @ x + ridge, slope)
-    return mix
+    """Intercept and a weight for each view, by damped Newton steps of a ridged logistic regression."""
+    spread = views.std(axis=0)
+    scale = np.concatenate([[1.0], np.where(spread > 0, spread, 1.0)])
+    x = np.column_stack([np.ones(len(labels)), views]) / scale
+    mix, ridge = np.zeros(x.shape[1]), np.array([1e-3, *[RIDGE] * views.shape[1]])
 
+    def loss(weights: np.ndarray) -> float:
+        return np.logaddexp(0, (1 - 2 * labels) * (x @ weights)).sum() + (ridge * weights ** 2).sum() / 2
 
-def co_trained(text: list[np.ndarray], metadata: list[np.ndarray], labels: np.ndarray) -> QualityModel:
-    """Fit both views to rows whose label is 0, 1, or -1 if unknown.
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-np.clip(x @ mix, -30, 30)))
+        slope = x.T @ (labels - chance) - ridge * mix
+        step = np.linalg.solve((x * (chance * (1 - chance))[:, None]).T @ x + np.diag(ridge), slope)
+        while loss(mix + step) > loss(mix) and np.abs(step).max() > 1e-9:
+            step /= 2
+        mix += step
+    return mix / scale
+
+
+class _CoTraining:
+    """The two views of one target: what the labelled documents and the labels given so far tell."""
+
+    def __init__(self, views: tuple[list[np.ndarray], list[np.ndarray]], labels: np.ndarray):
+        known = np.flatnonzero(labels >= 0)
+        self.views, self.labels = [[rows[i] for i in known] for rows in views], labels[known]
+        self.share = np.clip(self.labels.mean() if len(known) else 0.5, 1e-9, 1 - 1e-9)
+        self.learns = len(np.unique(self.labels)) == 2
+        if not self.learns:
+            return
+        aside = np.zeros(len(known), bool)
+        for label in (0, 1):
+            aside[np.flatnonzero(self.labels == label)[4::5]] = True
+        self.judged = aside if len(np.unique(self.labels[aside])) == 2 else ~aside
+        taught = np.flatnonzero(~aside)
+        self.fitted = [_fitted([rows[i] for i in taught], self.labels[taught]) for rows in self.views]
+        # Documents with each label, in all (the last place) and with each feature.
+        self.own = np.zeros((2, 2, FEATURES + 1), np.int64)
+        for view, rows in enumerate(self.views):
+            for i in taught:
+                self.own[view, self.labels[i], [*rows[i], FEATURES]] += 1
+        self.learn(np.zeros_like(self.own))
+
+    def learn(self, given: np.ndarray) -> None:
+        """Weigh both views anew, with the sums of the labels that each was ``given`` by the other."""
+        self.weights, self.starts = [], []
+        for rows, fitted, seen in zip(self.views, self.fitted, self.own + given):
+            share = seen[:, :-1].sum(axis=0) / seen[:, -1].sum()
+            lift = np.log((seen[:, :-1] + LEAST_SEEN) / (seen[:, -1:] * share + LEAST_SEEN))
+            parts = fitted, (lift[1] - lift[0]).astype(np.float32)
+            mix = _combined(self._scored(rows, parts)[self.judged], self.labels[self.judged])
+            self.weights.append((mix[1] * parts[0] + mix[2] * parts[1]).astype(np.float32))
+            self.starts.append(mix[0])
+
+    @staticmethod
+    def _scored(rows: list[np.ndarray], weights: tuple) -> np.ndarray:
+        return np.array([[w[x].sum(dtype=np.float64) for w in weights] for x in rows])
+
+    def model(self) -> QualityModel:
+        """Without labelled documents of both kinds the model gives every document the share of 1."""
+        if not self.learns:
+            none = np.zeros(FEATURES, np.float32)
+            return QualityModel(none, none, np.array([np.log(self.share / (1 - self.share)), 0, 0]))
+        scores = np.column_stack([self._scored(rows, (w,)) for rows, w in zip(self.views, self.weights)])
+        return QualityModel(*self.weights, _combined(scores[self.judged], self.labels[self.judged]))
+
+
+def _labels_given(docs: DataFrame, learners: list[_CoTraining]) -> np.ndarray:
+    """Sums of the labels that the views are confident of, over all ``docs``, for the other view of each learner."""
+    shape = (len(learners), 2, 2, FEATURES + 1)
+    shared = docs.sparkSession.sparkContext.broadcast([(x.weights, x.starts, x.share) for x in learners])
 
-    Without rows of both labels the model gives every document the share of 1.
-    """
-    known = labels >= 0
-    if len(np.unique(labels[known])) < 2:
-        share = np.clip(labels[known].mean() if known.any() else 0.5, 1e-9, 1 - 1e-9)
-        none = np.zeros(FEATURES, np.float32)
-        return QualityModel(none, none, np.array([np.log(share / (1 - share)), 0, 0]))
-    aside = np.zeros(len(labels), bool)
-    for label in (0, 1):
-        aside[np.flatnonzero(labels == label)[4::5]] = True
-    views = (text, metadata)
-    given = [np.where(aside, -1, labels) for _ in views]
-    judged = aside if len(np.unique(labels[aside])) == 2 else known
-
-    def fit() -> tuple[list[np.ndarray], list[np.ndarray]]:
-        weights = [_fitted([rows[i] for i in np.flatnonzero(own >= 0)], own[own >= 0])
-                   for rows, own in zip(views, given)]
-        return weights, [np.array([w[x].sum() for x in rows], np.float64) for w, rows in zip(weights, views)]
-
-    for _ in range(ROUNDS):
-        _, scores = fit()
-        for own, other in ((0, 1), (1, 0)):
-            mix = _combined(scores[own][judged, None], labels[judged])
-            chance = 1 / (1 + np.exp(-np.clip(mix[0] + mix[1] * scores[own], -30, 30)))
-            open_rows = np.flatnonzero((given[other] < 0) & ~known)
-            sure = open_rows[np.maximum(chance, 1 - chance)[open_rows] >= CONFIDENT]
-            sure = sure[np.argsort(-np.abs(chance[sure] - 0.5), kind="stable")][:EXCHANGED_ROWS]
-            given[other][sure] = chance[sure] > 0.5
-    weights, scores = fit()
-    return QualityModel(*weights, _combined(np.column_stack(scores)[judged], labels[judged]))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape, np.int64)
+        for batch in batches:
+            for part in slices(batch, "words"):
+                views = [_unpacked(part.column(c)) for c in ("words", "about")]
+                for target, (weights, starts, share) in enumerate(shared.value):
+                    for own in (0, 1):
+                        odds = _scores(weights[own], *views[own]) + starts[own]
+                        chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+                        features, bounds = views[1 - own]
+                        for label, doubt, usual in ((0, chance, share), (1, 1 - chance, 1 - share)):
+                            sure = doubt <= min(1 - CONFIDENT, usual / 2)
+                            found = sums[target, 1 - own, label]
+                            found[:-1] += np.bincount(features[np.repeat(sure, np.diff(bounds))], minlength=FEATURES)
+                            found[-1] += np.count_nonzero(sure)
+        at = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums.ravel()[at])], ["at", "n"])
+
+    found = docs.select("words", "about").mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    sums = np.zeros(np.prod(shape), np.int64)
+    sums[found.column("at").to_numpy()] = found.column("n").to_numpy()
+    return sums.reshape(shape)
 
 
 def _part(rows: DataFrame, n: int, salt: str) -> DataFrame:
@@ -153,31 +209,47 @@ def _part(rows: DataFrame, n: int, salt: str) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.lit(1 << 20)) < share * (1 << 20))
 
 
+def _packed(features: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.array([features[a:b].astype("<i4").tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+
+
+def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = text_buffer(column)
+    return np.frombuffer(data.tobytes(), "<i4"), bounds // 4
+
+
 def _read_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            features, bounds = text_features(part.column("text"))
-            packed = [features[a:b].astype("<i4").tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-            yield part.drop_columns(["text"]).append_column("features", pa.array(packed, pa.binary()))
+            about = metadata_features(*(part.column(c).to_pylist() for c in METADATA))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), _packed(*text_features(part.column("text"))), _packed(*about)],
+                ["doc_id", "words", "about"])
 
 
 def fit(docs: DataFrame, labels: DataFrame, targets: list[str]) -> dict[str, QualityModel]:
-    """A model for each of the 0/1 columns ``targets`` of ``labels``; null labels count as unknown."""
-    marked = _part(labels.select("doc_id", *targets), LABELLED_ROWS, "labelled")
-    rows = docs.select("doc_id", "text", *METADATA)
-    read = "doc_id long, source string, lang string, n_chars long"
-    known = rows.join(F.broadcast(marked), "doc_id").select(
-        "doc_id", "text", *METADATA, *(F.col(t).cast("int") for t in targets))
-    known = known.mapInArrow(_read_features, f"{read}, {', '.join(f'`{t}` int' for t in targets)}, features binary")
-    pool = _part(rows, UNLABELLED_ROWS, "pool").mapInArrow(_read_features, f"{read}, features binary")
-    known, pool = (sorted(x.toArrow().to_pylist(), key=lambda x: (x["doc_id"], x["features"])) for x in (known, pool))
-    ids = {x["doc_id"] for x in known}
-    sample = known + [x for x in pool if x["doc_id"] not in ids]
-    text = [np.frombuffer(x["features"], "<i4") for x in sample]
-    features, bounds = metadata_features(*([x[c] for x in sample] for c in METADATA))
-    metadata = [features[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-    labels = {t: np.array([-1 if x.get(t) is None else x[t] for x in sample], np.int64) for t in targets}
-    return {t: co_trained(text, metadata, x) for t, x in labels.items()}
+    """A model for each of the 0/1 columns ``targets`` of ``labels``; null labels count as unknown.
+
+    The views teach each other on every row of ``docs`` but those of the labelled
+    sample; a repeated row counts as a document of its own. The features of all rows are
+    written once, to the shared checkpoint folder.
+    """
+    spark = docs.sparkSession
+    folder = work_dir(spark, "quality_features")
+    docs.select("doc_id", "text", *METADATA).mapInArrow(
+        _read_features, "doc_id long, words binary, about binary").write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    marked = _part(labels.select("doc_id", *(F.col(t).cast("int").alias(t) for t in targets)), LABELLED_ROWS, "labelled")
+    known = rows.join(F.broadcast(marked), "doc_id").toArrow().to_pylist()
+    known.sort(key=lambda x: (x["doc_id"], x["words"]))
+    views = tuple([np.frombuffer(x[c], "<i4") for x in known] for c in ("words", "about"))
+    learners = {t: _CoTraining(views, np.array([-1 if x[t] is None else x[t] for x in known], np.int64)) for t in targets}
+    learning = [x for x in learners.values() if x.learns]
+    others = rows.join(F.broadcast(marked.select("doc_id")), "doc_id", "left_anti")
+    for _ in range(ROUNDS if learning else 0):
+        for learner, given in zip(learning, _labels_given(others, learning)):
+            learner.learn(given)
+    return {t: learner.model() for t, learner in learners.items()}
 
 
 def scored(docs: DataFrame, models: dict[str, QualityModel]) -> DataFrame:

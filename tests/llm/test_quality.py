@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from starmart.llm import quality
 
@@ -31,15 +32,26 @@ def test_held_out_documents(spark):
     assert np.mean([(score[r[0]] >= 0.5) == bool(r[5]) for r in new]) > 0.95
 
 
-def test_views_teach_each_other():
-    """Only the metadata of a few labelled rows is telling; the text view learns from its pseudo-labels."""
-    rng = np.random.default_rng(3)
-    truth = rng.integers(0, 2, 1200)
-    text = [np.array([10 + t, 100 + int(rng.integers(50))]) for t in truth]
-    metadata = [np.array([20 + t]) for t in truth]
-    labels = np.where(np.arange(1200) < 60, truth, -1)
-    model = quality.co_trained(text, metadata, labels)
-    assert model.text[11] > 0 > model.text[10] and model.metadata[21] > 0 > model.metadata[20]
+def test_views_teach_each_other(spark):
+    """A rare kind of bad text that no label covers: its source gives it away, and the text view learns its words."""
+    rng, rows = random.Random(3), documents(4, 1500)
+    rows = [(*r[:3], "books" if r[5] else "spam", *r[4:]) for r in rows]
+    plain = [r for r in documents(5, 400) if r[5]]
+
+    def rare(first: int, source: str | None, n: int) -> list[tuple]:
+        return [(first + i, f"{r[1]} {' '.join(rng.sample(['zyx', 'wvu', 'qpk', 'jhg', 'xkcd'], 4))}", "en", source, r[4], 0)
+                for i, r in enumerate(rng.sample(plain, n))]
+
+    labels = spark.createDataFrame([(r[0], r[5]) for r in rows[:200]], "doc_id long, quality int")
+    corpus = [r[:5] for r in rows + rare(90_000, "spam", 60)]
+    learnt = quality.fit(spark.createDataFrame(corpus, SCHEMA), labels, ["quality"])["quality"]
+    unseen = quality.fit(spark.createDataFrame(corpus[:1500], SCHEMA), labels, ["quality"])["quality"]
+    new = rare(95_000, None, 50)
+    features, bounds = quality.text_features(pa.array([r[1] for r in new]))
+    base = quality.text_features(pa.array([r[1].rsplit(" ", 4)[0] for r in new]))
+    for model, drop in ((learnt, 1.0), (unseen, None)):
+        change = quality._scores(model.text, features, bounds) - quality._scores(model.text, *base)
+        assert np.all(change < -drop) if drop else np.all(np.abs(change) < 1.0)
 
 
 def test_odd_input(spark, documents=documents):
