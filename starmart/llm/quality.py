@@ -43,6 +43,8 @@ RIDGE = 0.05
 CONFIDENT = 0.95
 # Documents that a feature must be seen in before its share counts much.
 LEAST_SEEN = 2
+# Counts that a task sends in one row.
+BLOCK = 1 << 15
 
 _BANDS = 20
 _SYMBOLS = byte_table([(0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E)])
@@ -174,6 +176,16 @@ class _CoTraining:
         return QualityModel(*self.weights, _combined(scores[self.judged], self.labels[self.judged]))
 
 
+def _summed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of one block of counts over all tasks that have sent some, a few at a time."""
+    block, total = None, np.zeros(BLOCK, np.int64)
+    for part in parts:
+        for block, places, counts in zip(*(part.column(c).to_pylist() for c in ("block", "places", "counts"))):
+            total[np.frombuffer(places, "<u2")] += np.frombuffer(counts, "<u4")
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([block], pa.int64()), pa.array([total.astype("<i8").tobytes()], pa.binary())], ["block", "sums"])
+
+
 def _labels_given(docs: DataFrame, learners: list[_CoTraining]) -> np.ndarray:
     """Sums of the labels that the views are confident of, over all ``docs``, for the other view of each learner."""
     shape = (len(learners), 2, 2, FEATURES + 1)
@@ -195,12 +207,19 @@ def _labels_given(docs: DataFrame, learners: list[_CoTraining]) -> np.ndarray:
                             found[:-1] += np.bincount(features[np.repeat(sure, np.diff(bounds))], minlength=FEATURES)
                             found[-1] += np.count_nonzero(sure)
         at = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums.ravel()[at])], ["at", "n"])
-
-    found = docs.select("words", "about").mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
-    sums = np.zeros(np.prod(shape), np.int64)
-    sums[found.column("at").to_numpy()] = found.column("n").to_numpy()
-    return sums.reshape(shape)
+        counts = sums.ravel()[at].astype("<u4")
+        blocks, first = np.unique(at // BLOCK, return_index=True)
+        cuts = list(zip(first.tolist(), [*first[1:].tolist(), len(at)]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(blocks), pa.array([(at[a:b] % BLOCK).astype("<u2").tobytes() for a, b in cuts], pa.binary()),
+             pa.array([counts[a:b].tobytes() for a, b in cuts], pa.binary())], ["block", "places", "counts"])
+
+    found = docs.select("words", "about").mapInArrow(run, "block long, places binary, counts binary")
+    found = found.groupBy("block").applyInArrow(_summed, "block long, sums binary").collect()
+    sums = np.zeros((-(-np.prod(shape) // BLOCK), BLOCK), np.int64)
+    for row in found:
+        sums[row.block] = np.frombuffer(row.sums, "<i8")
+    return sums.ravel()[:np.prod(shape)].reshape(shape)
 
 
 def _part(rows: DataFrame, n: int, salt: str) -> DataFrame:
