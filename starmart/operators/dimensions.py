@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.defaults import LOAD_ORDER
 from starmart.functions import date_key
-from starmart.operators.keys import dense_label_ids, with_sequence_ids
+from starmart.operators.keys import label_ids, with_sequence_ids
 from starmart.operators.skew import hot_key_join
 from starmart.sources.tables import LABEL_DIMENSIONS
 
@@ -41,7 +41,7 @@ def calendar_rows(dates: DataFrame, date_col: str = "application_date") -> DataF
 def build_label_dimension(lines: DataFrame, label_col: str, id_col: str) -> DataFrame:
     """A first-load label dimension: distinct values numbered 1..n in binary order."""
     labels = lines.select(label_col).where(F.col(label_col).isNotNull()).distinct()
-    return dense_label_ids(labels, label_col, id_col, 1)
+    return label_ids(labels, label_col, id_col, 1)
 
 
 def first_line_per_email(lines: DataFrame, order=LOAD_ORDER) -> DataFrame:
@@ -89,7 +89,7 @@ def new_labels(lines: DataFrame, stored: DataFrame, label_col: str, id_col: str,
     absent = labels.join(stored.select(label_col), label_col, "left_anti")
     if top is None:
         top = stored.agg(_max_id(stored, id_col).alias("top")).first()["top"]
-    return dense_label_ids(absent, label_col, id_col, int(top) + 1)
+    return label_ids(absent, label_col, id_col, int(top) + 1)
 
 
 def new_candidates(lines: DataFrame, stored: DataFrame, order=LOAD_ORDER,

@@ -3,11 +3,10 @@
 Two emails are linked when their lower-cased forms are equal or when both
 occur on lines with the same (first_name, last_name). Instead of emitting
 every pair of emails that share a name (quadratic in a popular name), each
-email is linked to *key* nodes - its lower-cased form and each name pair it
-was used with - giving a bipartite graph whose size is linear in the lines.
-Email nodes sort
-before key nodes, so the smallest node of a connected component is its smallest
-email, which names the cluster.
+email is linked to the smallest email of each *key* it has - its lower-cased form and
+each name pair it was used with - so the links are linear in the lines.
+Emails are numbered once, in their order, and only numbers are linked: the smallest
+number of a connected component is that of its smallest email, which names the cluster.
 """
 
 from __future__ import annotations
@@ -17,16 +16,15 @@ from pyspark.sql import functions as F
 
 from starmart.defaults import MISSING_TEXT
 from starmart.operators.components import connected_components
+from starmart.operators.keys import with_sequence_ids
+from starmart.session import ensure_checkpoint_dir
 
 PLACEHOLDER_EMAIL = "candidate@example.org"
 
-# Sorts before the first character of every key.
-EMAIL_NODE = "!"
-
 
 def identity_edges(cleaned: DataFrame, excluded=(MISSING_TEXT, PLACEHOLDER_EMAIL),
                    missing_text: str = MISSING_TEXT) -> DataFrame:
-    """Distinct (email, key) links of the bipartite identity graph."""
+    """Each email with every key it has, once."""
     lines = cleaned.where(~F.col("email").isin(list(excluded)))
     by_lower = lines.select("email", F.concat(F.lit("e:"), F.lower("email")).alias("key"))
     named = lines.where((F.col("first_name") != missing_text) & (F.col("last_name") != missing_text))
@@ -38,10 +36,15 @@ def identity_edges(cleaned: DataFrame, excluded=(MISSING_TEXT, PLACEHOLDER_EMAIL
 
 def connected_emails(edges: DataFrame) -> DataFrame:
     """email, cluster (smallest email of its component) for every email of ``edges``."""
-    email = F.concat(F.lit(EMAIL_NODE), "email")
-    found = connected_components(edges.select(email.alias("email"), "key")).where(F.col("node").startswith(EMAIL_NODE))
-    return found.select(*(F.substring(c, len(EMAIL_NODE) + 1, 1 << 30).alias(name)
-                          for c, name in (("node", "email"), ("component", "cluster"))))
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.checkpoint()
+    emails = with_sequence_ids(edges.select("email").distinct(), ["email"], "id").checkpoint()
+    keyed = edges.join(emails, "email").select("key", "id")
+    smallest = keyed.groupBy("key").agg(F.min("id").alias("near"))
+    found = connected_components(keyed.join(smallest, "key").select("id", "near"))
+    named = found.join(emails.withColumnRenamed("id", "node"), "node")
+    names = emails.select(F.col("id").alias("component"), F.col("email").alias("cluster"))
+    return named.join(names, "component").select("email", "cluster")
 
 
 def candidate_identity_clusters(cleaned: DataFrame) -> DataFrame:

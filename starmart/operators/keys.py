@@ -57,15 +57,7 @@ def with_sequence_ids(df: DataFrame, order: Sequence[str | Column], id_col: str,
     return out.drop("_seq_part", "_seq_pos", "_seq_first", "_seq_offset")
 
 
-def dense_label_ids(labels: DataFrame, label_col: str, id_col: str,
-                    start: int | Column = 1, order: Sequence[str] = ()) -> DataFrame:
-    """Number distinct labels start, start+1, ... by the columns ``order``, then in ascending binary order.
-
-    The input holds one row per label of a label dimension (technology,
-    seniority, country), a vocabulary of tens to hundreds of values that the
-    reports broadcast anyway, so one ordered window numbers it without the
-    extra jobs of the distributed numbering.
-    """
-    first = F.lit(start) if not isinstance(start, Column) else start
-    rank = F.row_number().over(Window.orderBy(*order, label_col))
-    return labels.select((first.cast("long") + rank - 1).alias(id_col), label_col)
+def label_ids(labels: DataFrame, label_col: str, id_col: str,
+              start: int | Column = 1, order: Sequence[str] = ()) -> DataFrame:
+    """Number distinct labels start, start+1, ... by the columns ``order``, then in ascending binary order."""
+    return with_sequence_ids(labels, [*order, label_col], id_col, start).select(id_col, label_col)

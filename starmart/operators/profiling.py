@@ -77,13 +77,14 @@ def first_application_per_email(cleaned: DataFrame, order=LOAD_ORDER) -> DataFra
 def new_vs_returning_applicants(accepted_distinct: DataFrame, dim_candidate: DataFrame) -> DataFrame:
     """Per arrival month: accepted lines from emails new to the mart and already known."""
     known = dim_candidate.select(F.col("email").alias("_known_email")).distinct()
-    lines = accepted_distinct.select(
-        "email", F.date_format(arrival_day(accepted_distinct), "yyyy-MM").alias("month"))
+    # Counted per email first: an address with very many lines joins as one row a month.
+    lines = accepted_distinct.groupBy(
+        "email", F.date_format(arrival_day(accepted_distinct), "yyyy-MM").alias("month")).agg(F.count(F.lit(1)).alias("lines"))
     tagged = lines.join(known, lines["email"] == known["_known_email"], "left")
     returning = F.col("_known_email").isNotNull()
     return tagged.groupBy("month").agg(
-        F.count_if(~returning).alias("new_lines"),
-        F.count_if(returning).alias("returning_lines"))
+        F.sum(F.when(returning, 0).otherwise(F.col("lines"))).alias("new_lines"),
+        F.sum(F.when(returning, F.col("lines")).otherwise(0)).alias("returning_lines"))
 
 
 def approx_candidates_by_country(cleaned: DataFrame, rsd: float = 0.01) -> DataFrame:

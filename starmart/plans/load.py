@@ -28,7 +28,7 @@ from starmart.operators.dimensions import (
     build_candidate_dimension, build_date_dimension, build_label_dimension, calendar_rows,
     first_line_per_email, lookup_keys,
 )
-from starmart.operators.keys import dense_label_ids, with_sequence_ids
+from starmart.operators.keys import label_ids, with_sequence_ids
 from starmart.operators.validation import file_verdicts
 from starmart.plans.mart import ID_TABLES, MartStore
 from starmart.session import ensure_checkpoint_dir
@@ -84,7 +84,7 @@ def new_keys_of(keyed: DataFrame, tops: dict[str, int], label_order: Sequence[st
     for name, key, label in LABEL_DIMENSIONS:
         absent = keyed.where(F.col(key).isNull()).groupBy(label).agg(
             F.min(F.struct(*label_order, label)).alias("_first"))
-        out[name] = dense_label_ids(absent, label, key, tops[name] + 1, ["_first"])
+        out[name] = label_ids(absent, label, key, tops[name] + 1, ["_first"])
     firsts = first_line_per_email(keyed.where(F.col("candidate_id").isNull()))
     out["dim_candidate"] = with_sequence_ids(firsts, ["pos"], "candidate_id", tops["dim_candidate"] + 1) \
         .select("candidate_id", "first_name", "last_name", "email")
