@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.defaults import LOAD_ORDER
 from starmart.operators.cleaning import clean_applications
@@ -30,10 +31,10 @@ from starmart.operators.dimensions import (
 )
 from starmart.operators.keys import label_ids, with_sequence_ids
 from starmart.operators.validation import file_verdicts
-from starmart.plans.mart import ID_TABLES, MartStore
+from starmart.plans.mart import ID_TABLES, RESTATED, MartStore
 from starmart.session import ensure_checkpoint_dir
 from starmart.sources.csv import read_application_csv
-from starmart.sources.tables import FACT_HIRING_SCHEMA, LABEL_DIMENSIONS, MART_SCHEMAS, conform
+from starmart.sources.tables import FACT_HIRING_SCHEMA, FACT_ORIGIN_SCHEMA, LABEL_DIMENSIONS, MART_SCHEMAS, conform
 
 
 @dataclass(frozen=True)
@@ -47,10 +48,13 @@ class LoadResult:
     facts: DataFrame
 
 
+_STORED_FACT_SCHEMA = T.StructType([*FACT_HIRING_SCHEMA, *FACT_ORIGIN_SCHEMA])
+
+
 def _fact_rows(keyed: DataFrame, start: int) -> DataFrame:
     stored = [name for name in FACT_HIRING_SCHEMA.names if name != "fact_id"]
     facts = with_sequence_ids(keyed.select(*LOAD_ORDER, *stored), list(LOAD_ORDER), "fact_id", start)
-    return conform(facts, FACT_HIRING_SCHEMA)
+    return conform(facts, _STORED_FACT_SCHEMA)
 
 
 def _new_max_ids(tops: dict[str, int], written: dict[str, DataFrame]) -> dict[str, int]:
@@ -145,20 +149,53 @@ def load_lines(store: MartStore, rows: DataFrame, skip_seen_files: bool = False,
     """
     ensure_checkpoint_dir(store.spark)
     load, attempt = store.begin()
-    mart = store.mart()
     tops = store.max_ids()
     lines, rejected = _stage(store, load, attempt, clean_applications(rows), skip_seen_files, retry_rejected)
+    keyed, appended = _with_keys(store, load, attempt, lines, tops, label_order)
+    facts = _fact_rows(keyed, tops["fact_hiring"] + 1)
+    appended["fact_hiring"] = store.write("fact_hiring", load, attempt, facts)
+    n = appended["fact_hiring"].count()
+    store.commit(load, attempt, "load", n, rejected, tag, _new_max_ids(tops, appended))
+    return LoadResult(load, attempt, n, rejected, conform(appended["fact_hiring"], FACT_HIRING_SCHEMA))
+
+
+def _with_keys(store: MartStore, load: int, attempt: str, lines: DataFrame, tops: dict[str, int],
+               label_order: Sequence[str] = ()) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Accepted lines with all their ids, and the dimension rows that the attempt has added for them."""
     # Look the stored keys up first: a line whose lookup misses carries a new key, so
     # the dimensions are joined once and only the new keys are numbered and joined again.
-    keyed = only_new_texts(lookup_keys(lines, mart)).checkpoint()
+    keyed = only_new_texts(lookup_keys(lines, store.mart())).checkpoint()
     additions = new_keys_of(keyed, tops, label_order)
     appended = {name: conform(store.write(name, load, attempt, conform(df, MART_SCHEMAS[name])),
                               MART_SCHEMAS[name])
                 for name, df in additions.items()}
-    facts = _fact_rows(fill_new_keys(keyed, appended), tops["fact_hiring"] + 1)
+    return fill_new_keys(keyed, appended), appended
+
+
+def replace_restated_files(store: MartStore, rows: DataFrame) -> LoadResult:
+    """Replace the facts of files that loaded before by those of their new versions in ``rows``.
+
+    A line that is still there keeps its fact id and takes the new values, a line that is gone loses its
+    fact, and a new line gets an id above all others. A version with an invalid line changes nothing, and
+    files that never loaded are left to ``load_lines``. Only the facts of these files are written: readers
+    skip the old ones from the commit on, which switches all files at once. Returns the files' facts.
+    """
+    ensure_checkpoint_dir(store.spark)
+    load, attempt = store.begin()
+    tops = store.max_ids()
+    held = store.facts_with_origin().where("source_file is not null")
+    again = clean_applications(rows).dropDuplicates(["source_file", "line_no"]).join(
+        held.select("source_file").distinct(), "source_file", "left_semi")
+    lines, rejected = _stage(store, load, attempt, again, False)
+    keyed, appended = _with_keys(store, load, attempt, lines, tops)
+    ids = held.groupBy("source_file", "line_no").agg(F.min("fact_id").alias("fact_id"))
+    known = keyed.join(ids, ["source_file", "line_no"], "left").checkpoint()
+    facts = conform(known.where("fact_id is not null"), _STORED_FACT_SCHEMA).unionByName(
+        _fact_rows(known.where("fact_id is null"), tops["fact_hiring"] + 1))
     appended["fact_hiring"] = store.write("fact_hiring", load, attempt, facts)
+    store.write(RESTATED, load, attempt, known.select("source_file").distinct().withColumn("since", F.lit(load)))
     n = appended["fact_hiring"].count()
-    store.commit(load, attempt, "load", n, rejected, tag, _new_max_ids(tops, appended))
+    store.commit(load, attempt, "restate", n, rejected, max_ids=_new_max_ids(tops, appended))
     return LoadResult(load, attempt, n, rejected, conform(appended["fact_hiring"], FACT_HIRING_SCHEMA))
 
 

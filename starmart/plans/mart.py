@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.sources.tables import MART_SCHEMAS, TableFolder, conform
+from starmart.sources.tables import FACT_HIRING_SCHEMA, FACT_ORIGIN_SCHEMA, MART_SCHEMAS, TableFolder, conform
 
 # Tables whose largest id each commit records, so the next load need not scan them.
 ID_TABLES = {
@@ -44,6 +44,9 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+# Files whose facts from loads before ``since`` are out of date.
+RESTATED = "_restated"
+
 # Commit kinds whose attempt holds the whole visible content of the store.
 STARTING_KINDS = ("rebuild", "compact", "repair")
 
@@ -176,6 +179,33 @@ class MartStore(CommittedFolders):
             out = out.unionByName(p)
         return {r["t"]: int(r["top"]) for r in out.collect()}
 
+    def stored(self, folder: str, schema: T.StructType | None) -> DataFrame | None:
+        found = self._stored_facts() if folder == "fact_hiring" else super().stored(folder, None)
+        return found if found is None or schema is None else conform(found, schema)
+
+    def _stored_facts(self) -> DataFrame | None:
+        """Facts that loads have added, with their origin, without those that a restated file has replaced since."""
+        attempts, _ = self.visible_attempts()
+        path = f"{self.root}/fact_hiring"
+        if not attempts or not path_exists(self.spark, path):
+            return None
+        schema = T.StructType([*FACT_HIRING_SCHEMA, *FACT_ORIGIN_SCHEMA])
+        facts = self.spark.read.schema(schema).parquet(path).where(F.col("attempt").isin(attempts))
+        restated = super().stored(RESTATED, None)
+        if restated is not None:
+            old = (facts["source_file"] == restated["source_file"]) & (facts["load"] < restated["since"])
+            facts = facts.join(restated, old, "left_anti")
+        return facts.drop("load", "attempt")
+
+    def facts_with_origin(self) -> DataFrame:
+        """All visible facts with the file and line that each came from, null for those of the attached base."""
+        stored, (_, use_base) = self._stored_facts(), self.visible_attempts()
+        if use_base or stored is None:
+            base = MartStore(self.spark, f"{self.root}/_none", self.base).read("fact_hiring")
+            stored = base if stored is None else stored.unionByName(base, allowMissingColumns=True)
+        return conform(stored.withColumns({f.name: F.lit(None) for f in FACT_ORIGIN_SCHEMA if f.name not in stored.columns}),
+                       T.StructType([*FACT_HIRING_SCHEMA, *FACT_ORIGIN_SCHEMA]))
+
     def has_table(self, name: str) -> bool:
         _, use_base = self.visible_attempts()
         if use_base and self.base is not None and path_exists(self.spark, self.base.path(name)):
@@ -218,7 +248,7 @@ class MartStore(CommittedFolders):
         """
         load, attempt = self.begin()
         for name in MART_SCHEMAS:
-            df = self.read(name)
+            df = self.facts_with_origin() if name == "fact_hiring" else self.read(name)
             if files_per_table:
                 df = df.repartition(files_per_table)
             self.write(name, load, attempt, df)

@@ -22,7 +22,10 @@ def repair(store: MartStore) -> DataFrame:
     load, attempt = store.begin()
     mart, tops = store.mart(), store.max_ids()
     judged = store.write("_judged_facts", load, attempt, judged_facts(mart))
-    store.write("fact_hiring", load, attempt, judged.where("outcome = 'kept'").drop("outcome"))
+    origins = store.facts_with_origin().where("source_file is not null").groupBy("fact_id").agg(
+        F.min(F.struct("source_file", "line_no")).alias("line"))
+    kept = judged.where("outcome = 'kept'").drop("outcome").join(origins, "fact_id", "left")
+    store.write("fact_hiring", load, attempt, kept.select("*", "line.*").drop("line"))
     aside = judged.where("outcome != 'kept'")
     store.write(SET_ASIDE, load, attempt, aside)
     store.write("dim_date", load, attempt, mart["dim_date"])

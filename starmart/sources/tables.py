@@ -36,6 +36,9 @@ FACT_HIRING_SCHEMA = _schema(
     ("technical_interview_score", _D), ("hired", _I),
 )
 
+# The application line that a fact came from, stored beside it; null for facts of unknown origin.
+FACT_ORIGIN_SCHEMA = _schema(("source_file", _S), ("line_no", _I))
+
 # The six mart tables in the order reports list them.
 MART_SCHEMAS: dict[str, T.StructType] = {
     "dim_date": DIM_DATE_SCHEMA,
