@@ -1,104 +1,94 @@
 """Offers that candidates leave unanswered, reported while the stage log is still growing.
 
-Each application keeps its open offer as keyed state, with a timer at the end of the
-candidate's time to answer. A later offer, hire or decline closes the offer. The
-clock is the log itself: a timer fires once any application has an event beyond it.
+What the log has left open is kept as a table: each application's open offer, and one hire for
+each hired application. A micro-batch puts its events behind those, so one window over each
+application finds what ends an offer. The clock is the log itself: an offer that nothing has
+ended is reported once any application has an event beyond the candidate's time to answer.
 
-State, timers and the reports already written all belong to the stream's checkpoint, so a
+A micro-batch's reports and what it leaves open are committed together, under its number. A
+stopped micro-batch leaves nothing visible and one that is replayed changes nothing, so a
 restarted stream neither loses nor repeats a report.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import timedelta
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starmart.functions import strip
+from starmart.plans.mart import CommittedFolders
+from starmart.streaming.intake import run_to_completion
 
 MAX_WAIT = timedelta(days=30)
 
 STAGE_EVENT_SCHEMA = "event_id bigint, fact_id bigint, stage string, occurred_at timestamp_ntz, recruiter string"
-REPORT_SCHEMA = "event_id bigint, fact_id bigint, recruiter string, offered_at bigint"
-_STATE_SCHEMA = "event_id bigint, recruiter string, offered_at bigint, hired boolean"
+REPORT_SCHEMA = "event_id bigint, fact_id bigint, recruiter string, offered_at timestamp_ntz"
 
-_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+_COLUMNS = ("event_id", "fact_id", "stage", "occurred_at", "recruiter")
 _CLOSING = ("offer", "hire", "decline")
 
 
-def _time_of(micros: str) -> Column:
-    return F.expr(f"{_EPOCH} + make_dt_interval(0, 0, 0, cast({micros} / cast(1000000 as decimal(7, 0)) as decimal(18, 6)))")
-
-
-def _watch(max_wait: int):
-    """The state function of one application; all times are microseconds."""
-
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        event_id, recruiter, offered_at, hired = state.get if state.exists else (None, None, None, False)
-        late = []
-
-        def close(now: int) -> None:
-            if offered_at is not None and now - offered_at > max_wait:
-                late.append((event_id, key[0], recruiter, offered_at))
-
-        if state.hasTimedOut:
-            late.append((event_id, key[0], recruiter, offered_at))
-            offered_at = None
-        else:
-            events = pd.concat(list(batches))
-            events = events[events["stage"].isin(_CLOSING)].sort_values(["at", "event_id"])
-            for stage, at, event, who in zip(*(events[c].tolist() for c in ("stage", "at", "event_id", "recruiter"))):
-                close(at)
-                hired = hired or stage == "hire"
-                event_id, recruiter, offered_at = (event, who, at) if stage == "offer" and not hired else (None, None, None)
-        if offered_at is not None:
-            # A timer must lie ahead of the log's clock; an offer already past its limit is reported at once.
-            ends = (offered_at + max_wait) // 1000 - 1
-            if ends < state.getCurrentWatermarkMs():
-                late.append((event_id, key[0], recruiter, offered_at))
-                offered_at = None
-            else:
-                state.update((event_id, recruiter, offered_at, hired))
-                state.setTimeoutTimestamp(max(ends, state.getCurrentWatermarkMs() + 1))
-        if offered_at is None:
-            if hired:
-                state.update((None, None, None, True))
-            elif state.exists:
-                state.remove()
-        yield pd.DataFrame(late, columns=["event_id", "fact_id", "recruiter", "offered_at"])
-
-    return run
-
-
-def unanswered_offers(events: DataFrame, max_wait: timedelta = MAX_WAIT) -> DataFrame:
-    """event_id, fact_id, recruiter and offered_at of each offer open for longer than ``max_wait``, as soon as that is known.
-
-    ``events`` is a stream of stage events in order of occurred_at, then event_id; repeated
-    events change nothing, events without a time are ignored, and no offer is open after a hire. The log
-    must be a millisecond past an offer's limit before it is reported.
+def judged_offers(events: DataFrame, still_open: DataFrame | None, max_wait: timedelta = MAX_WAIT) -> DataFrame:
+    """The offers of ``events`` and ``still_open`` that were open for longer than ``max_wait``, as ``reported``, and what stays open.
+
+    Rows that are not reported are the ``still_open`` of the events that come next: open offers and
+    the first hire of each application, after which no offer is open. Repeated events change
+    nothing, events without a time are ignored.
     """
-    at = F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, occurred_at)")
-    timed = events.where("occurred_at is not null").select(
-        "fact_id", "event_id", "recruiter", F.lower(strip("stage")).alias("stage"), at.alias("at"))
-    # One millisecond of delay keeps events with the latest time apart from late ones.
-    timed = timed.withColumn("clock", F.timestamp_micros("at")).withWatermark("clock", "1 millisecond")
-    late = timed.groupBy("fact_id").applyInPandasWithState(
-        _watch(max_wait // timedelta(microseconds=1)), REPORT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    return late.withColumn("offered_at", _time_of("offered_at"))
+    timed = events.where("occurred_at is not null").withColumn("stage", F.lower(strip("stage"))).select(*_COLUMNS)
+    closing = timed.where(F.col("stage").isin(*_CLOSING))
+    if still_open is not None:
+        closing = closing.unionByName(still_open.select(*_COLUMNS))
+    so_far = Window.partitionBy("fact_id").orderBy("occurred_at", "event_id")
+    seen = closing.withColumns({"ended": F.lead("occurred_at").over(so_far), "hires": F.count_if(F.col("stage") == "hire").over(
+        so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))})
+    seen = seen.crossJoin(F.broadcast(timed.agg(F.max("occurred_at").alias("clock"))))
+    offer = (F.col("stage") == "offer") & (F.col("hires") == 0)
+    late = F.coalesce("ended", "clock") > F.col("occurred_at") + F.lit(max_wait)
+    judged = seen.withColumn("reported", offer & F.coalesce(late, F.lit(False)))
+    first_hire = (F.col("stage") == "hire") & (F.col("hires") == 1)
+    return judged.where(F.col("reported") | first_hire | (offer & F.col("ended").isNull())).select(*_COLUMNS, "reported")
+
+
+@dataclass
+class OfferWatch:
+    """Reports of unanswered offers and what is still open, under ``root``."""
+
+    spark: SparkSession
+    root: str
+    max_wait: timedelta = MAX_WAIT
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        log, tag = CommittedFolders(self.spark, self.root), f"batch-{batch_id}"
+        commits = log.commits()
+        if any(c.tag == tag for c in commits):
+            return
+        still_open = None
+        if commits:
+            last = log.attempt_path("offers", commits[-1].load, commits[-1].attempt)
+            still_open = self.spark.read.parquet(last).where("not reported")
+        load, attempt = log.begin()
+        log.write("offers", load, attempt, judged_offers(batch, still_open, self.max_wait))
+        log.commit(load, attempt, "offers", tag=tag)
+
+    def result(self) -> DataFrame:
+        offers = CommittedFolders(self.spark, self.root).stored("offers", None)
+        if offers is None:
+            return self.spark.createDataFrame([], REPORT_SCHEMA)
+        return offers.where("reported").select("event_id", "fact_id", "recruiter", F.col("occurred_at").alias("offered_at"))
 
 
 def stream_unanswered_offers(spark: SparkSession, log: str, work: str, max_wait: timedelta = MAX_WAIT,
                              max_files_per_trigger: int = 1) -> DataFrame:
     """Follow the Parquet files of stage events in folder ``log``; return all reports so far.
 
-    Takes all files there are, then stops. Another call with the same ``work`` folder goes on from there.
+    The events must come in order of occurred_at, then event_id. Takes all files there are, then
+    stops. Another call with the same ``work`` folder goes on from there.
     """
     events = spark.readStream.schema(STAGE_EVENT_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(log)
-    reports = f"{work}/reports"
-    (unanswered_offers(events, max_wait).writeStream.format("parquet").option("path", reports)
-     .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start().awaitTermination())
-    return spark.read.schema("event_id bigint, fact_id bigint, recruiter string, offered_at timestamp_ntz").parquet(reports)
+    watch = OfferWatch(spark, f"{work}/state", max_wait)
+    run_to_completion(events, watch.handle, f"{work}/checkpoint")
+    return watch.result()

@@ -47,3 +47,10 @@ def test_offers_are_reported_once_their_time_has_passed(spark, scratch):
     assert _reported(spark, log, work) == late
     _deliver(spark, log, 4, [(13, 10, "offer", 32, "ann"), (14, 11, "offer", 33, "ann"), (15, 98, "interview", 70, None)])
     assert _reported(spark, log, work) == late + [(9, 14, "cy", 20.0), (14, 11, "ann", 33.0)]
+
+
+def test_an_offer_is_late_from_the_first_microsecond(spark, scratch):
+    log, work = f"{scratch}/log", f"{scratch}/work"
+    _deliver(spark, log, 0, [(1, 10, "offer", 0, "ann")])
+    _deliver(spark, log, 1, [(2, 99, "interview", 30 + 1 / 86_400_000_000, None)])
+    assert _reported(spark, log, work) == [(1, 10, "ann", 0.0)]
