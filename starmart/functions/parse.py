@@ -43,7 +43,7 @@ def parse_iso_date(c: Column | str, stripped: bool = False) -> Column:
     """The calendar date of a valid leading ISO date; the time of day never
     shifts it. Impossible days (2021-02-30) and other forms give null."""
     s = _col(c) if stripped else stripped_or_null(c)
-    return F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd"))
+    return F.when(s.rlike(ISO_DATE_PATTERN), F.substring(s, 1, 10).try_cast("date"))
 
 
 def date_key(d: Column | str) -> Column:

@@ -32,8 +32,13 @@ def _col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing white space (tabs and NBSP included)."""
-    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
+    """Remove leading and trailing white space (tabs and NBSP included).
+
+    Most texts begin and end with a visible ASCII character; they are returned without a search.
+    """
+    c = _col(c)
+    edges = F.ascii(c).between(0x21, 0x7E) & F.ascii(F.substring(c, -1, 1)).between(0x21, 0x7E)
+    return F.when(edges, c).otherwise(F.trim(c, F.lit(WHITESPACE_CHARS)))
 
 
 def is_padded(c: Column | str) -> Column:
@@ -44,7 +49,9 @@ def is_padded(c: Column | str) -> Column:
 
 def is_missing_stripped(stripped: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     """True for null, empty text or a missing-value token; the input is already stripped."""
-    return stripped.isNull() | (stripped == "") | stripped.isin(list(tokens))
+    tokens = list(tokens)
+    longest = max((len(t.encode()) for t in tokens), default=0)
+    return stripped.isNull() | (stripped == "") | ((F.octet_length(stripped) <= longest) & stripped.isin(tokens))
 
 
 def is_missing(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
@@ -75,7 +82,8 @@ def title_case(c: Column | str) -> Column:
     first letter is upper-cased and the rest lower-cased; other characters stay.
 
     ``initcap`` only splits on white space ('Guinea-bissau'), so the text is cut
-    into letter and non-letter runs and each letter run is capitalised.
+    into letter and non-letter runs and each letter run is capitalised. Plain words
+    between spaces, the common case, need no cutting.
     """
     pieces = F.regexp_extract_all(_col(c), F.lit("\\p{L}+|\\P{L}+"), 0)
     capitalised = F.transform(
@@ -85,7 +93,8 @@ def title_case(c: Column | str) -> Column:
             F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
         ).otherwise(p),
     )
-    return F.when(_col(c).isNotNull(), F.array_join(capitalised, ""))
+    return F.when(_col(c).rlike("^[A-Za-z]+( [A-Za-z]+)*\\z"), F.initcap(_col(c))).when(
+        _col(c).isNotNull(), F.array_join(capitalised, ""))
 
 
 def alias_map(aliases: dict[str, str]) -> Column:
