@@ -26,8 +26,11 @@ def line_status(cleaned: DataFrame) -> DataFrame:
                  F.max("bad_interview_score").alias("bad_interview_score")))
 
 
-def file_verdicts(cleaned: DataFrame) -> DataFrame:
-    """One row per delivered file: lines, deliveries, invalid line counts and acceptance."""
+def file_verdicts(cleaned: DataFrame, with_rows: bool = False) -> DataFrame:
+    """One row per delivered file: lines, deliveries, invalid line counts and acceptance.
+
+    With ``with_rows`` also ``row_count``, the lines with their repeats.
+    """
     lines = line_status(cleaned)
     bad_score = F.col("bad_code_score") | F.col("bad_interview_score")
     per_file = (lines.groupBy("source_file")
@@ -42,9 +45,17 @@ def file_verdicts(cleaned: DataFrame) -> DataFrame:
         F.call_function("div", F.col("row_count"), F.col("lines")).alias("deliveries"),
         "bad_date_lines", "bad_score_lines",
         (F.col("invalid_lines") == 0).alias("accepted"),
+        *(["row_count"] if with_rows else []),
     )
 
 
+def accepted_files(cleaned: DataFrame) -> DataFrame:
+    """source_file of each file without an invalid line; only one row per file and task is shuffled."""
+    flagged = invalid_flags(cleaned)
+    invalid = F.col("bad_date") | F.col("bad_code_score") | F.col("bad_interview_score")
+    return flagged.groupBy("source_file").agg(F.max(invalid).alias("rejected")).where("not rejected").select("source_file")
+
+
 def accepted_lines(cleaned: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Cleaned rows of accepted files, repeats included.
 

@@ -32,7 +32,7 @@ from starmart.operators.dimensions import (
 from starmart.operators.keys import label_ids, with_sequence_ids
 from starmart.operators.validation import file_verdicts
 from starmart.plans.mart import ID_TABLES, RESTATED, MartStore
-from starmart.session import ensure_checkpoint_dir
+from starmart.session import ensure_checkpoint_dir, staged
 from starmart.sources.csv import read_application_csv
 from starmart.sources.tables import FACT_HIRING_SCHEMA, FACT_ORIGIN_SCHEMA, LABEL_DIMENSIONS, MART_SCHEMAS, conform
 
@@ -115,25 +115,35 @@ def fill_new_keys(keyed: DataFrame, appended: dict[str, DataFrame]) -> DataFrame
     return out.withColumn("date_id", F.coalesce(F.col("date_id"), date_key("application_date")))
 
 
-def _stage(store: MartStore, load: int, attempt: str, cleaned: DataFrame,
-           skip_seen_files: bool, retry_rejected: bool = False) -> tuple[DataFrame, int]:
+def _unseen(store: MartStore, rows: DataFrame, retry_rejected: bool) -> DataFrame:
+    """The rows of files that no load has recorded, or with ``retry_rejected`` none has accepted."""
+    seen = store.file_ledger()
+    if seen is None:
+        return rows
+    if retry_rejected:
+        seen = seen.where("accepted")
+    return rows.join(seen.select("source_file"), "source_file", "left_anti")
+
+
+def _stage(store: MartStore, load: int, attempt: str, rows: DataFrame, once: bool) -> tuple[DataFrame, int]:
     """Write the attempt's file verdicts; return the accepted lines and the number of rejected files.
 
-    The lines are cleaned once and checkpointed; verdicts and accepted lines are
-    both derived from them, so no raw line is parsed twice.
+    The lines are cleaned once and staged; verdicts and accepted lines are
+    both derived from them, so no raw line is parsed twice. With ``once`` repeats of a line
+    are dropped; only files that have some are shuffled for it.
     """
-    if skip_seen_files:
-        cleaned = cleaned.dropDuplicates(["source_file", "line_no"])
-        seen = store.file_ledger()
-        if seen is not None and retry_rejected:
-            seen = seen.where("accepted")
-        if seen is not None:
-            cleaned = cleaned.join(seen.select("source_file").distinct(), "source_file", "left_anti")
-    lines = cleaned.checkpoint()
-    verdicts = store.write("_files", load, attempt, file_verdicts(lines))
-    rejected = verdicts.where(~F.col("accepted")).count()
-    ok = verdicts.where(F.col("accepted")).select("source_file")
-    return lines.join(ok, "source_file", "left_semi"), rejected
+    lines = staged(clean_applications(rows).drop("yoe_band"), "cleaned_lines")
+    verdicts = store.write("_files", load, attempt, file_verdicts(lines, with_rows=True))
+    repeats = F.col("accepted") & (F.col("row_count") > F.col("lines"))
+    rejected, repeated = verdicts.agg(F.count_if(~F.col("accepted")), F.count_if(repeats)).first()
+
+    def lines_of(files: DataFrame) -> DataFrame:
+        return lines.join(files.select("source_file"), "source_file", "left_semi")
+
+    if not (once and repeated):
+        return lines_of(verdicts.where("accepted")), rejected
+    return lines_of(verdicts.where(F.col("accepted") & ~repeats)).unionByName(
+        lines_of(verdicts.where(repeats)).dropDuplicates(["source_file", "line_no"])), rejected
 
 
 def load_lines(store: MartStore, rows: DataFrame, skip_seen_files: bool = False,
@@ -150,7 +160,9 @@ def load_lines(store: MartStore, rows: DataFrame, skip_seen_files: bool = False,
     ensure_checkpoint_dir(store.spark)
     load, attempt = store.begin()
     tops = store.max_ids()
-    lines, rejected = _stage(store, load, attempt, clean_applications(rows), skip_seen_files, retry_rejected)
+    if skip_seen_files:
+        rows = _unseen(store, rows, retry_rejected)
+    lines, rejected = _stage(store, load, attempt, rows, skip_seen_files)
     keyed, appended = _with_keys(store, load, attempt, lines, tops, label_order)
     facts = _fact_rows(keyed, tops["fact_hiring"] + 1)
     appended["fact_hiring"] = store.write("fact_hiring", load, attempt, facts)
@@ -164,7 +176,7 @@ def _with_keys(store: MartStore, load: int, attempt: str, lines: DataFrame, tops
     """Accepted lines with all their ids, and the dimension rows that the attempt has added for them."""
     # Look the stored keys up first: a line whose lookup misses carries a new key, so
     # the dimensions are joined once and only the new keys are numbered and joined again.
-    keyed = only_new_texts(lookup_keys(lines, store.mart())).checkpoint()
+    keyed = staged(only_new_texts(lookup_keys(lines, store.mart())), "looked_up_lines")
     additions = new_keys_of(keyed, tops, label_order)
     appended = {name: conform(store.write(name, load, attempt, conform(df, MART_SCHEMAS[name])),
                               MART_SCHEMAS[name])
@@ -184,9 +196,8 @@ def replace_restated_files(store: MartStore, rows: DataFrame) -> LoadResult:
     load, attempt = store.begin()
     tops = store.max_ids()
     held = store.facts_with_origin().where("source_file is not null")
-    again = clean_applications(rows).dropDuplicates(["source_file", "line_no"]).join(
-        held.select("source_file").distinct(), "source_file", "left_semi")
-    lines, rejected = _stage(store, load, attempt, again, False)
+    loaded = staged(held.select("source_file").distinct(), "loaded_files")
+    lines, rejected = _stage(store, load, attempt, rows.join(loaded, "source_file", "left_semi"), True)
     keyed, appended = _with_keys(store, load, attempt, lines, tops)
     ids = held.groupBy("source_file", "line_no").agg(F.min("fact_id").alias("fact_id"))
     known = keyed.join(ids, ["source_file", "line_no"], "left").checkpoint()
@@ -217,7 +228,7 @@ def rebuild(store: MartStore, rows: DataFrame) -> LoadResult:
     """
     ensure_checkpoint_dir(store.spark)
     load, attempt = store.begin()
-    lines, rejected = _stage(store, load, attempt, clean_applications(rows), False)
+    lines, rejected = _stage(store, load, attempt, rows, False)
     new = {name: build_label_dimension(lines, label, key) for name, key, label in LABEL_DIMENSIONS}
     new["dim_candidate"] = build_candidate_dimension(lines)
     new["dim_date"] = build_date_dimension(lines)

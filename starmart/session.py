@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs: adaptive execution re-plans joins, merges
 # small shuffle partitions and splits skewed ones; UTC keeps calendar days stable.
@@ -58,6 +58,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in a fresh work folder and read back.
+
+    Steps that read it again take only the columns they need, and the planner knows its size.
+    """
+    out = work_dir(df.sparkSession, name)
+    df.write.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run of a job."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
