@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from starmart.operators import (
     analytics, cleaning, dimensions, history, identity, model, profiling, quality, repair, stages,
 )
-from starmart.operators.validation import accepted_lines, file_verdicts, quarantined_lines
+from starmart.operators.validation import accepted_files, accepted_lines, file_verdicts, quarantined_lines
 from starmart.plans.load import load_lines, rebuild
 from starmart.plans.mart import MartStore
 from starmart.plans.repair import repair as repair_mart
 from starmart.plans.reports import export_outputs
-from starmart.session import ensure_checkpoint_dir, work_dir
-from starmart.sources.tables import MART_SCHEMAS, TableFolder
+from starmart.session import ensure_checkpoint_dir, staged, work_dir
+from starmart.sources.tables import LABEL_DIMENSIONS, MART_SCHEMAS, TableFolder
 
 # CamelCase names that existing report SQL uses for the mart tables, registered as
 # aliases so that existing report SQL runs unchanged.
@@ -53,6 +53,18 @@ def _accepted(spark: SparkSession, folder: str, reused: bool = False) -> DataFra
     return lines
 
 
+def _accepted_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Position and natural keys of each accepted line, written once.
+
+    The accepted files are listed first: a list of known size needs no shuffle of the lines.
+    """
+    cleaned = _cleaned(spark, folder)
+    files = staged(accepted_files(cleaned), "accepted_files")
+    labels = [label for _, _, label in LABEL_DIMENSIONS]
+    lines = cleaned.select("source_file", "line_no", "email", *labels, "date_id")
+    return staged(lines.join(files, "source_file", "left_semi"), "accepted_keys")
+
+
 def _mart(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return _tables(spark, folder).mart()
 
@@ -157,7 +169,7 @@ def first_application_per_email(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
-    keyed = dimensions.lookup_keys(_accepted(spark, folder, reused=True), _mart(spark, folder))
+    keyed = dimensions.lookup_keys(_accepted_keys(spark, folder), _mart(spark, folder))
     return keyed.select("source_file", "line_no", "candidate_id", "technology_id",
                         "seniority_id", "country_id", "date_id")
 
