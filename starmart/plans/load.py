@@ -200,7 +200,7 @@ def replace_restated_files(store: MartStore, rows: DataFrame) -> LoadResult:
     lines, rejected = _stage(store, load, attempt, rows.join(loaded, "source_file", "left_semi"), True)
     keyed, appended = _with_keys(store, load, attempt, lines, tops)
     ids = held.groupBy("source_file", "line_no").agg(F.min("fact_id").alias("fact_id"))
-    known = keyed.join(ids, ["source_file", "line_no"], "left").checkpoint()
+    known = staged(keyed.join(ids, ["source_file", "line_no"], "left"), "lines_with_fact_ids")
     facts = conform(known.where("fact_id is not null"), _STORED_FACT_SCHEMA).unionByName(
         _fact_rows(known.where("fact_id is null"), tops["fact_hiring"] + 1))
     appended["fact_hiring"] = store.write("fact_hiring", load, attempt, facts)
