@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.defaults import LOAD_ORDER
@@ -52,11 +52,12 @@ def run_to_completion(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _new_files_only(batch: DataFrame, log: CommittedFolders, folder: str) -> DataFrame:
+def _new_files_only(per_file: DataFrame, log: CommittedFolders, folder: str) -> DataFrame:
+    """The rows of files not recorded yet. Takes sums per file, so that no lines are shuffled for it."""
     seen = log.stored(folder, None)
     if seen is None:
-        return batch
-    return batch.join(seen.select("source_file").distinct(), "source_file", "left_anti")
+        return per_file
+    return per_file.join(seen.select("source_file").distinct(), "source_file", "left_anti")
 
 
 @dataclass
@@ -114,17 +115,17 @@ class TechnologyHiresMonitor:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         log = self.log
         load, attempt = log.begin()
-        fresh = _new_files_only(batch, log, "files").dropDuplicates(["source_file", "line_no"])
-        cleaned = clean_applications(fresh)
         invalid = (F.col("application_date").isNull() | F.col("code_challenge_score").isNull()
                    | F.col("technical_interview_score").isNull())
-        per_file_tech = cleaned.groupBy("source_file", "technology").agg(
+        # Repeats are found by sorting, so only the columns that are summed take part.
+        lines = clean_applications(batch).select(
+            "source_file", "line_no", "technology", "hired", invalid.alias("invalid")).dropDuplicates(["source_file", "line_no"])
+        per_file_tech = _new_files_only(lines.groupBy("source_file", "technology").agg(
             F.count(F.lit(1)).alias("applications"),
             F.count_if(F.col("hired") == 1).alias("hires"),
-            F.count_if(invalid).alias("invalid"))
-        rejected = (per_file_tech.groupBy("source_file")
-                    .agg((F.sum("invalid") > 0).alias("rejected")))
-        tagged = per_file_tech.join(rejected, "source_file")
+            F.count_if("invalid").alias("invalid")), log, "files")
+        # A window over the few sums of a file, as a join would compute them from the lines twice.
+        tagged = per_file_tech.withColumn("rejected", F.sum("invalid").over(Window.partitionBy("source_file")) > 0)
         written = log.write("files", load, attempt, tagged)
         log.commit(load, attempt, "technology", written.count(), 0, f"batch-{batch_id}")
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import clean_applications
 from starmart.operators.validation import accepted_lines, line_status
 from starmart.plans.load import load_lines
 from starmart.plans.mart import MartStore
-from starmart.sources.tables import TableFolder
+from starmart.sources.tables import APPLICATION_ROW_SCHEMA, TableFolder
 from starmart.streaming import intake
 
 
@@ -99,3 +101,23 @@ def test_mart_stream_restart_equals_ingest(spark, sf001, scratch):
 
     assert described(MartStore(spark, store.root, base), streamed) == described(
         MartStore(spark, os.path.join(scratch, "batch"), base), batch.facts)
+
+
+def test_hires_by_technology_reads_each_line_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(line_no):
+        read.add(1)
+        return line_no
+
+    # Made-up lines; b.csv holds an invalid date, and the first line of a.csv comes twice.
+    lines = [(f, n, datetime(2024, 1, 1), "Ann", "Lee", f"{n}@x.example", day, "peru", "3", "Junior", tech, "8", "9")
+             for f, n, day, tech in (("a.csv", 1, "2023-12-01", "SQL"), ("a.csv", 1, "2023-12-01", "SQL"), ("a.csv", 2, "2023-12-01", "Go"),
+                                     ("b.csv", 1, "2023-02-30", "SQL"), ("b.csv", 2, "2023-12-01", "Go"))]
+    batch = spark.createDataFrame(lines, APPLICATION_ROW_SCHEMA).withColumn("line_no", counted.asNondeterministic()("line_no"))
+    monitor = intake.TechnologyHiresMonitor(spark, f"{scratch}/state")
+    monitor.handle(batch, 0)
+    assert read.value == len(lines)
+    monitor.handle(batch, 1)
+    assert sorted(map(tuple, monitor.result().collect())) == [("Go", 1, 1, 100.0), ("SQL", 1, 1, 100.0)]
