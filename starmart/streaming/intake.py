@@ -74,14 +74,13 @@ class DailyIntakeMonitor:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         log = self.log
         load, attempt = log.begin()
-        fresh = _new_files_only(batch, log, "files")
-        lines = line_status(clean_applications(fresh))
+        lines = line_status(clean_applications(batch))
         invalid = F.col("bad_date") | F.col("bad_code_score") | F.col("bad_interview_score")
         per_file = lines.groupBy("source_file").agg(
             F.max("received_at").alias("received_at"),
             F.count(F.lit(1)).alias("lines"),
             F.count_if(invalid).alias("invalid_lines"))
-        per_file = per_file.withColumn("day", arrival_day(per_file))
+        per_file = _new_files_only(per_file.withColumn("day", arrival_day(per_file)), log, "files")
         written = log.write("files", load, attempt, per_file)
         log.commit(load, attempt, "intake", written.count(), 0, f"batch-{batch_id}")
 
