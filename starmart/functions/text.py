@@ -61,8 +61,9 @@ def is_missing(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Colum
 
 def present_or_null(stripped: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     """An already stripped value, or null when it is missing."""
-    s = _col(stripped)
-    return F.when(~is_missing_stripped(s, tokens), s)
+    s, tokens = _col(stripped), list(tokens)
+    longest = max((len(t.encode()) for t in tokens), default=0)
+    return F.when((F.octet_length(s) > longest) | ~s.isin("", *tokens), s)
 
 
 def stripped_or_null(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:

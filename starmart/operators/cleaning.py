@@ -39,9 +39,13 @@ def clean_applications(rows: DataFrame, threshold: float = HIRED_THRESHOLD,
     The projection is staged so that each raw text is stripped and checked
     once: a later stage refers to an earlier stage's column more than once,
     which keeps the optimizer from inlining (and repeating) the work.
+
+    Null means the same as empty text, so it is replaced first: without null checks the
+    generated method stays below the 8,000 bytes of bytecode up to which the JVM compiles one.
     """
     keys = [F.col("source_file"), F.col("line_no"), F.col("received_at")]
-    stripped = rows.select(*keys, *[strip(c).alias(c) for c in RAW_TEXT_COLUMNS])
+    filled = rows.select(*keys, *[F.coalesce(c, F.lit("")).alias(c) for c in RAW_TEXT_COLUMNS])
+    stripped = filled.select(*keys, *[strip(c).alias(c) for c in RAW_TEXT_COLUMNS])
     present = stripped.select(*keys, *[present_or_null(c).alias(c) for c in RAW_TEXT_COLUMNS])
     text = {c: F.coalesce(F.col(c), F.lit(missing_text)) for c in FREE_TEXT_COLUMNS}
     typed = present.select(
