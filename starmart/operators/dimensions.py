@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.defaults import LOAD_ORDER
 from starmart.functions import date_key
 from starmart.operators.keys import label_ids, with_sequence_ids
-from starmart.operators.skew import hot_key_join
+from starmart.operators.skew import hot_key_join, hot_keys
 from starmart.sources.tables import LABEL_DIMENSIONS
 
 
@@ -154,12 +154,13 @@ def lookup_keys(lines: DataFrame, mart: dict[str, DataFrame]) -> DataFrame:
     lookup is a shuffle join on the email in which addresses on a large share
     of the lines (such as a placeholder) join through a broadcast instead.
     """
+    hot = hot_keys(lines, "email")  # before the joins, which would run for the sample too
     out = lines
     for name, key, label in LABEL_DIMENSIONS:
         ids = mart[name].groupBy(label).agg(F.min(key).alias(key))
         out = out.join(ids, label, "left")
     cands = mart["dim_candidate"].groupBy("email").agg(F.min("candidate_id").alias("candidate_id"))
-    out = hot_key_join(out, cands, "email", "left")
+    out = hot_key_join(out, cands, "email", "left", hot)
     known_dates = mart["dim_date"].select(F.col("date_id").alias("_known_date")).distinct()
     out = (out.join(known_dates, out["date_id"] == known_dates["_known_date"], "left")
            .withColumn("date_id", F.col("_known_date")).drop("_known_date"))

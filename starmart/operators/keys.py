@@ -7,9 +7,10 @@ Each row's position inside its partition comes from
 partition, and a prefix sum of those counts (one row per partition, a
 proven size bound, so it is broadcast) turns positions into global ids.
 
-The partitioned frame is checkpointed to the cluster's checkpoint folder
+The partitioned frame is staged in the cluster's checkpoint folder
 first, so the counts and the ids are computed from the same materialised
 partitions even if executors are lost or adaptive execution would re-plan.
+The counts read only the two position columns of the staged files.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import ensure_checkpoint_dir
+from starmart.session import staged
 
 
 def _order_columns(order: Sequence[str | Column]) -> list[Column]:
@@ -34,14 +35,13 @@ def with_sequence_ids(df: DataFrame, order: Sequence[str | Column], id_col: str,
     ``start`` may be a literal or a column holding one value for all rows.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _order_columns(order)
     tagged = (df.repartitionByRange(max(n, 1), *cols)
               .sortWithinPartitions(*cols)
               .withColumn("_seq_part", F.spark_partition_id())
               .withColumn("_seq_pos", F.monotonically_increasing_id()))
-    tagged = tagged.checkpoint(eager=True)
+    tagged = staged(tagged, "numbered_rows")
     counts = tagged.groupBy("_seq_part").agg(
         F.count(F.lit(1)).alias("_seq_n"), F.min("_seq_pos").alias("_seq_first"))
     before = Window.orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -12,7 +12,7 @@ on the key, so its size is bounded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Sample this fraction of the many side; a key whose share of the sample
@@ -24,13 +24,15 @@ MAX_HOT_KEYS = 100
 
 def hot_keys(df: DataFrame, key: str, fraction: float = SAMPLE_FRACTION,
              hot_share: float = HOT_SHARE, max_hot_keys: int = MAX_HOT_KEYS) -> list:
-    """Non-null keys holding at least ``hot_share`` of a sample of ``df``, most frequent first."""
+    """Non-null keys holding at least ``hot_share`` of a sample of ``df``, most frequent first.
+
+    The size of the sample is summed while its keys are counted, so ``df`` is computed once.
+    """
     sample = df.select(key).sample(fraction=fraction, seed=17)
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total_n = counts.agg(F.sum("n")).first()[0] or 0
-    rows = (counts.where(F.col(key).isNotNull() & (F.col("n") >= hot_share * total_n))
-            .orderBy(F.desc("n")).limit(max_hot_keys).collect())
-    return [r[key] for r in rows]
+    size = Observation()
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n")).observe(size, F.sum("n").alias("total"))
+    rows = counts.where(F.col(key).isNotNull()).orderBy(F.desc("n")).limit(max_hot_keys).collect()
+    return [r[key] for r in rows if r["n"] >= hot_share * size.get["total"]]
 
 
 def hot_key_join(many: DataFrame, unique: DataFrame, key: str, how: str = "inner",

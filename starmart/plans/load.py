@@ -164,7 +164,9 @@ def load_lines(store: MartStore, rows: DataFrame, skip_seen_files: bool = False,
         rows = _unseen(store, rows, retry_rejected)
     lines, rejected = _stage(store, load, attempt, rows, skip_seen_files)
     keyed, appended = _with_keys(store, load, attempt, lines, tops, label_order)
-    facts = _fact_rows(keyed, tops["fact_hiring"] + 1)
+    # Numbering samples its input first, so it comes before the joins that complete the ids.
+    numbered = with_sequence_ids(keyed, list(LOAD_ORDER), "fact_id", tops["fact_hiring"] + 1)
+    facts = conform(fill_new_keys(numbered, appended), _STORED_FACT_SCHEMA)
     appended["fact_hiring"] = store.write("fact_hiring", load, attempt, facts)
     n = appended["fact_hiring"].count()
     store.commit(load, attempt, "load", n, rejected, tag, _new_max_ids(tops, appended))
@@ -173,7 +175,7 @@ def load_lines(store: MartStore, rows: DataFrame, skip_seen_files: bool = False,
 
 def _with_keys(store: MartStore, load: int, attempt: str, lines: DataFrame, tops: dict[str, int],
                label_order: Sequence[str] = ()) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Accepted lines with all their ids, and the dimension rows that the attempt has added for them."""
+    """Accepted lines with their stored ids, and the dimension rows that the attempt has added for the others."""
     # Look the stored keys up first: a line whose lookup misses carries a new key, so
     # the dimensions are joined once and only the new keys are numbered and joined again.
     keyed = staged(only_new_texts(lookup_keys(lines, store.mart())), "looked_up_lines")
@@ -181,7 +183,7 @@ def _with_keys(store: MartStore, load: int, attempt: str, lines: DataFrame, tops
     appended = {name: conform(store.write(name, load, attempt, conform(df, MART_SCHEMAS[name])),
                               MART_SCHEMAS[name])
                 for name, df in additions.items()}
-    return fill_new_keys(keyed, appended), appended
+    return keyed, appended
 
 
 def replace_restated_files(store: MartStore, rows: DataFrame) -> LoadResult:
@@ -200,7 +202,7 @@ def replace_restated_files(store: MartStore, rows: DataFrame) -> LoadResult:
     lines, rejected = _stage(store, load, attempt, rows.join(loaded, "source_file", "left_semi"), True)
     keyed, appended = _with_keys(store, load, attempt, lines, tops)
     ids = held.groupBy("source_file", "line_no").agg(F.min("fact_id").alias("fact_id"))
-    known = staged(keyed.join(ids, ["source_file", "line_no"], "left"), "lines_with_fact_ids")
+    known = staged(fill_new_keys(keyed, appended).join(ids, ["source_file", "line_no"], "left"), "lines_with_fact_ids")
     facts = conform(known.where("fact_id is not null"), _STORED_FACT_SCHEMA).unionByName(
         _fact_rows(known.where("fact_id is null"), tops["fact_hiring"] + 1))
     appended["fact_hiring"] = store.write("fact_hiring", load, attempt, facts)

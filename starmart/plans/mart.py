@@ -148,7 +148,7 @@ class CommittedFolders:
         """Write rows of an attempt (a new folder) and return them read back."""
         path = self.attempt_path(folder, load, attempt)
         df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def commit(self, load: int, attempt: str, kind: str, facts: int = 0, rejected: int = 0,
                tag: str | None = None, max_ids: dict | None = None) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.operators.skew import hot_key_join, hot_keys
 
@@ -30,3 +31,15 @@ def test_hot_key_join_equals_plain_join(skewed, how):
     assert split == plain
     found = sorted(map(tuple, hot_key_join(many, dim, "key", how).collect()), key=repr)
     assert found == plain
+
+
+def test_hot_keys_compute_their_input_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def key_of(n: int) -> str:
+        computed.add(1)
+        return "hot" if n % 2 else f"k{n}"
+
+    rows = spark.range(200).select(F.udf(key_of, "string")("id").alias("key"))
+    assert hot_keys(rows, "key", fraction=1.0, hot_share=0.1) == ["hot"]
+    assert computed.value == 200
